@@ -46,17 +46,27 @@ def top_k_per_group(counts: DataFrame, group: str, item: str, k: int, count_col:
     )
 
 
+_ONE = "__one_group"
+
+
+def _grouped(df: DataFrame, groups: Sequence[str], agg) -> DataFrame:
+    # A constant grouping key instead of a global aggregate: partitions
+    # without input then emit no partial sketch at all.
+    if groups:
+        return df.groupBy(*groups).agg(agg)
+    return df.groupBy(F.lit(0).alias(_ONE)).agg(agg).drop(_ONE)
+
+
 def top_k_sketch(df: DataFrame, item: str, tracked: int = 10_000, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, a storable frequent-items sketch of ``item`` (NULLs left out)."""
-    return (
-        df.where(F.col(item).isNotNull())
-        .groupBy(*groups)
-        .agg(F.expr(f"approx_top_k_accumulate(`{item}`, {int(tracked)})").alias("sketch"))
-    )
+    agg = F.expr(f"approx_top_k_accumulate(`{item}`, {int(tracked)})").alias("sketch")
+    return _grouped(df.where(F.col(item).isNotNull()), groups, agg)
 
 
 def merge_sketches(sketches: DataFrame, tracked: int = 10_000, groups: Sequence[str] = ()) -> DataFrame:
-    return sketches.groupBy(*groups).agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    """Merge stored sketches (per group) into one."""
+    agg = F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch")
+    return _grouped(sketches, groups, agg)
 
 
 def sketch_top_k(sketches: DataFrame, item: str, k: int, margin: int = 16) -> DataFrame:
