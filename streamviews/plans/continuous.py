@@ -249,3 +249,38 @@ def typed_user_signins_stream(spark: SparkSession, root: str) -> DataFrame:
 def view_update_audit_log(spark: SparkSession, root: str, width="1 minute") -> DataFrame:
     """Audit rows of the recent-users and total-users views, expiries included."""
     return _signin_job(spark, root, width).audit()
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The streams converge to the batch views over the same records.
+
+INGEST_STATUS_EVENTS_SQL = """
+SELECT DISTINCT machine_name, status, event_timestamp, arrival_timestamp, arrival_seq,
+       CAST(arrival_timestamp AT TIME ZONE 'UTC' AS DATE) AS arrival_date
+FROM status_events
+"""
+
+INGEST_PRODUCT_CHECKS_SQL = """
+SELECT DISTINCT product_id, ok, arrival_timestamp, arrival_seq,
+       CAST(arrival_timestamp AT TIME ZONE 'UTC' AS DATE) AS arrival_date
+FROM product_checks
+"""
+
+CURRENT_STATUS_UPSERT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM status_events),
+t AS (SELECT * FROM d WHERE event_timestamp IS NOT NULL),
+m AS (SELECT *, max(event_timestamp) OVER (PARTITION BY machine_name ORDER BY arrival_timestamp, arrival_seq
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max FROM t),
+r AS (SELECT * FROM m WHERE before_max IS NULL OR event_timestamp >= before_max),
+l AS (SELECT *, lag(event_timestamp) OVER w AS p_ts, lag(status) OVER w AS p_status, row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY machine_name ORDER BY arrival_timestamp, arrival_seq)),
+changed AS (SELECT machine_name, max(arrival_timestamp) AS at FROM l
+            WHERE rn = 1 OR NOT (p_ts IS NOT DISTINCT FROM event_timestamp AND p_status IS NOT DISTINCT FROM status)
+            GROUP BY machine_name),
+cur AS (SELECT machine_name, arg_max_null(status, (event_timestamp, arrival_timestamp, arrival_seq))
+               FILTER (WHERE event_timestamp IS NOT NULL) AS status,
+               max(event_timestamp) AS start, min(arrival_timestamp) AS first_at
+        FROM d GROUP BY machine_name)
+SELECT cur.machine_name AS machine, cur.status, cur.start, coalesce(changed.at, cur.first_at) AS updated_at
+FROM cur LEFT JOIN changed ON cur.machine_name IS NOT DISTINCT FROM changed.machine_name
+"""
