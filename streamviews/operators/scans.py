@@ -14,6 +14,12 @@ join), so the big table is shuffled once, on ``(key, chunk)``.
 
 Rows per task are bounded by the rows of one key in one chunk, and the
 summary table by keys x chunks.
+
+The chunk width is chosen from the data by default: a cheap aggregate finds
+the largest key's row count and the time span.  If the largest key fits one
+task (``TARGET_ROWS_PER_TASK``), the scan is a plain window per key with no
+chunking; otherwise the width is set so that even the hottest key's chunks
+hold about that many rows.
 """
 
 from __future__ import annotations
@@ -26,7 +32,10 @@ from pyspark.sql import functions as F
 
 from streamviews.functions.times import width_micros
 
-DEFAULT_CHUNK = dt.timedelta(minutes=1)
+AUTO = "auto"
+DEFAULT_CHUNK = AUTO
+TARGET_ROWS_PER_TASK = 2_000_000
+MIN_CHUNK = dt.timedelta(milliseconds=1)
 
 _V = "__scan_value"
 _CHUNK = "__scan_chunk"
@@ -39,6 +48,23 @@ def chunk_of(ts: Column, chunk_width) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_micros(chunk_width))).cast("long")
 
 
+def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
+                     target_rows: int = TARGET_ROWS_PER_TASK) -> dt.timedelta | None:
+    """Chunk width that bounds the rows of the largest key per chunk, or
+    ``None`` when the largest key fits one task.  One small aggregate job:
+    per-key counts with map-side combining, then their maximum."""
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
+    )
+    row = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).collect()[0]
+    largest, lo, hi = row[0], row[1], row[2]
+    if not largest or largest <= target_rows or lo is None:
+        return None
+    span = hi - lo
+    width = span * (target_rows / largest)
+    return max(width, MIN_CHUNK)
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -62,6 +88,11 @@ def running(
     agg = _AGGS[how]
     keys = list(keys)
     chunk_col = chunk_by or order[0]
+    end = 0 if inclusive else -1
+    if chunk_width == AUTO:
+        chunk_width = auto_chunk_width(df, keys, chunk_col)
+    if chunk_width is None:
+        return _running_whole(df, keys, order, value, out, agg, end, initial)
     base = df.withColumn(_V, value).withColumn(_CHUNK, chunk_of(F.col(chunk_col), chunk_width))
 
     parts = base.groupBy(*keys, _CHUNK).agg(agg(_V).alias(_V))
@@ -78,7 +109,6 @@ def running(
     )
 
     rows = base.withColumn(_REAL, F.lit(True)).unionByName(carry, allowMissingColumns=True)
-    end = 0 if inclusive else -1
     w = (
         Window.partitionBy(*keys, _CHUNK)
         .orderBy(F.col(_REAL), *[F.col(c) for c in order])
@@ -91,6 +121,22 @@ def running(
     )
 
 
+def _running_whole(df, keys, order, value, out, agg, end, initial):
+    """Unchunked form: one window partition per key."""
+    base = df.withColumn(_V, value)
+    if initial is None:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, end)
+        return base.withColumn(out, agg(_V).over(w)).drop(_V)
+    seed = initial.select(*keys, F.col("value").alias(_V)).withColumn(_REAL, F.lit(False))
+    rows = base.withColumn(_REAL, F.lit(True)).unionByName(seed, allowMissingColumns=True)
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col(_REAL), *[F.col(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, end)
+    )
+    return rows.withColumn(out, agg(_V).over(w)).where(F.col(_REAL)).drop(_V, _REAL)
+
+
 def previous(
     df: DataFrame,
     keys: Sequence[str],

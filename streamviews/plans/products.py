@@ -117,7 +117,7 @@ FROM (SELECT ok, arrival_seq,
 """
 
 
-def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_width=dt.timedelta(days=1)) -> DataFrame:
+def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
     """Change feed with one change per verdict and arrival batch (records
     sharing one ``arrival_timestamp``)."""
     ch = drop_copies(_checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq"))

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamviews.operators.scans import DEFAULT_CHUNK
 from streamviews.operators.timelines import succession
 from streamviews.sources.tables import read_table
 
-# The global walk is cut into chunks of arrival time; each chunk is a task.
-GLOBAL_CHUNK = dt.timedelta(seconds=10)
+GLOBAL_CHUNK = DEFAULT_CHUNK
 
 
 def _ids(spark, root):
