@@ -206,6 +206,8 @@ def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 secon
 
 def _count_export_job(spark, root, width="1 minute") -> CountChangeExportJob:
     job = CountChangeExportJob(spark, new_run_dir(spark, "count_change_export"), width)
+    job.run(job.clocked(read_stream(spark, root, "time_events")))
+    # The clock moves on after the last event, so the remaining expiries fall due.
     job.tick(_last_arrival(spark, root, "time_events") + as_interval(width))
     job.run(job.clocked(read_stream(spark, root, "time_events")))
     return job
@@ -236,6 +238,7 @@ def type_count_change_export(spark: SparkSession, root: str, width="1 minute") -
 
 def _signin_job(spark, root, width="1 minute") -> SigninAuditJob:
     job = SigninAuditJob(spark, new_run_dir(spark, "signin_audit"), width)
+    job.run(job.clocked(read_stream(spark, root, "user_signins")))
     job.tick(_last_arrival(spark, root, "user_signins") + as_interval(width))
     job.run(job.clocked(read_stream(spark, root, "user_signins")))
     return job

@@ -91,7 +91,9 @@ class ClockedJob(StreamJob):
 
     def tick(self, at: dt.datetime | None = None, at_column=None) -> None:
         """Publish a tick: time has advanced to ``at`` (or to the value of
-        a one-row scalar column), with or without new records."""
+        a one-row scalar column), with or without new records.  A tick
+        asserts that every record arriving at or before ``at`` has been
+        published, so publish it after them, as a wall clock would."""
         if at_column is not None:
             df = self.spark.range(1).select(at_column.cast("timestamp").alias("arrival_timestamp"))
         else:
@@ -114,13 +116,20 @@ class ClockedJob(StreamJob):
                               StructType([StructField("until", TimestampType())]))
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[dt.datetime | None, dt.datetime | None]:
-        """(previous time, new time) of the job's clock after this batch."""
+        """``(lo, hi)``: the instants ``lo <= t < hi`` became final with this batch.
+
+        Records at the latest arrival instant may still be split across the
+        next micro-batch, so record arrivals make only earlier instants
+        final; a tick at ``T`` makes every instant up to ``T`` final."""
         prog = self.progress_table()
         prev = prog.read(before=batch_id).collect()
         lo = prev[0]["until"] if prev else None
-        hi = batch.agg(F.max("arrival_timestamp")).collect()[0][0]
-        if lo is not None and (hi is None or hi < lo):
-            hi = lo
+        row = batch.agg(
+            F.max(F.when(F.col("arrival_seq").isNotNull(), F.col("arrival_timestamp"))).alias("r"),
+            F.max(F.when(F.col("arrival_seq").isNull(), F.col("arrival_timestamp"))).alias("k"),
+        ).collect()[0]
+        bounds = [b for b in (lo, row["r"], row["k"] + dt.timedelta(microseconds=1) if row["k"] else None) if b]
+        hi = max(bounds) if bounds else None
         prog.write(self.spark.createDataFrame([(hi,)], prog.schema), batch_id)
         return lo, hi
 
@@ -463,14 +472,16 @@ class CountChangeExportJob(ClockedJob):
         lo, hi = self.advance(everything, batch_id)
         if hi is None or (lo is not None and hi <= lo):
             return
-        start = (lo - self.width) if lo is not None else None
+        # The count at t >= lo depends only on records with arrival >= lo - width.
         recs = self.spark.read.parquet(self.log.path)
-        if start is not None:
-            recs = recs.where((F.col("arrival_date") >= F.lit(start.date())) & (F.col("arrival_timestamp") > F.lit(start)))
-        recs = recs.where(F.col("arrival_timestamp") <= F.lit(hi)).select(*self.KEYS, "arrival_timestamp")
+        if lo is not None:
+            start = lo - self.width
+            recs = recs.where((F.col("arrival_date") >= F.lit(start.date())) & (F.col("arrival_timestamp") >= F.lit(start)))
+        recs = recs.where(F.col("arrival_timestamp") < F.lit(hi)).select(*self.KEYS, "arrival_timestamp")
         changes = window_count_changes(recs, self.KEYS, self.width, F.lit(hi), chunk_width=self.chunk_width)
+        changes = changes.where(F.col("t") < F.lit(hi))
         if lo is not None:
-            changes = changes.where(F.col("t") > F.lit(lo))
+            changes = changes.where(F.col("t") >= F.lit(lo))
         from streamviews.plans.time_events import count_change_records
         append_batch(count_change_records(changes), self.path("changes"), batch_id)
 
@@ -524,8 +535,8 @@ class SigninAuditJob(ClockedJob):
             stored = self.spark.read.parquet(self.path("typed"))
             if lo is not None:
                 stored = stored.where((F.col("arrival_date") >= F.lit((lo - self.width).date()))
-                                      & (F.col("arrival_timestamp") + w > F.lit(lo)))
-            expiries = stored.where(F.col("arrival_timestamp") + w <= F.lit(hi)).select(
+                                      & (F.col("arrival_timestamp") + w >= F.lit(lo)))
+            expiries = stored.where(F.col("arrival_timestamp") + w < F.lit(hi)).select(
                 (F.col("arrival_timestamp") + w).alias("at"))
             audit = audit.unionByName(audit_logger("recent_users", expiries))
         append_batch(audit, self.path("audit"), batch_id)
