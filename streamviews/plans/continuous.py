@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamviews.functions.times import as_interval, utc_date
+from streamviews.functions.times import as_interval, utc_date, width_micros
+from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.frequency import lookup_columns
 from streamviews.plans.begin_end import pair_begins_ends
 from streamviews.plans.machine_status import _last_per_minute
@@ -39,8 +40,8 @@ from streamviews.streaming.jobs import (
 from streamviews.streaming.storage import VersionedTable, run_to_end
 
 
-def _last_arrival(spark: SparkSession, root: str, table: str) -> dt.datetime:
-    return read_table(spark, root, table).agg(F.max("arrival_timestamp")).collect()[0][0]
+def _last_arrival(spark: SparkSession, root: str, table: str) -> int | None:
+    return greatest_micros(read_table(spark, root, table))
 
 
 # --------------------------------------------------------------------------- landing
@@ -109,8 +110,8 @@ def recent_id_counts_stream(spark: SparkSession, root: str, width="24 hours") ->
                          date_of=lambda: utc_date(F.col("event_timestamp")), date_column="event_date")
     job.run(read_stream(spark, root, "timed_ids"))
     as_of = job.greatest_arrival()
-    log = job.read(since=(as_of - w).date())
-    return id_counts(event_time_window(log, F.lit(as_of), w))
+    log = job.read(since_micros=as_of - width_micros(w))
+    return id_counts(event_time_window(log, instant(as_of), w))
 
 
 # --------------------------------------------------------------------------- types
@@ -178,8 +179,8 @@ def last_status_per_minute_stream(spark: SparkSession, root: str, width="24 hour
     job = WindowedLogJob(spark, new_run_dir(spark, "last_status_per_minute"))
     job.run(read_stream(spark, root, "status_events"))
     as_of = job.greatest_arrival()
-    log = job.read(since=(as_of - w).date())
-    return _last_per_minute(trailing(log, F.lit(as_of), w))
+    log = job.read(since_micros=as_of - width_micros(w))
+    return _last_per_minute(trailing(log, instant(as_of), w))
 
 
 def begin_end_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +199,7 @@ def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 secon
     feed at the latest arrival."""
     job = ProductQualityFeedJob(spark, new_run_dir(spark, "product_quality_feed"), width, bucket)
     job.run(read_stream(spark, root, "product_checks"))
-    as_of = spark.read.parquet(job.log.path).agg(F.max("arrival_timestamp")).collect()[0][0]
-    return job.view(as_of)
+    return job.view(greatest_micros(spark.read.parquet(job.log.path)))
 
 
 # --------------------------------------------------------------------------- exports with expiry
@@ -208,7 +208,7 @@ def _count_export_job(spark, root, width="1 minute") -> CountChangeExportJob:
     job = CountChangeExportJob(spark, new_run_dir(spark, "count_change_export"), width)
     job.run(job.clocked(read_stream(spark, root, "time_events")))
     # The clock moves on after the last event, so the remaining expiries fall due.
-    job.tick(_last_arrival(spark, root, "time_events") + as_interval(width))
+    job.tick(_last_arrival(spark, root, "time_events") + width_micros(width))
     job.run(job.clocked(read_stream(spark, root, "time_events")))
     return job
 
@@ -239,7 +239,7 @@ def type_count_change_export(spark: SparkSession, root: str, width="1 minute") -
 def _signin_job(spark, root, width="1 minute") -> SigninAuditJob:
     job = SigninAuditJob(spark, new_run_dir(spark, "signin_audit"), width)
     job.run(job.clocked(read_stream(spark, root, "user_signins")))
-    job.tick(_last_arrival(spark, root, "user_signins") + as_interval(width))
+    job.tick(_last_arrival(spark, root, "user_signins") + width_micros(width))
     job.run(job.clocked(read_stream(spark, root, "user_signins")))
     return job
 

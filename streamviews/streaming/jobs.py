@@ -30,7 +30,8 @@ from pyspark.sql.types import (
 from streamviews.functions.ints import is_valid_int32, strict_int32
 from streamviews.functions.json import json_object
 from streamviews.functions.rows import stable_row_id
-from streamviews.functions.times import as_interval, floor_to_width, utc_date
+from streamviews.functions.times import as_interval, floor_to_width, utc_date, width_micros
+from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.feeds import signed_deltas, window_count_changes
 from streamviews.operators.scans import DEFAULT_CHUNK, previous
 from streamviews.operators.timelines import PREV, status_changes, status_node
@@ -89,15 +90,12 @@ class ClockedJob(StreamJob):
     def clock_path(self) -> str:
         return self.path("clock")
 
-    def tick(self, at: dt.datetime | None = None, at_column=None) -> None:
-        """Publish a tick: time has advanced to ``at`` (or to the value of
-        a one-row scalar column), with or without new records.  A tick
+    def tick(self, at_micros: int) -> None:
+        """Publish a tick: time has advanced to ``at``, with or without new records.  A tick
         asserts that every record arriving at or before ``at`` has been
-        published, so publish it after them, as a wall clock would."""
-        if at_column is not None:
-            df = self.spark.range(1).select(at_column.cast("timestamp").alias("arrival_timestamp"))
-        else:
-            df = self.spark.createDataFrame([(at,)], TICK_SCHEMA)
+        published, so publish it after them, as a wall clock would.
+        ``at_micros`` is epoch microseconds."""
+        df = self.spark.range(1).select(instant(at_micros).alias("arrival_timestamp"))
         df.write.mode("append").parquet(self.clock_path())
 
     def clocked(self, events: DataFrame) -> DataFrame:
@@ -115,33 +113,26 @@ class ClockedJob(StreamJob):
         return VersionedTable(self.spark, self.path("progress"),
                               StructType([StructField("until", TimestampType())]))
 
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[dt.datetime | None, dt.datetime | None]:
-        """``(lo, hi)``: the instants ``lo <= t < hi`` became final with this batch.
+    def advance(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """``(lo, hi)`` in epoch microseconds: the instants ``lo <= t < hi``
+        became final with this batch.
 
         Records at the latest arrival instant may still be split across the
         next micro-batch, so record arrivals make only earlier instants
         final; a tick at ``T`` makes every instant up to ``T`` final."""
         prog = self.progress_table()
-        prev = prog.read(before=batch_id).collect()
-        lo = prev[0]["until"] if prev else None
+        prev = prog.read(before=batch_id).select(F.unix_micros("until")).collect()
+        lo = prev[0][0] if prev else None
         row = batch.agg(
-            F.max(F.when(F.col("arrival_seq").isNotNull(), F.col("arrival_timestamp"))).alias("r"),
-            F.max(F.when(F.col("arrival_seq").isNull(), F.col("arrival_timestamp"))).alias("k"),
+            F.unix_micros(F.max(F.when(F.col("arrival_seq").isNotNull(), F.col("arrival_timestamp")))),
+            F.unix_micros(F.max(F.when(F.col("arrival_seq").isNull(), F.col("arrival_timestamp")))),
         ).collect()[0]
-        bounds = [b for b in (lo, row["r"], row["k"] + dt.timedelta(microseconds=1) if row["k"] else None) if b]
+        bounds = [b for b in (lo, row[0], row[1] + 1 if row[1] is not None else None) if b is not None]
         hi = max(bounds) if bounds else None
-        prog.write(self.spark.createDataFrame([(hi,)], prog.schema), batch_id)
+        prog.write(self.spark.range(1).select(instant(hi).alias("until")), batch_id)
         return lo, hi
 
 
-def _date_range(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:
-    d, out = lo.date(), []
-    while d <= hi.date():
-        out.append(d)
-        d += dt.timedelta(days=1)
-    return out
-
-
 # --------------------------------------------------------------------------- landing
 
 class IngestJob(StreamJob):
@@ -398,16 +389,16 @@ class WindowedLogJob(StreamJob):
         rows = batch if self.keep is None else batch.where(self.keep)
         self.log.land(rows, batch_id)
 
-    def read(self, since: dt.date | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.log.path):
-            return None
+    def read(self, since_micros: int | None = None) -> DataFrame:
+        """The log; with ``since_micros``, only date partitions on or after
+        that instant's UTC date are listed and read."""
         df = self.spark.read.parquet(self.log.path)
-        if since is not None:
-            df = df.where(F.col(self.log.date_column) >= F.lit(since))
+        if since_micros is not None:
+            df = df.where(F.col(self.log.date_column) >= utc_date(instant(since_micros)))
         return df.drop("batch_id")
 
-    def greatest_arrival(self) -> dt.datetime:
-        return self.spark.read.parquet(self.log.path).agg(F.max("arrival_timestamp")).collect()[0][0]
+    def greatest_arrival(self) -> int | None:
+        return greatest_micros(self.spark.read.parquet(self.log.path))
 
 
 class ProductQualityFeedJob(StreamJob):
@@ -433,10 +424,13 @@ class ProductQualityFeedJob(StreamJob):
         )
         append_batch(deltas, self.path("feed"), batch_id, partition_by=("arrival_date",))
 
-    def view(self, as_of: dt.datetime) -> DataFrame:
-        since = (as_of - self.width).date()
+    def view(self, as_of_micros: int) -> DataFrame:
+        """The bucket counts at ``as_of``: the feed folded up to it.  Records
+        that arrived before ``as_of - width`` have both their +1 and -1 in
+        that fold and cancel, so only recent date partitions are read."""
+        since = instant(as_of_micros - width_micros(self.width))
         feed = self.spark.read.parquet(self.path("feed")).where(
-            (F.col("arrival_date") >= F.lit(since)) & (F.col("t") <= F.lit(as_of))
+            (F.col("arrival_date") >= utc_date(since)) & (F.col("t") <= instant(as_of_micros))
         )
         return (
             feed.groupBy("bucket_start")
@@ -475,13 +469,14 @@ class CountChangeExportJob(ClockedJob):
         # The count at t >= lo depends only on records with arrival >= lo - width.
         recs = self.spark.read.parquet(self.log.path)
         if lo is not None:
-            start = lo - self.width
-            recs = recs.where((F.col("arrival_date") >= F.lit(start.date())) & (F.col("arrival_timestamp") >= F.lit(start)))
-        recs = recs.where(F.col("arrival_timestamp") < F.lit(hi)).select(*self.KEYS, "arrival_timestamp")
-        changes = window_count_changes(recs, self.KEYS, self.width, F.lit(hi), chunk_width=self.chunk_width)
-        changes = changes.where(F.col("t") < F.lit(hi))
+            start = lo - width_micros(self.width)
+            recs = recs.where((F.col("arrival_date") >= utc_date(instant(start)))
+                              & (F.col("arrival_timestamp") >= instant(start)))
+        recs = recs.where(F.col("arrival_timestamp") < instant(hi)).select(*self.KEYS, "arrival_timestamp")
+        changes = window_count_changes(recs, self.KEYS, self.width, instant(hi), chunk_width=self.chunk_width)
+        changes = changes.where(F.col("t") < instant(hi))
         if lo is not None:
-            changes = changes.where(F.col("t") >= F.lit(lo))
+            changes = changes.where(F.col("t") >= instant(lo))
         from streamviews.plans.time_events import count_change_records
         append_batch(count_change_records(changes), self.path("changes"), batch_id)
 
@@ -534,9 +529,9 @@ class SigninAuditJob(ClockedJob):
             w = F.lit(self.width)
             stored = self.spark.read.parquet(self.path("typed"))
             if lo is not None:
-                stored = stored.where((F.col("arrival_date") >= F.lit((lo - self.width).date()))
-                                      & (F.col("arrival_timestamp") + w >= F.lit(lo)))
-            expiries = stored.where(F.col("arrival_timestamp") + w < F.lit(hi)).select(
+                stored = stored.where((F.col("arrival_date") >= utc_date(instant(lo - width_micros(self.width))))
+                                      & (F.col("arrival_timestamp") + w >= instant(lo)))
+            expiries = stored.where(F.col("arrival_timestamp") + w < instant(hi)).select(
                 (F.col("arrival_timestamp") + w).alias("at"))
             audit = audit.unionByName(audit_logger("recent_users", expiries))
         append_batch(audit, self.path("audit"), batch_id)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from streamviews.plans import machine_status, succession, time_events, type_events, signins
+from streamviews.operators.windows import greatest_micros
 from streamviews.sources.tables import read_stream
 from streamviews.sources.workdir import new_run_dir
 from streamviews.streaming.jobs import (
@@ -77,10 +78,10 @@ def test_type_counts_drop_copies_across_batches(spark, data_dir, tmp_path):
 def test_change_export_stream_with_clock(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "time_events")
     job = CountChangeExportJob(spark, new_run_dir(spark, "test_export"))
-    last = spark.read.parquet(f"{root}/time_events.parquet").agg(F.max("arrival_timestamp")).collect()[0][0]
+    last = greatest_micros(spark.read.parquet(f"{root}/time_events.parquet"))
     job.run(job.clocked(read_stream(spark, root, "time_events", max_files_per_trigger=1)))
     partial = job.changes().count()
-    job.tick(last + dt.timedelta(minutes=1))  # time passes with no new events
+    job.tick(last + 60_000_000)  # a minute passes with no new events
     job.run(job.clocked(read_stream(spark, root, "time_events", max_files_per_trigger=1)))
     want = rows_of_spark(time_events.type_count_change_export(spark, root))
     assert rows_of_spark(job.changes()) == want
@@ -90,9 +91,9 @@ def test_change_export_stream_with_clock(spark, data_dir, tmp_path):
 def test_audit_stream(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "user_signins", parts=3)
     job = SigninAuditJob(spark, new_run_dir(spark, "test_audit"))
-    last = spark.read.parquet(f"{root}/user_signins.parquet").agg(F.max("arrival_timestamp")).collect()[0][0]
+    last = greatest_micros(spark.read.parquet(f"{root}/user_signins.parquet"))
     job.run(job.clocked(read_stream(spark, root, "user_signins", max_files_per_trigger=1)))
-    job.tick(last + dt.timedelta(minutes=1))  # the clock moves on after the last sign-in
+    job.tick(last + 60_000_000)  # the clock moves on a minute after the last sign-in
     job.run(job.clocked(read_stream(spark, root, "user_signins", max_files_per_trigger=1)))
     assert rows_of_spark(job.audit()) == rows_of_spark(signins.view_update_audit_log(spark, root))
     assert rows_of_spark(job.quarantine()) == rows_of_spark(signins.user_id_quarantine(spark, root))
