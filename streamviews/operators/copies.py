@@ -16,10 +16,16 @@ SEQ = "arrival_seq"
 def drop_copies(df: DataFrame) -> DataFrame:
     """One row per ``arrival_seq``.
 
-    Select the needed columns first: the hash shuffle on ``arrival_seq`` is
-    uniform (the id is unique per record), so it never concentrates a hot key.
+    Copies are equal in every column, so removing equal rows of the selected
+    columns (which must include ``arrival_seq``) removes exactly the copies.
+    That plans as a hash aggregate with map-side combining; keeping one row
+    per id with ``first()`` of the other columns would need a sort-based
+    aggregate for text columns.  The shuffle hashes whole rows, which carry
+    the unique ``arrival_seq``, so a hot key is spread like any other.
     """
-    return df.dropDuplicates([SEQ])
+    if SEQ not in df.columns:
+        raise ValueError("drop_copies needs the arrival_seq column")
+    return df.distinct()
 
 
 def drop_copies_clustered(df: DataFrame, *keys: str) -> DataFrame:
@@ -30,4 +36,6 @@ def drop_copies_clustered(df: DataFrame, *keys: str) -> DataFrame:
     A join or aggregation on the same keys that follows reuses this
     partitioning, so copy removal costs no extra shuffle.
     """
-    return df.repartition(*keys).dropDuplicates([*keys, SEQ])
+    if SEQ not in df.columns:
+        raise ValueError("drop_copies_clustered needs the arrival_seq column")
+    return df.repartition(*keys).distinct()

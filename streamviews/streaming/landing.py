@@ -49,7 +49,7 @@ class EventLog:
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the batch's new records; returns the rows written (read
         back from storage, so later stages consume the durable rows)."""
-        rows = batch.dropDuplicates([SEQ]).withColumn(self.date_column, self._date_of())
+        rows = batch.distinct().withColumn(self.date_column, self._date_of())
         if path_exists(self.spark, self.path):
             dates = [r[0] for r in rows.select(self.date_column).distinct().collect()]
             if dates:
