@@ -49,14 +49,16 @@ def window_count_changes(
     width,
     until: Column,
     chunk_width=DEFAULT_CHUNK,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Per key and instant ``t <= until`` where the trailing count changes:
     ``keys``, ``t``, ``delta``, ``old_count``, ``new_count`` (0 for empty).
 
-    ``records`` must hold each record once."""
+    ``records`` must hold each record once; ``raw``, the same records before
+    copy removal, if given, sizes the scan's chunks without recomputing it."""
     deltas = signed_deltas(records, keys, width).where((F.col("delta") != 0) & (F.col("t") <= until))
     fed = running(deltas, keys, ["t"], F.col("delta"), "new_count", how="sum", inclusive=True,
-                  chunk_width=chunk_width)
+                  chunk_width=chunk_width, size_from=(raw if raw is not None else records, ARRIVAL, 2))
     return fed.withColumn("old_count", F.col("new_count") - F.col("delta"))
 
 
@@ -66,10 +68,13 @@ def running_counts(
     order: Sequence[str],
     out: str = "new_count",
     chunk_width=DEFAULT_CHUNK,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """Inclusive running count of each key's records in ``order``."""
+    """Inclusive running count of each key's records in ``order``; ``raw``
+    (the records before copy removal) sizes the chunks if given."""
+    size_from = (raw, order[0], 1) if raw is not None else None
     return running(records, keys, order, F.lit(1).cast("long"), out, how="sum", inclusive=True,
-                   chunk_width=chunk_width)
+                   chunk_width=chunk_width, size_from=size_from)
 
 
 def null_if_zero(c: Column) -> Column:

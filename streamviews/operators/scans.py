@@ -49,15 +49,21 @@ def chunk_of(ts: Column, chunk_width) -> Column:
 
 
 def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
-                     target_rows: int = TARGET_ROWS_PER_TASK) -> dt.timedelta | None:
+                     target_rows: int = TARGET_ROWS_PER_TASK, rows_per_record: int = 1) -> dt.timedelta | None:
     """Chunk width that bounds the rows of the largest key per chunk, or
     ``None`` when the largest key fits one task.  One small aggregate job:
-    per-key counts with map-side combining, then their maximum."""
+    per-key counts with map-side combining, then their maximum.
+
+    ``df`` may be the raw input of the scanned rows (before copy removal or
+    expansion), with ``rows_per_record`` scanned rows per input row; the
+    counts are then an upper bound, and no shuffle of the real input is
+    computed twice."""
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
     )
     row = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).collect()[0]
     largest, lo, hi = row[0], row[1], row[2]
+    largest = (largest or 0) * rows_per_record
     if not largest or largest <= target_rows or lo is None:
         return None
     span = hi - lo
@@ -76,6 +82,7 @@ def running(
     chunk_by: str | None = None,
     chunk_width=DEFAULT_CHUNK,
     initial: DataFrame | None = None,
+    size_from: tuple | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``how`` ('max' or 'sum') of ``value`` over each
     key's rows in ``order``, including the current row or only earlier ones.
@@ -83,14 +90,19 @@ def running(
     ``order`` must be a total order within a key whose first column is a
     timestamp (``chunk_by`` defaults to it).  ``initial`` optionally holds a
     starting value per key (columns ``keys`` + ``value``), for example the
-    state left by earlier micro-batches.
+    state left by earlier micro-batches.  ``size_from`` = ``(raw_df,
+    time_col, rows_per_record)`` sizes the chunks from a cheaper input.
     """
     agg = _AGGS[how]
     keys = list(keys)
     chunk_col = chunk_by or order[0]
     end = 0 if inclusive else -1
     if chunk_width == AUTO:
-        chunk_width = auto_chunk_width(df, keys, chunk_col)
+        if size_from is not None:
+            raw, time_col, per_record = size_from
+            chunk_width = auto_chunk_width(raw, keys, time_col, rows_per_record=per_record)
+        else:
+            chunk_width = auto_chunk_width(df, keys, chunk_col)
     if chunk_width is None:
         return _running_whole(df, keys, order, value, out, agg, end, initial)
     base = df.withColumn(_V, value).withColumn(_CHUNK, chunk_of(F.col(chunk_col), chunk_width))
@@ -145,10 +157,11 @@ def previous(
     out: str,
     chunk_width=DEFAULT_CHUNK,
     initial: DataFrame | None = None,
+    size_from: tuple | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of ``order`` + ``payload`` of the key's previous
     row in ``order`` (NULL for the first).  Exact copies of a row see their
     twin as the previous row."""
     node = F.struct(*[F.col(c) for c in list(order) + list(payload)])
     return running(df, keys, order, node, out, how="max", inclusive=False,
-                   chunk_width=chunk_width, initial=initial)
+                   chunk_width=chunk_width, initial=initial, size_from=size_from)

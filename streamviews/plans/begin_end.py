@@ -6,8 +6,11 @@ open period as soon as its begin has landed, and an end that arrives before
 its begin, or days later, still pairs.
 
 NULL ids would all hash to one join partition; they can never match, so they
-bypass the join.  Copies are removed inside the join's own hash partitioning
-on the id, so copy removal adds no shuffle.
+bypass the join.  The join runs on the raw rows, through shuffles that
+adaptive execution may split when one id is hot; redelivered copies of a
+begin or an end only repeat output rows, which still carry both records'
+``arrival_seq``, so one whole-row ``distinct`` of the output (a uniform
+hash shuffle) removes exactly those repeats.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamviews.functions.times import elapsed_seconds
-from streamviews.operators.copies import drop_copies, drop_copies_clustered
+from streamviews.operators.copies import drop_copies
 from streamviews.operators.windows import greatest_of
 from streamviews.sources.tables import read_table
 
@@ -37,11 +40,12 @@ def pair_begins_ends(begins: DataFrame, ends: DataFrame) -> DataFrame:
     """Left outer pairing on the id: one row per (begin, end) pair plus one
     per begin without an end.  Columns: correlation_id, machine_name,
     status, start, end."""
-    keyed_b = drop_copies_clustered(begins.where(F.col(CID).isNotNull()), CID)
-    keyed_e = drop_copies_clustered(ends.where(F.col(CID).isNotNull()), CID).select(
-        CID, F.col("event_timestamp").alias("end")
+    keyed_b = begins.where(F.col(CID).isNotNull()).select(
+        CID, "machine_name", "status", "event_timestamp", "arrival_seq")
+    keyed_e = ends.where(F.col(CID).isNotNull()).select(
+        CID, F.col("event_timestamp").alias("end"), F.col("arrival_seq").alias("end_seq")
     )
-    paired = keyed_b.join(keyed_e, CID, "left").select(
+    paired = keyed_b.join(keyed_e, CID, "left").distinct().select(
         CID, "machine_name", "status", F.col("event_timestamp").alias("start"), "end"
     )
     unkeyed = drop_copies(begins.where(F.col(CID).isNull())).select(

@@ -98,8 +98,9 @@ def product_count_deltas_per_event(spark: SparkSession, root: str, chunk_width=D
 
     With only three verdicts each group is hot; the chunked running count
     keeps every task to one verdict's arrivals within one chunk of time."""
-    ch = drop_copies(_checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq"))
-    fed = running_counts(ch, ["ok"], ["arrival_timestamp", "arrival_seq"], "new_count", chunk_width=chunk_width)
+    raw = _checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq")
+    fed = running_counts(drop_copies(raw), ["ok"], ["arrival_timestamp", "arrival_seq"], "new_count",
+                         chunk_width=chunk_width, raw=raw)
     return fed.select(
         "ok",
         null_if_zero(F.col("new_count") - 1).alias("old_count"),
@@ -120,12 +121,12 @@ FROM (SELECT ok, arrival_seq,
 def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
     """Change feed with one change per verdict and arrival batch (records
     sharing one ``arrival_timestamp``)."""
-    ch = drop_copies(_checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq"))
-    per_batch = ch.groupBy("ok", F.col("arrival_timestamp").alias("batch_timestamp")).agg(
+    raw = _checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq")
+    per_batch = drop_copies(raw).groupBy("ok", F.col("arrival_timestamp").alias("batch_timestamp")).agg(
         F.count(F.lit(1)).alias("diff")
     )
     fed = running(per_batch, ["ok"], ["batch_timestamp"], F.col("diff"), "new_count", how="sum",
-                  inclusive=True, chunk_width=chunk_width)
+                  inclusive=True, chunk_width=chunk_width, size_from=(raw, "arrival_timestamp", 1))
     return fed.select(
         "ok", "batch_timestamp",
         null_if_zero(F.col("new_count") - F.col("diff")).alias("old_count"),

@@ -131,8 +131,8 @@ FROM (SELECT DISTINCT * FROM time_events) GROUP BY machine_uuid
 def _window_changes(spark, root, keys, width, as_of, chunk_width):
     ev = _events(spark, root)
     until = as_of_column(ev, as_of, plus=width if as_of is None else None)
-    recs = drop_copies(ev.select(*keys, "arrival_timestamp", "arrival_seq"))
-    return window_count_changes(recs, keys, width, until, chunk_width=chunk_width)
+    raw = ev.select(*keys, "arrival_timestamp", "arrival_seq")
+    return window_count_changes(drop_copies(raw), keys, width, until, chunk_width=chunk_width, raw=raw)
 
 
 def trailing_machine_count_feed(spark: SparkSession, root: str, as_of=None, width="1 hour",
