@@ -130,6 +130,7 @@ class ClockedJob(StreamJob):
         bounds = [b for b in (lo, row[0], row[1] + 1 if row[1] is not None else None) if b is not None]
         hi = max(bounds) if bounds else None
         prog.write(self.spark.range(1).select(instant(hi).alias("until")), batch_id)
+        self.batch_has_records = row[0] is not None
         return lo, hi
 
 
@@ -459,11 +460,12 @@ class CountChangeExportJob(ClockedJob):
 
     def process(self, batch, batch_id):
         records, everything = self.split(batch)
-        cols = [f.name for f in schema_of("time_events").fields]
-        keyed = records.select(stable_row_id(F.col("machine_uuid"), F.col("type")).alias("row_id"), *cols)
-        append_batch(keyed, self.path("keyed"), batch_id)
-        self.log.land(records.select(*self.KEYS, "arrival_timestamp", "arrival_seq"), batch_id)
         lo, hi = self.advance(everything, batch_id)
+        if self.batch_has_records:
+            cols = [f.name for f in schema_of("time_events").fields]
+            keyed = records.select(stable_row_id(F.col("machine_uuid"), F.col("type")).alias("row_id"), *cols)
+            append_batch(keyed, self.path("keyed"), batch_id)
+            self.log.land(records.select(*self.KEYS, "arrival_timestamp", "arrival_seq"), batch_id)
         if hi is None or (lo is not None and hi <= lo):
             return
         # The count at t >= lo depends only on records with arrival >= lo - width.
@@ -515,16 +517,19 @@ class SigninAuditJob(ClockedJob):
 
     def process(self, batch, batch_id):
         records, everything = self.split(batch)
-        rows = self.log.land(records.select("user_id", "arrival_timestamp", "arrival_seq"), batch_id)
-        valid = is_valid_int32(F.col("user_id"))
-        typed = rows.where(valid).select(strict_int32(F.col("user_id")).alias("user_id"), "arrival_timestamp",
-                                         "arrival_seq", "arrival_date")
-        append_batch(typed, self.path("typed"), batch_id, partition_by=("arrival_date",))
-        append_batch(rows.where(~valid).select("user_id", "arrival_timestamp", "arrival_seq"),
-                     self.path("quarantine"), batch_id)
         lo, hi = self.advance(everything, batch_id)
-        audit = audit_logger("recent_users", typed.select(F.col("arrival_timestamp").alias("at"))).unionByName(
-            audit_logger("total_users", rows.select(F.col("arrival_timestamp").alias("at"))))
+        audit = self.spark.createDataFrame([], "at timestamp")
+        audit = audit_logger("recent_users", audit)
+        if self.batch_has_records:
+            rows = self.log.land(records.select("user_id", "arrival_timestamp", "arrival_seq"), batch_id)
+            valid = is_valid_int32(F.col("user_id"))
+            typed = rows.where(valid).select(strict_int32(F.col("user_id")).alias("user_id"), "arrival_timestamp",
+                                             "arrival_seq", "arrival_date")
+            append_batch(typed, self.path("typed"), batch_id, partition_by=("arrival_date",))
+            append_batch(rows.where(~valid).select("user_id", "arrival_timestamp", "arrival_seq"),
+                         self.path("quarantine"), batch_id)
+            audit = audit_logger("recent_users", typed.select(F.col("arrival_timestamp").alias("at"))).unionByName(
+                audit_logger("total_users", rows.select(F.col("arrival_timestamp").alias("at"))))
         if hi is not None and (lo is None or hi > lo):
             w = F.lit(self.width)
             stored = self.spark.read.parquet(self.path("typed"))
