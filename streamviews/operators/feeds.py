@@ -79,3 +79,13 @@ def running_counts(
 
 def null_if_zero(c: Column) -> Column:
     return F.when(c != 0, c)
+
+
+def append_feed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Change feed of a view that keeps every row: each stored row is one
+    change whose ``new`` image is the row and whose ``old`` image is NULL."""
+    new = F.struct(*[F.col(c) for c in columns])
+    return rows.select(
+        F.lit(None).cast(rows.select(new.alias("n")).schema["n"].dataType).alias("old"),
+        new.alias("new"),
+    )

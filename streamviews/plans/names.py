@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamviews.operators.copies import drop_copies
-from streamviews.operators.feeds import signed_deltas
+from streamviews.operators.feeds import append_feed, signed_deltas
 from streamviews.operators.windows import as_of_column, trailing
 from streamviews.sources.tables import read_table
 
@@ -20,10 +20,11 @@ def _updates(spark, root):
 
 
 def name_counts_all(spark: SparkSession, root: str) -> DataFrame:
-    """Update records per name; the feed of a view of stored rows holds one
-    insert per record, so this is a grouped count of the records."""
+    """Update records per name, counted from the change feed of the view
+    that stores every update row (one ``new`` image per record)."""
     ups = drop_copies(_updates(spark, root).select("name", "arrival_seq"))
-    return ups.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+    feed = append_feed(ups, ["name", "arrival_seq"])
+    return feed.groupBy(F.col("new.name").alias("name")).agg(F.count(F.lit(1)).alias("count"))
 
 
 NAME_COUNTS_ALL_SQL = "SELECT name, count(*) AS count FROM (SELECT DISTINCT * FROM name_updates) GROUP BY name"
