@@ -330,3 +330,26 @@ FROM (SELECT DISTINCT * FROM status_events
       WHERE arrival_timestamp > (SELECT max(arrival_timestamp) FROM status_events) - INTERVAL 5 MINUTE)
 GROUP BY machine_name
 """
+
+
+# --------------------------------------------------------------------------- interval statistics
+
+def status_interval_stats(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+    """Per machine and status, how many closed intervals there were and how
+    long they lasted: total, mean, shortest and longest, in seconds.  Many
+    short intervals of one status point at an unstable machine."""
+    d = status_durations(spark, root, chunk_width)
+    return d.groupBy("machine", "status").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum("duration").alias("total_seconds"),
+        F.avg("duration").alias("mean_seconds"),
+        F.min("duration").alias("min_seconds"),
+        F.max("duration").alias("max_seconds"),
+    )
+
+
+STATUS_INTERVAL_STATS_SQL = f"""
+SELECT machine, status, count(*) AS intervals, sum(duration) AS total_seconds, avg(duration) AS mean_seconds,
+       min(duration) AS min_seconds, max(duration) AS max_seconds
+FROM ({STATUS_DURATIONS_SQL}) GROUP BY machine, status
+"""
