@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from streamviews.functions.times import as_interval, utc_date, width_micros
 from streamviews.operators.windows import greatest_micros, instant
@@ -37,7 +38,7 @@ from streamviews.streaming.jobs import (
     TypeTopKJob,
     WindowedLogJob,
 )
-from streamviews.streaming.storage import VersionedTable, run_to_end
+from streamviews.streaming.storage import VersionedTable, path_exists, run_to_end
 
 
 def _last_arrival(spark: SparkSession, root: str, table: str) -> int | None:
@@ -106,11 +107,11 @@ def recent_id_counts_stream(spark: SparkSession, root: str, width="24 hours") ->
     never stored."""
     w = as_interval(width)
     keep = F.col("event_timestamp") > F.col("arrival_timestamp") - F.lit(w)
-    job = WindowedLogJob(spark, new_run_dir(spark, "recent_id_counts"), keep=keep,
+    job = WindowedLogJob(spark, new_run_dir(spark, "recent_id_counts"), "timed_ids", keep=keep,
                          date_of=lambda: utc_date(F.col("event_timestamp")), date_column="event_date")
     job.run(read_stream(spark, root, "timed_ids"))
     as_of = job.greatest_arrival()
-    log = job.read(since_micros=as_of - width_micros(w))
+    log = job.read(since_micros=None if as_of is None else as_of - width_micros(w))
     return id_counts(event_time_window(log, instant(as_of), w))
 
 
@@ -145,7 +146,7 @@ def type_views_fanout(spark: SparkSession, root: str, k: int = 3, lookups=DEFAUL
     folder = new_run_dir(spark, "type_fanout")
     ingest = IngestJob(spark, f"{folder}/landed", "type_events")
     ingest.run(read_stream(spark, root, "type_events"))
-    log_schema = schema_of("type_events").add("arrival_date", "date").add("batch_id", "long")
+    log_schema = StructType(list(schema_of("type_events").fields)).add("arrival_date", "date").add("batch_id", "long")
 
     def log_stream():
         return spark.readStream.schema(log_schema).parquet(ingest.log.path)
@@ -176,19 +177,19 @@ def last_status_per_minute_stream(spark: SparkSession, root: str, width="24 hour
     """Last status per machine and event-time minute over the trailing
     arrivals, read from the landed log at the latest arrival."""
     w = as_interval(width)
-    job = WindowedLogJob(spark, new_run_dir(spark, "last_status_per_minute"))
+    job = WindowedLogJob(spark, new_run_dir(spark, "last_status_per_minute"), "status_events")
     job.run(read_stream(spark, root, "status_events"))
     as_of = job.greatest_arrival()
-    log = job.read(since_micros=as_of - width_micros(w))
+    log = job.read(since_micros=None if as_of is None else as_of - width_micros(w))
     return _last_per_minute(trailing(log, instant(as_of), w))
 
 
 def begin_end_stream(spark: SparkSession, root: str) -> DataFrame:
     """Begins and ends landed by two streams; periods paired when read, so
     an open period is visible as soon as its begin has landed."""
-    begins = WindowedLogJob(spark, new_run_dir(spark, "status_begins"))
+    begins = WindowedLogJob(spark, new_run_dir(spark, "status_begins"), "status_begins")
     begins.run(read_stream(spark, root, "status_begins"))
-    ends = WindowedLogJob(spark, new_run_dir(spark, "status_ends"))
+    ends = WindowedLogJob(spark, new_run_dir(spark, "status_ends"), "status_ends")
     ends.run(read_stream(spark, root, "status_ends"))
     return pair_begins_ends(begins.read(), ends.read()).drop("correlation_id")
 
@@ -199,7 +200,7 @@ def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 secon
     feed at the latest arrival."""
     job = ProductQualityFeedJob(spark, new_run_dir(spark, "product_quality_feed"), width, bucket)
     job.run(read_stream(spark, root, "product_checks"))
-    return job.view(greatest_micros(spark.read.parquet(job.log.path)))
+    return job.view(job.greatest_arrival())
 
 
 # --------------------------------------------------------------------------- exports with expiry
@@ -207,9 +208,11 @@ def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 secon
 def _count_export_job(spark, root, width="1 minute") -> CountChangeExportJob:
     job = CountChangeExportJob(spark, new_run_dir(spark, "count_change_export"), width)
     job.run(job.clocked(read_stream(spark, root, "time_events")))
-    # The clock moves on after the last event, so the remaining expiries fall due.
-    job.tick(_last_arrival(spark, root, "time_events") + width_micros(width))
-    job.run(job.clocked(read_stream(spark, root, "time_events")))
+    last = _last_arrival(spark, root, "time_events")
+    if last is not None:
+        # The clock moves on after the last event, so the remaining expiries fall due.
+        job.tick(last + width_micros(width))
+        job.run(job.clocked(read_stream(spark, root, "time_events")))
     return job
 
 
@@ -227,7 +230,9 @@ def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     run_to_end(q)
-    return spark.read.parquet(f"{folder}/keyed")
+    keyed = StructType([StructField("row_id", StringType())] + list(schema_of("time_events").fields))
+    return spark.read.schema(keyed).parquet(f"{folder}/keyed") if path_exists(spark, f"{folder}/keyed") \
+        else spark.createDataFrame([], keyed)
 
 
 def type_count_change_export(spark: SparkSession, root: str, width="1 minute") -> DataFrame:
@@ -239,8 +244,10 @@ def type_count_change_export(spark: SparkSession, root: str, width="1 minute") -
 def _signin_job(spark, root, width="1 minute") -> SigninAuditJob:
     job = SigninAuditJob(spark, new_run_dir(spark, "signin_audit"), width)
     job.run(job.clocked(read_stream(spark, root, "user_signins")))
-    job.tick(_last_arrival(spark, root, "user_signins") + width_micros(width))
-    job.run(job.clocked(read_stream(spark, root, "user_signins")))
+    last = _last_arrival(spark, root, "user_signins")
+    if last is not None:
+        job.tick(last + width_micros(width))
+        job.run(job.clocked(read_stream(spark, root, "user_signins")))
     return job
 
 

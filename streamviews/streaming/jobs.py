@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -51,6 +52,29 @@ from streamviews.sources.schemas import schema_of
 TICK_SCHEMA = StructType([StructField("arrival_timestamp", TimestampType())])
 
 
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
+def _columns(table: str, *names: str) -> StructType:
+    src = schema_of(table)
+    return StructType([src[n] for n in names])
+
+
+STR, TS, LONG = StringType(), TimestampType(), LongType()
+FEED_SCHEMA = _schema(("machine", STR), ("old_status", STR), ("old_start", TS), ("new_status", STR),
+                      ("new_start", TS), ("seq", LONG), ("arrival_timestamp", TS))
+EXPORT_SCHEMA = _schema(("view_name", STR), ("row_id", STR), ("op", STR), ("data", STR), ("seq", LONG))
+CHANGES_SCHEMA = _schema(("view_name", STR), ("row_id", STR), ("op", STR), ("data", STR), ("changed_at", TS))
+NEWEST_FEED_SCHEMA = _schema(("old_id", STR), ("old_ts", TS), ("new_id", STR), ("new_ts", TS), ("seq", LONG))
+PERIODS_SCHEMA = _schema(("id", STR), ("start", TS), ("end", TS))
+QUALITY_FEED_SCHEMA = _schema(("bucket_start", TS), ("t", TS), ("oks", LONG), ("noks", LONG), ("delta", LONG),
+                              ("arrival_date", DateType()))
+TYPED_SIGNIN_SCHEMA = _schema(("user_id", IntegerType()), ("arrival_timestamp", TS), ("arrival_seq", LONG),
+                              ("arrival_date", DateType()))
+QUARANTINE_SCHEMA = _schema(("user_id", STR), ("arrival_timestamp", TS), ("arrival_seq", LONG))
+
+
 class StreamJob:
     """A ``foreachBatch`` job with its own folder and checkpoint."""
 
@@ -147,7 +171,7 @@ class IngestJob(StreamJob):
     def __init__(self, spark, folder, table: str):
         super().__init__(spark, folder)
         self.schema = schema_of(table)
-        self.log = EventLog(spark, self.path("log"))
+        self.log = EventLog(spark, self.path("log"), self.schema)
 
     def process(self, batch, batch_id):
         typed, unfit = coerce_by_position(batch, self.schema)
@@ -198,7 +222,7 @@ class StatusTimelineJob(StreamJob):
             F.col("arrival_seq").alias("seq"), "arrival_timestamp",
         )
         append_batch(feed, self.path("feed"), batch_id)
-        fed = read_batch(self.spark, self.path("feed"), batch_id, like=feed)
+        fed = read_batch(self.spark, self.path("feed"), batch_id, like=feed.select(*FEED_SCHEMA.fieldNames()))
         export = fed.select(
             *change_records(
                 "current_status",
@@ -235,7 +259,7 @@ class StatusTimelineJob(StreamJob):
         self.state.write(merged, batch_id)
 
     def feed(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("feed")).drop("batch_id", "arrival_timestamp")
+        return read_appended(self.spark, self.path("feed"), FEED_SCHEMA).drop("arrival_timestamp")
 
     def intervals(self) -> DataFrame:
         return self.feed().where(F.col("old_start").isNotNull()).select(
@@ -250,7 +274,7 @@ class StatusTimelineJob(StreamJob):
         )
 
     def exported(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("export")).drop("batch_id")
+        return read_appended(self.spark, self.path("export"), EXPORT_SCHEMA)
 
 
 # --------------------------------------------------------------------------- id succession
@@ -274,7 +298,8 @@ class IdSuccessionJob(StreamJob):
 
     def __init__(self, spark, folder, chunk_width=DEFAULT_CHUNK):
         super().__init__(spark, folder)
-        self.rows = EventLog(spark, self.path("rows"))
+        self.rows = EventLog(spark, self.path("rows"), _columns("succession_ids", "id", "arrival_timestamp",
+                                                                  "arrival_seq"))
         self.state = VersionedTable(spark, self.path("newest"), NEWEST_STATE)
         self.chunk_width = chunk_width
 
@@ -304,9 +329,7 @@ class IdSuccessionJob(StreamJob):
         self.state.write(newest, batch_id)
 
     def periods(self) -> DataFrame:
-        schema = StructType([StructField("id", StringType()), StructField("start", TimestampType()),
-                             StructField("end", TimestampType())])
-        return read_appended(self.spark, self.path("periods"), schema)
+        return read_appended(self.spark, self.path("periods"), PERIODS_SCHEMA)
 
 
 # --------------------------------------------------------------------------- type counts
@@ -322,7 +345,7 @@ class TypeCountsJob(StreamJob):
 
     def __init__(self, spark, folder):
         super().__init__(spark, folder)
-        self.log = EventLog(spark, self.path("log"))
+        self.log = EventLog(spark, self.path("log"), schema_of("type_events"))
         self.counts = VersionedTable(spark, self.path("counts"), COUNT_STATE)
 
     def process(self, batch, batch_id):
@@ -381,10 +404,10 @@ class WindowedLogJob(StreamJob):
 
     name = "windowed_log"
 
-    def __init__(self, spark, folder, keep=None, date_of=None, date_column="arrival_date"):
+    def __init__(self, spark, folder, table: str, keep=None, date_of=None, date_column="arrival_date"):
         super().__init__(spark, folder)
         self.keep = keep
-        self.log = EventLog(spark, self.path("log"), date_of=date_of, date_column=date_column)
+        self.log = EventLog(spark, self.path("log"), schema_of(table), date_of=date_of, date_column=date_column)
 
     def process(self, batch, batch_id):
         rows = batch if self.keep is None else batch.where(self.keep)
@@ -393,13 +416,13 @@ class WindowedLogJob(StreamJob):
     def read(self, since_micros: int | None = None) -> DataFrame:
         """The log; with ``since_micros``, only date partitions on or after
         that instant's UTC date are listed and read."""
-        df = self.spark.read.parquet(self.log.path)
+        df = self.log.read()
         if since_micros is not None:
             df = df.where(F.col(self.log.date_column) >= utc_date(instant(since_micros)))
-        return df.drop("batch_id")
+        return df
 
     def greatest_arrival(self) -> int | None:
-        return greatest_micros(self.spark.read.parquet(self.log.path))
+        return greatest_micros(self.log.read())
 
 
 class ProductQualityFeedJob(StreamJob):
@@ -413,7 +436,7 @@ class ProductQualityFeedJob(StreamJob):
         super().__init__(spark, folder)
         self.width = as_interval(width)
         self.bucket = as_interval(bucket)
-        self.log = EventLog(spark, self.path("log"))
+        self.log = EventLog(spark, self.path("log"), schema_of("product_checks"))
 
     def process(self, batch, batch_id):
         rows = self.log.land(batch.select("product_id", "ok", "arrival_timestamp", "arrival_seq"), batch_id)
@@ -425,12 +448,17 @@ class ProductQualityFeedJob(StreamJob):
         )
         append_batch(deltas, self.path("feed"), batch_id, partition_by=("arrival_date",))
 
-    def view(self, as_of_micros: int) -> DataFrame:
+    def greatest_arrival(self) -> int | None:
+        return greatest_micros(self.log.read())
+
+    def view(self, as_of_micros: int | None) -> DataFrame:
         """The bucket counts at ``as_of``: the feed folded up to it.  Records
         that arrived before ``as_of - width`` have both their +1 and -1 in
         that fold and cancel, so only recent date partitions are read."""
+        if as_of_micros is None:
+            return self.spark.createDataFrame([], "bucket_start timestamp, oks bigint, noks bigint")
         since = instant(as_of_micros - width_micros(self.width))
-        feed = self.spark.read.parquet(self.path("feed")).where(
+        feed = read_appended(self.spark, self.path("feed"), QUALITY_FEED_SCHEMA).where(
             (F.col("arrival_date") >= utc_date(since)) & (F.col("t") <= instant(as_of_micros))
         )
         return (
@@ -456,7 +484,8 @@ class CountChangeExportJob(ClockedJob):
         super().__init__(spark, folder)
         self.width = as_interval(width)
         self.chunk_width = chunk_width
-        self.log = EventLog(spark, self.path("log"))
+        self.log = EventLog(spark, self.path("log"), _columns("time_events", *self.KEYS, "arrival_timestamp",
+                                                              "arrival_seq"))
 
     def process(self, batch, batch_id):
         records, everything = self.split(batch)
@@ -469,7 +498,7 @@ class CountChangeExportJob(ClockedJob):
         if hi is None or (lo is not None and hi <= lo):
             return
         # The count at t >= lo depends only on records with arrival >= lo - width.
-        recs = self.spark.read.parquet(self.log.path)
+        recs = self.log.read()
         if lo is not None:
             start = lo - width_micros(self.width)
             recs = recs.where((F.col("arrival_date") >= utc_date(instant(start)))
@@ -483,12 +512,11 @@ class CountChangeExportJob(ClockedJob):
         append_batch(count_change_records(changes), self.path("changes"), batch_id)
 
     def keyed_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("keyed")).drop("batch_id")
+        keyed = StructType([StructField("row_id", STR)] + list(schema_of("time_events").fields))
+        return read_appended(self.spark, self.path("keyed"), keyed)
 
     def changes(self) -> DataFrame:
-        schema = StructType([StructField(n, StringType()) for n in ("view_name", "row_id", "op", "data")]
-                            + [StructField("changed_at", TimestampType())])
-        return read_appended(self.spark, self.path("changes"), schema)
+        return read_appended(self.spark, self.path("changes"), CHANGES_SCHEMA)
 
 
 # --------------------------------------------------------------------------- sign-ins and audit log
@@ -513,7 +541,7 @@ class SigninAuditJob(ClockedJob):
     def __init__(self, spark, folder, width="1 minute"):
         super().__init__(spark, folder)
         self.width = as_interval(width)
-        self.log = EventLog(spark, self.path("log"))
+        self.log = EventLog(spark, self.path("log"), schema_of("user_signins"))
 
     def process(self, batch, batch_id):
         records, everything = self.split(batch)
@@ -532,7 +560,7 @@ class SigninAuditJob(ClockedJob):
                 audit_logger("total_users", rows.select(F.col("arrival_timestamp").alias("at"))))
         if hi is not None and (lo is None or hi > lo):
             w = F.lit(self.width)
-            stored = self.spark.read.parquet(self.path("typed"))
+            stored = read_appended(self.spark, self.path("typed"), TYPED_SIGNIN_SCHEMA)
             if lo is not None:
                 stored = stored.where((F.col("arrival_date") >= utc_date(instant(lo - width_micros(self.width))))
                                       & (F.col("arrival_timestamp") + w >= instant(lo)))
@@ -542,10 +570,10 @@ class SigninAuditJob(ClockedJob):
         append_batch(audit, self.path("audit"), batch_id)
 
     def typed(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("typed")).drop("batch_id", "arrival_date")
+        return read_appended(self.spark, self.path("typed"), TYPED_SIGNIN_SCHEMA).drop("arrival_date")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine")).drop("batch_id")
+        return read_appended(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
     def audit(self) -> DataFrame:
         return read_appended(self.spark, self.path("audit"), AUDIT_SCHEMA)

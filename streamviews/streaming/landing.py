@@ -14,10 +14,10 @@ from typing import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from streamviews.functions.times import utc_date
-from streamviews.streaming.storage import BATCH, append_batch, path_exists
+from streamviews.streaming.storage import BATCH, append_batch, path_exists, read_appended
 
 SEQ = "arrival_seq"
 
@@ -39,13 +39,19 @@ def coerce_by_position(df: DataFrame, schema: StructType) -> tuple[DataFrame, Co
 class EventLog:
     """A durable log of one stream, partitioned by ``date_column``."""
 
-    def __init__(self, spark: SparkSession, path: str, date_of: Callable[[], Column] | None = None,
-                 date_column: str = "arrival_date"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 date_of: Callable[[], Column] | None = None, date_column: str = "arrival_date"):
         self.spark = spark
         self.path = path
         self.date_column = date_column
+        self.row_schema = schema
+        self.schema = StructType(list(schema.fields) + [StructField(date_column, DateType())])
         self._date_of = date_of or (lambda: utc_date(F.col("arrival_timestamp")))
 
+    def _stored(self) -> DataFrame:
+        full = StructType(list(self.schema.fields) + [StructField(BATCH, LongType())])
+        return self.spark.read.schema(full).parquet(self.path)
+
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the batch's new records; returns the rows written (read
         back from storage, so later stages consume the durable rows)."""
@@ -54,23 +60,25 @@ class EventLog:
             dates = [r[0] for r in rows.select(self.date_column).distinct().collect()]
             if dates:
                 stored = (
-                    self.spark.read.parquet(self.path)
+                    self._stored()
                     .where(F.col(self.date_column).isin(dates) & (F.col(BATCH) < batch_id))
                     .select(self.date_column, SEQ)
                 )
                 rows = rows.join(stored, [self.date_column, SEQ], "left_anti")
         append_batch(rows, self.path, batch_id, partition_by=(self.date_column,))
-        return self.batch_rows(batch_id, like=batch)
+        return self.batch_rows(batch_id)
 
-    def batch_rows(self, batch_id: int, like: DataFrame | None = None) -> DataFrame:
+    def batch_rows(self, batch_id: int) -> DataFrame:
         """Rows that batch ``batch_id`` landed; only that batch's folders are listed."""
         pattern = f"{self.path}/{self.date_column}=*/{BATCH}={batch_id}"
+        full = StructType(list(self.schema.fields) + [StructField(BATCH, LongType())])
         try:
-            return self.spark.read.option("basePath", self.path).parquet(pattern).drop(BATCH)
+            return self.spark.read.schema(full).option("basePath", self.path).parquet(pattern).drop(BATCH)
         except AnalysisException:
-            if like is None:
-                raise
-            return like.withColumn(self.date_column, self._date_of()).limit(0)
+            return self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BATCH)
+        """Every landed row (empty, with the log's schema, before the first batch)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self._stored().drop(BATCH)

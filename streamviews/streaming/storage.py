@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
 
@@ -42,13 +42,14 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
     )
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """All rows of a batch-partitioned table, without the batch column."""
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a batch-partitioned table with the given schema (other
+    partition columns included), without the batch column; empty before the
+    first batch wrote to it."""
     if not path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH)
+    full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
+    return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
 class VersionedTable:
