@@ -49,7 +49,7 @@ def chunk_of(ts: Column, chunk_width) -> Column:
 
 
 def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
-                     target_rows: int = TARGET_ROWS_PER_TASK, rows_per_record: int = 1) -> dt.timedelta | None:
+                     target_rows: int | None = None, rows_per_record: int = 1) -> dt.timedelta | None:
     """Chunk width that bounds the rows of the largest key per chunk, or
     ``None`` when the largest key fits one task.  One small aggregate job:
     per-key counts with map-side combining, then their maximum.
@@ -58,6 +58,7 @@ def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
     expansion), with ``rows_per_record`` scanned rows per input row; the
     counts are then an upper bound, and no shuffle of the real input is
     computed twice."""
+    target_rows = target_rows or TARGET_ROWS_PER_TASK
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
     )
