@@ -27,15 +27,3 @@ def drop_copies(df: DataFrame) -> DataFrame:
         raise ValueError("drop_copies needs the arrival_seq column")
     return df.distinct()
 
-
-def drop_copies_clustered(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per ``arrival_seq``, removing copies inside a hash
-    partitioning on ``keys``.
-
-    Copies share every column, so they land in the same partition of any key.
-    A join or aggregation on the same keys that follows reuses this
-    partitioning, so copy removal costs no extra shuffle.
-    """
-    if SEQ not in df.columns:
-        raise ValueError("drop_copies_clustered needs the arrival_seq column")
-    return df.repartition(*keys).distinct()

@@ -10,8 +10,6 @@ exactly where the last run stopped.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,7 +36,7 @@ from streamviews.streaming.jobs import (
     TypeTopKJob,
     WindowedLogJob,
 )
-from streamviews.streaming.storage import VersionedTable, path_exists, run_to_end
+from streamviews.streaming.storage import path_exists, run_to_end
 
 
 def _last_arrival(spark: SparkSession, root: str, table: str) -> int | None:

@@ -12,7 +12,6 @@ the event stream is idle, through the same checkpointed micro-batches.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,6 @@ from pyspark.sql.types import (
 )
 
 from streamviews.functions.ints import is_valid_int32, strict_int32
-from streamviews.functions.json import json_object
 from streamviews.functions.rows import stable_row_id
 from streamviews.functions.times import as_interval, floor_to_width, utc_date, width_micros
 from streamviews.operators.windows import greatest_micros, instant

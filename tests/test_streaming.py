@@ -3,11 +3,8 @@ copies redelivered in later batches, and repeat nothing on restart."""
 
 import datetime as dt
 import os
-from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from streamviews.plans import machine_status, succession, time_events, type_events, signins
