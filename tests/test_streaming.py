@@ -94,3 +94,60 @@ def test_audit_stream(spark, data_dir, tmp_path):
     job.run(job.clocked(read_stream(spark, root, "user_signins", max_files_per_trigger=1)))
     assert rows_of_spark(job.audit()) == rows_of_spark(signins.view_update_audit_log(spark, root))
     assert rows_of_spark(job.quarantine()) == rows_of_spark(signins.user_id_quarantine(spark, root))
+
+
+def test_ingest_drops_copies_across_batches(spark, data_dir, tmp_path):
+    from streamviews.streaming.jobs import IngestJob
+    root = split_into_batches(data_dir, tmp_path, "product_checks", copies=300)
+    job = IngestJob(spark, new_run_dir(spark, "test_ingest"), "product_checks")
+    job.run(read_stream(spark, root, "product_checks", max_files_per_trigger=1))
+    landed = job.log.read()
+    assert landed.count() == landed.select("arrival_seq").distinct().count()
+    want = spark.read.parquet(f"{root}/product_checks.parquet").distinct().count()
+    assert landed.count() == want
+    job.run(read_stream(spark, root, "product_checks", max_files_per_trigger=1))
+    assert job.log.read().count() == want
+
+
+def test_quality_feed_and_event_time_logs(spark, data_dir, tmp_path):
+    from streamviews.functions.times import utc_date
+    from streamviews.plans import products, timed_ids
+    from streamviews.plans.timed_ids import event_time_window, id_counts
+    from streamviews.streaming.jobs import ProductQualityFeedJob, WindowedLogJob
+    from streamviews.operators.windows import instant
+    from pyspark.sql import functions as F
+
+    root = split_into_batches(data_dir, tmp_path, "product_checks", copies=300)
+    job = ProductQualityFeedJob(spark, new_run_dir(spark, "test_quality"), "24 hours", "5 minutes")
+    job.run(read_stream(spark, root, "product_checks", max_files_per_trigger=1))
+    want = products.product_quality_buckets(spark, root, width="24 hours", bucket="5 minutes")
+    assert rows_of_spark(job.view(job.greatest_arrival())) == rows_of_spark(want)
+
+    root2 = split_into_batches(data_dir, tmp_path / "t", "timed_ids", copies=300)
+    keep = F.col("event_timestamp") > F.col("arrival_timestamp") - F.expr("INTERVAL 24 HOURS")
+    logjob = WindowedLogJob(spark, new_run_dir(spark, "test_timed"), "timed_ids", keep=keep,
+                            date_of=lambda: utc_date(F.col("event_timestamp")), date_column="event_date")
+    logjob.run(read_stream(spark, root2, "timed_ids", max_files_per_trigger=1))
+    as_of = logjob.greatest_arrival()
+    got = id_counts(event_time_window(logjob.read(as_of - 86_400_000_000), instant(as_of), "24 hours"))
+    assert rows_of_spark(got) == rows_of_spark(timed_ids.recent_id_counts_event_time(spark, root2))
+
+
+def test_begin_end_logs_pair_at_read_time(spark, data_dir, tmp_path):
+    from streamviews.plans import begin_end
+    from streamviews.plans.begin_end import pair_begins_ends
+    from streamviews.streaming.jobs import WindowedLogJob
+    root = split_into_batches(data_dir, tmp_path, "status_begins", copies=100)
+    split_into_batches(data_dir, tmp_path, "status_ends", copies=100)
+    begins = WindowedLogJob(spark, new_run_dir(spark, "test_begins"), "status_begins")
+    begins.run(read_stream(spark, root, "status_begins", max_files_per_trigger=1))
+    # before any end has landed, every begin is visible as an open period
+    empty_ends = spark.createDataFrame([], "correlation_id string, event_timestamp timestamp, "
+                                           "arrival_timestamp timestamp, arrival_seq bigint")
+    opened = pair_begins_ends(begins.read(), empty_ends)
+    assert opened.where("end is not null").count() == 0
+    assert opened.count() == spark.read.parquet(f"{root}/status_begins.parquet").distinct().count()
+    ends = WindowedLogJob(spark, new_run_dir(spark, "test_ends"), "status_ends")
+    ends.run(read_stream(spark, root, "status_ends", max_files_per_trigger=1))
+    got = pair_begins_ends(begins.read(), ends.read()).drop("correlation_id")
+    assert rows_of_spark(got) == rows_of_spark(begin_end.begin_end_intervals(spark, root))
