@@ -16,10 +16,10 @@ Rows per task are bounded by the rows of one key in one chunk, and the
 summary table by keys x chunks.
 
 The chunk width is chosen from the data by default: a cheap aggregate finds
-the largest key's row count and the time span.  If the largest key fits one
-task (``TARGET_ROWS_PER_TASK``), the scan is a plain window per key with no
-chunking; otherwise the width is set so that even the hottest key's chunks
-hold about that many rows.
+the largest key's row count, its densest hour and the time span.  If the
+largest key fits one task (``TARGET_ROWS_PER_TASK``), the scan is a plain
+window per key with no chunking; otherwise the width is set so that even the
+hottest key's chunks, bursts included, hold about that many rows.
 """
 
 from __future__ import annotations
@@ -50,25 +50,36 @@ def chunk_of(ts: Column, chunk_width) -> Column:
 
 def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
                      target_rows: int | None = None, rows_per_record: int = 1) -> dt.timedelta | None:
-    """Chunk width that bounds the rows of the largest key per chunk, or
-    ``None`` when the largest key fits one task.  One small aggregate job:
-    per-key counts with map-side combining, then their maximum.
+    """Chunk width that bounds the rows of one key per chunk, or ``None``
+    when the largest key fits one task.
+
+    One small aggregate job counts rows per key and hour (map-side
+    combined), then per key.  The width is the smaller of the key's average
+    spacing for ``target_rows`` rows and the spacing in its densest hour, so
+    a burst of a hot key is cut as finely as it needs; a chunk then holds at
+    most about twice the target.
 
     ``df`` may be the raw input of the scanned rows (before copy removal or
     expansion), with ``rows_per_record`` scanned rows per input row; the
     counts are then an upper bound, and no shuffle of the real input is
     computed twice."""
     target_rows = target_rows or TARGET_ROWS_PER_TASK
-    per_key = df.groupBy(*keys).agg(
+    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000)).alias("__hour")
+    per_hour = df.groupBy(*keys, hour).agg(
         F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
     )
-    row = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).collect()[0]
-    largest, lo, hi = row[0], row[1], row[2]
-    largest = (largest or 0) * rows_per_record
+    per_key = per_hour.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.max("n").alias("peak"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    row = per_key.agg(F.max("n"), F.max("peak"), F.min("lo"), F.max("hi")).collect()[0]
+    largest = (row[0] or 0) * rows_per_record
+    peak = (row[1] or 0) * rows_per_record
+    lo, hi = row[2], row[3]
     if not largest or largest <= target_rows or lo is None:
         return None
-    span = hi - lo
-    width = span * (target_rows / largest)
+    width = (hi - lo) * (target_rows / largest)
+    if peak > target_rows:
+        width = min(width, dt.timedelta(hours=1) * (target_rows / peak))
     return max(width, MIN_CHUNK)
 
 

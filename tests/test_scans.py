@@ -78,3 +78,14 @@ def test_status_changes_independent_of_chunking(spark):
     chunked = sorted(map(tuple, status_changes(df, chunk_width=dt.timedelta(seconds=20))
                          .select("machine_name", "arrival_seq").collect()), key=str)
     assert plain == chunked and plain
+
+
+def test_auto_width_follows_a_burst(spark):
+    from streamviews.operators.scans import auto_chunk_width
+    # 3000 rows of one key spread over ten days, plus a burst of 3000 in one minute
+    spread = [("k", T0 + dt.timedelta(minutes=5 * i)) for i in range(3000)]
+    burst = [("k", T0 + dt.timedelta(days=3, milliseconds=20 * i)) for i in range(3000)]
+    df = spark.createDataFrame(spread + burst, "k string, t timestamp")
+    width = auto_chunk_width(df, ["k"], "t", target_rows=500)
+    assert width is not None and width <= dt.timedelta(hours=1) * (500 / 3000)
+    assert auto_chunk_width(df, ["k"], "t", target_rows=10_000) is None
