@@ -259,7 +259,7 @@ def view_update_audit_log(spark: SparkSession, root: str, width="1 minute") -> D
     return _signin_job(spark, root, width).audit()
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # The streams converge to the batch views over the same records.
 
 INGEST_STATUS_EVENTS_SQL = """

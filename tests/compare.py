@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL as multisets."""
+"""Helpers to compare a Spark result with DuckDB SQL that states it, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL beside it equals that SQL run by DuckDB,
+"""Each query with result SQL beside it equals that SQL run by DuckDB,
 on sf0.01 and on the small table copy with NULLs, copies and repeated keys."""
 
 import os
