@@ -64,8 +64,8 @@ def ingest_product_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- machine status
 
-def _status_job(spark, root) -> StatusTimelineJob:
-    job = StatusTimelineJob(spark, new_run_dir(spark, "status_timeline"))
+def _status_job(spark, root, export: bool = False) -> StatusTimelineJob:
+    job = StatusTimelineJob(spark, new_run_dir(spark, "status_timeline"), export=export)
     job.run(read_stream(spark, root, "status_events"))
     return job
 
@@ -82,7 +82,7 @@ def status_timeline_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def current_status_change_export(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert records of every current-status change, with JSON."""
-    return _status_job(spark, root).exported()
+    return _status_job(spark, root, export=True).exported()
 
 
 def current_status_upsert(spark: SparkSession, root: str) -> DataFrame:

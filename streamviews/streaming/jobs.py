@@ -203,10 +203,11 @@ class StatusTimelineJob(StreamJob):
 
     name = "status_timeline"
 
-    def __init__(self, spark, folder, chunk_width=DEFAULT_CHUNK):
+    def __init__(self, spark, folder, chunk_width=DEFAULT_CHUNK, export: bool = True):
         super().__init__(spark, folder)
         self.state = VersionedTable(spark, self.path("current"), PAIR_STATE)
         self.chunk_width = chunk_width
+        self.export = export
 
     def process(self, batch, batch_id):
         events = batch.select("machine_name", "status", "event_timestamp", "arrival_timestamp", "arrival_seq")
@@ -221,6 +222,12 @@ class StatusTimelineJob(StreamJob):
         )
         append_batch(feed, self.path("feed"), batch_id)
         fed = read_batch(self.spark, self.path("feed"), batch_id, like=feed.select(*FEED_SCHEMA.fieldNames()))
+        if self.export:
+            self._export(fed, batch_id)
+        self._merge_state(events, old, fed, batch_id)
+
+    def _export(self, fed: DataFrame, batch_id: int) -> None:
+        """Keyed insert records of the batch's changes, with JSON payloads."""
         export = fed.select(
             *change_records(
                 "current_status",
@@ -232,6 +239,9 @@ class StatusTimelineJob(StreamJob):
         )
         append_batch(export, self.path("export"), batch_id)
 
+    def _merge_state(self, events: DataFrame, old: DataFrame, fed: DataFrame, batch_id: int) -> None:
+        """Next version of the current-status table: the greatest pair per
+        machine, and the arrival of the last record that changed it."""
         node = F.when(F.col("event_timestamp").isNotNull(), status_node())
         batch_state = events.groupBy("machine_name").agg(
             F.max(node).alias("value"), F.min("arrival_timestamp").alias("first_arrival")

@@ -98,3 +98,40 @@ def test_recent_user_ids_brute_force(spark, data_dir):
     flags = spark.read.parquet(f"{root}/user_signins.parquet").select(
         "user_id", is_valid_int32(F.col("user_id")).alias("ok")).collect()
     assert all(parse(r.user_id)[0] == r.ok for r in flags)
+
+
+def _record_text(*values):
+    def field(v):
+        if v is None:
+            return ""
+        if v == "" or any(c in v for c in ' \t\n\x0b\f\r,()"\\'):
+            return '"' + v.replace("\\", "\\\\").replace('"', '""') + '"'
+        return v
+    return "(" + ",".join(field(v) for v in values) + ")"
+
+
+def test_status_export_matches_feed(spark, data_dir):
+    import datetime as dt
+    import hashlib
+    from streamviews.plans import continuous
+
+    root = os.path.join(data_dir, "odd")
+    feed = {r.seq: r for r in machine_status.status_change_feed_batch(spark, root).collect()}
+    exported = continuous.current_status_change_export(spark, root).collect()
+    assert len(exported) == len(feed)
+    for r in exported:
+        f = feed[r.seq]
+        assert (r.view_name, r.op) == ("current_status", "I")
+        assert r.row_id == hashlib.md5(_record_text(f.machine).encode("utf-8")).hexdigest()
+        doc = json.loads(r.data)
+        start = f.new_start.astimezone(dt.timezone.utc).isoformat(timespec="microseconds")
+        assert doc == {"machine": f.machine, "status": f.new_status, "start": start}
+
+
+def test_count_export_row_ids_match_python_md5(spark, data_dir):
+    import hashlib
+    root = os.path.join(data_dir, "odd")
+    rows = time_events.time_events_row_ids(spark, root).select("row_id", "machine_uuid", "type").distinct().collect()
+    assert rows
+    for r in rows:
+        assert r.row_id == hashlib.md5(_record_text(r.machine_uuid, r.type).encode("utf-8")).hexdigest()
