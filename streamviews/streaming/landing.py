@@ -2,9 +2,9 @@
 
 The log is partitioned by a date column (the UTC arrival date by default) so
 that trailing-window readers prune to the few partitions they need.  A
-redelivered copy has the same ``arrival_seq`` and the same date as its
-original, so copies are dropped by an anti join against the stored rows of
-only the dates present in the batch.
+redelivered copy has the same ``arrival_seq``, arrival stamp and date as its
+original, so copies are dropped by an anti join against only the stored rows
+of the batch's dates and arrival span.
 """
 
 from __future__ import annotations
@@ -57,14 +57,23 @@ class EventLog:
         back from storage, so later stages consume the durable rows)."""
         rows = batch.distinct().withColumn(self.date_column, self._date_of())
         if path_exists(self.spark, self.path):
-            dates = [r[0] for r in rows.select(self.date_column).distinct().collect()]
-            if dates:
+            # A copy repeats its twin's arrival stamp, so only stored rows of
+            # the batch's dates and arrival span can be its twin; both bounds
+            # prune the stored log (partitions, then row-group statistics).
+            span = rows.agg(
+                F.collect_set(self.date_column).alias("dates"),
+                F.unix_micros(F.min("arrival_timestamp")).alias("lo"),
+                F.unix_micros(F.max("arrival_timestamp")).alias("hi"),
+            ).collect()[0]
+            if span["dates"]:
                 stored = (
                     self._stored()
-                    .where(F.col(self.date_column).isin(dates) & (F.col(BATCH) < batch_id))
-                    .select(self.date_column, SEQ)
+                    .where(F.col(self.date_column).isin(span["dates"]) & (F.col(BATCH) < batch_id))
+                    .where(F.col("arrival_timestamp").between(F.timestamp_micros(F.lit(span["lo"])),
+                                                              F.timestamp_micros(F.lit(span["hi"]))))
+                    .select(self.date_column, "arrival_timestamp", SEQ)
                 )
-                rows = rows.join(stored, [self.date_column, SEQ], "left_anti")
+                rows = rows.join(stored, [self.date_column, "arrival_timestamp", SEQ], "left_anti")
         append_batch(rows, self.path, batch_id, partition_by=(self.date_column,))
         return self.batch_rows(batch_id)
 
