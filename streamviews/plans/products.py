@@ -156,3 +156,49 @@ SELECT product_id, arg_max_null(ok, (arrival_timestamp, arrival_seq)) AS ok,
        max(arrival_timestamp) AS last_checked, count(*) AS checks
 FROM (SELECT DISTINCT * FROM product_checks) GROUP BY product_id
 """
+
+
+def product_first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour: all checks, first checks of a product id (its check
+    first in arrival order), how many of those were good, rechecks, and the
+    first-pass yield = good first checks / first checks (NULL in an hour
+    with rechecks only).  Rechecks are kept apart so rework does not hide
+    first-time quality.
+
+    The first check per product is a grouped minimum (map-side partial, so
+    a hot serial costs no more than any other); hours come from one union
+    and one grouped sum instead of a join."""
+    ch = drop_copies(_checks(spark, root))
+    hour = dt.timedelta(hours=1)
+    first = ch.groupBy("product_id").agg(F.min(F.struct("arrival_timestamp", "arrival_seq", "ok")).alias("f"))
+    firsts = first.select(
+        floor_to_width(F.col("f.arrival_timestamp"), hour).alias("hour_start"),
+        F.lit(0).alias("c"), F.lit(1).alias("n1"), F.when(F.col("f.ok"), 1).otherwise(0).alias("p"),
+    )
+    checks = ch.select(floor_to_width(F.col("arrival_timestamp"), hour).alias("hour_start"),
+                       F.lit(1).alias("c"), F.lit(0).alias("n1"), F.lit(0).alias("p"))
+    per_hour = checks.unionByName(firsts).groupBy("hour_start").agg(
+        F.sum("c").cast("long").alias("checks"), F.sum("n1").cast("long").alias("first_checks"),
+        F.sum("p").cast("long").alias("first_pass"),
+    )
+    return per_hour.select(
+        "hour_start", "checks", "first_checks", "first_pass",
+        (F.col("checks") - F.col("first_checks")).alias("rechecks"),
+        F.when(F.col("first_checks") > 0, F.col("first_pass") / F.col("first_checks")).alias("first_pass_yield"),
+    )
+
+
+PRODUCT_FIRST_PASS_YIELD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM product_checks),
+f AS (SELECT product_id, arg_min_null(ok, (arrival_timestamp, arrival_seq)) AS ok, min(arrival_timestamp) AS first_at
+      FROM d GROUP BY product_id),
+c AS (SELECT date_trunc('hour', arrival_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS h, count(*) AS n
+      FROM d GROUP BY 1),
+g AS (SELECT date_trunc('hour', first_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS h, count(*) AS firsts,
+             count(*) FILTER (WHERE ok) AS pass
+      FROM f GROUP BY 1)
+SELECT c.h AS hour_start, c.n AS checks, CAST(coalesce(g.firsts, 0) AS BIGINT) AS first_checks,
+       CAST(coalesce(g.pass, 0) AS BIGINT) AS first_pass, CAST(c.n - coalesce(g.firsts, 0) AS BIGINT) AS rechecks,
+       CASE WHEN coalesce(g.firsts, 0) = 0 THEN NULL ELSE g.pass / g.firsts END AS first_pass_yield
+FROM c LEFT JOIN g ON c.h = g.h
+"""

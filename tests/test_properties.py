@@ -135,3 +135,22 @@ def test_count_export_row_ids_match_python_md5(spark, data_dir):
     assert rows
     for r in rows:
         assert r.row_id == hashlib.md5(_record_text(r.machine_uuid, r.type).encode("utf-8")).hexdigest()
+
+
+def test_timeline_tiles_without_gaps(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        rows = machine_status.timeline_with_open(spark, os.path.join(data_dir, scale)).collect()
+        by_machine = {}
+        for r in rows:
+            by_machine.setdefault(r.machine, []).append(r)
+        checked = 0
+        for machine, rs in by_machine.items():
+            timed = sorted((r for r in rs if r.start is not None),
+                           key=lambda r: (r.start, r.end is None, r.end))
+            if not timed:
+                continue
+            checked += 1
+            assert timed[-1].end is None and all(r.end is not None for r in timed[:-1]), machine
+            for a, b in zip(timed, timed[1:]):
+                assert a.end == b.start, (machine, a, b)
+        assert checked > 0
