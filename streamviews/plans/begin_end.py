@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamviews.functions.times import elapsed_seconds
+from streamviews.functions.times import as_interval, elapsed_seconds
 from streamviews.operators.copies import drop_copies
 from streamviews.operators.windows import greatest_of
 from streamviews.sources.tables import read_table
@@ -121,3 +121,34 @@ SELECT DISTINCT correlation_id, event_timestamp, arrival_timestamp, arrival_seq
 FROM status_ends e
 WHERE NOT EXISTS (SELECT 1 FROM status_begins b WHERE b.correlation_id = e.correlation_id)
 """
+
+
+def begin_end_late_ends(spark: SparkSession, root: str, max_wait="1 day") -> DataFrame:
+    """Matched begin/end pairs whose end arrived before its begin, or more
+    than ``max_wait`` after it, with the arrival gap in seconds: the data
+    that tells how long read-time pairing must keep an open period waiting.
+
+    The join is the plain id join (one shuffle per side, NULL ids excluded);
+    copies are removed from its output within the join's partitioning."""
+    wait = as_interval(max_wait).total_seconds()
+    b = _begins(spark, root).where(F.col(CID).isNotNull()).select(
+        CID, "machine_name", "status", F.col("arrival_timestamp").alias("begin_arrival"), "arrival_seq")
+    e = _ends(spark, root).where(F.col(CID).isNotNull()).select(
+        CID, F.col("arrival_timestamp").alias("end_arrival"), F.col("arrival_seq").alias("end_seq"))
+    gap = elapsed_seconds(F.col("begin_arrival"), F.col("end_arrival"))
+    return (
+        b.join(e, CID, "inner").distinct()
+        .withColumn("arrival_gap_seconds", gap)
+        .where((F.col("arrival_gap_seconds") < 0) | (F.col("arrival_gap_seconds") > wait))
+        .select(CID, "machine_name", "status", "begin_arrival", "end_arrival", "arrival_gap_seconds")
+    )
+
+
+BEGIN_END_LATE_ENDS_SQL = """
+SELECT b.correlation_id, b.machine_name, b.status, b.arrival_timestamp AS begin_arrival,
+       e.arrival_timestamp AS end_arrival,
+       (epoch_us(e.arrival_timestamp) - epoch_us(b.arrival_timestamp)) / 1e6 AS arrival_gap_seconds
+FROM (SELECT DISTINCT * FROM status_begins) b
+JOIN (SELECT DISTINCT * FROM status_ends) e ON b.correlation_id = e.correlation_id
+WHERE e.arrival_timestamp < b.arrival_timestamp OR e.arrival_timestamp > b.arrival_timestamp + INTERVAL 1 DAY
+"""
