@@ -154,3 +154,25 @@ def test_timeline_tiles_without_gaps(spark, data_dir):
             for a, b in zip(timed, timed[1:]):
                 assert a.end == b.start, (machine, a, b)
         assert checked > 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from streamviews.plans import products, type_events
+
+    root = os.path.join(data_dir, "sf0.01")
+    queries = [machine_status.last_status_per_minute_backfill, products.product_quality_by_hour,
+               type_events.top_types_per_day, time_events.trailing_type_counts_json]
+
+    def snapshot(fn):
+        df = fn(spark, root)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [snapshot(fn) for fn in queries]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [snapshot(fn) for fn in queries] == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
