@@ -64,6 +64,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         out = []
@@ -81,9 +82,20 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"version={vs[-1]}"))
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write version ``version``.  Versions this object wrote earlier in
+        the same run are removed once two newer ones exist: a replay of the
+        current batch still finds the version before it, and versions left by
+        earlier runs are never touched."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             os.path.join(self.path, f"version={version}")
         )
+        if version not in self._written:
+            self._written.append(version)
+        keep = sorted(self._written)[-2:]
+        for old in [v for v in self._written if v not in keep]:
+            fs, p = _fs_path(self.spark, os.path.join(self.path, f"version={old}"))
+            fs.delete(p, True)
+            self._written.remove(old)
 
 
 def run_to_end(query, timeout_seconds: float = 1800) -> None:

@@ -45,7 +45,9 @@ def test_status_stream_parity_and_restart(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "status_events")
     job = StatusTimelineJob(spark, new_run_dir(spark, "test_status"), chunk_width=dt.timedelta(hours=6))
     job.run(read_stream(spark, root, "status_events", max_files_per_trigger=1))
-    assert len(job.state.versions()) == 4
+    batches = spark.read.parquet(job.path("feed")).select("batch_id").distinct().count()
+    assert batches == 4  # one micro-batch per file
+    assert job.state.versions() == [2, 3]  # older state versions of this run are removed
     batch_feed = rows_of_spark(machine_status.status_change_feed_batch(spark, root))
     assert rows_of_spark(job.feed()) == batch_feed
     assert rows_of_spark(job.intervals()) == rows_of_spark(machine_status.status_intervals(spark, root))
