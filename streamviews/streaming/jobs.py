@@ -113,10 +113,10 @@ class ClockedJob(StreamJob):
         return self.path("clock")
 
     def tick(self, at_micros: int) -> None:
-        """Publish a tick: time has advanced to ``at``, with or without new records.  A tick
-        asserts that every record arriving at or before ``at`` has been
-        published, so publish it after them, as a wall clock would.
-        ``at_micros`` is epoch microseconds."""
+        """Publish a tick: time has advanced to ``at_micros`` (epoch
+        microseconds), with or without new records.  A tick asserts that every
+        record arriving at or before that instant has been published, so
+        publish it after them, as a wall clock would."""
         df = self.spark.range(1).select(instant(at_micros).alias("arrival_timestamp"))
         df.write.mode("append").parquet(self.clock_path())
 
@@ -132,8 +132,10 @@ class ClockedJob(StreamJob):
         return records, batch
 
     def progress_table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("progress"),
-                              StructType([StructField("until", TimestampType())]))
+        if getattr(self, "_progress", None) is None:
+            self._progress = VersionedTable(self.spark, self.path("progress"),
+                                            StructType([StructField("until", TimestampType())]))
+        return self._progress
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """``(lo, hi)`` in epoch microseconds: the instants ``lo <= t < hi``
