@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from streamviews.functions.times import as_interval, elapsed_seconds
 from streamviews.operators.copies import drop_copies
-from streamviews.operators.windows import greatest_of
 from streamviews.sources.tables import read_table
 
 CID = "correlation_id"
@@ -87,10 +86,16 @@ def open_begin_periods(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     An anti join needs only the distinct ids of the ends, so ends keep their
     copies; begins drop theirs."""
     begins, ends = _begins(spark, root), _ends(spark, root)
-    at = F.lit(as_of).cast("timestamp") if as_of is not None else greatest_of(
-        (begins, "arrival_timestamp"), (ends, "arrival_timestamp"))
-    b = begins.where(F.col("arrival_timestamp") <= at)
-    e = ends.where((F.col("arrival_timestamp") <= at) & F.col(CID).isNotNull()).select(CID)
+    if as_of is None:
+        # The last arrival of either table: nothing arrives later, so the
+        # instant only dates the ages and stays a scalar subquery.
+        at = F.greatest(begins.agg(F.max("arrival_timestamp")).scalar(),
+                        ends.agg(F.max("arrival_timestamp")).scalar())
+        b, e = begins, ends.where(F.col(CID).isNotNull()).select(CID)
+    else:
+        at = F.lit(as_of).cast("timestamp")
+        b = begins.where(F.col("arrival_timestamp") <= at)
+        e = ends.where((F.col("arrival_timestamp") <= at) & F.col(CID).isNotNull()).select(CID)
     open_ = drop_copies(b.join(e, CID, "left_anti"))
     return open_.select(
         CID, "machine_name", "status", F.col("event_timestamp").alias("start"),

@@ -36,7 +36,12 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _events_as_of(spark: SparkSession, root: str, as_of):
+    """Events arrived by ``as_of`` and the instant as a column.  By default
+    it is the last arrival: nothing is filtered, and the instant is only used
+    for ages, so it stays a scalar subquery inside the plan."""
     ev = _events(spark, root)
+    if as_of is None:
+        return ev, ev.agg(F.max("arrival_timestamp")).scalar()
     at = as_of_column(ev, as_of)
     return arrived_by(ev, at), at
 
