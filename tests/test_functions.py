@@ -67,3 +67,27 @@ def test_json_keeps_nulls_and_microseconds(spark):
     df = spark.createDataFrame([("p", None, dt.datetime(2019, 1, 1, 0, 0, 4))], "k string, n bigint, t timestamp")
     doc = json.loads(df.select(json_object(F.col("k"), F.col("n"), F.col("t"))).collect()[0][0])
     assert doc == {"k": "p", "n": None, "t": "2019-01-01T00:00:04.000000+00:00"}
+
+
+def test_record_text_matches_plain_python_on_random_keys(spark):
+    import random
+
+    def field(v):
+        if v is None:
+            return ""
+        if v == "" or any(c in v for c in ' \t\n\x0b\f\r,()"\\'):
+            return '"' + v.replace("\\", "\\\\").replace('"', '""') + '"'
+        return v
+
+    rnd = random.Random(11)
+    alphabet = ['a', 'Z', '0', ' ', '\t', '\n', ',', '(', ')', '"', '\\', 'é', ' ', "'"]
+
+    def word():
+        if rnd.random() < 0.1:
+            return None
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+
+    pairs = [(word(), word()) for _ in range(500)]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r[0] for r in df.select(record_text(F.col("a"), F.col("b"))).collect()]
+    assert got == ["(" + field(a) + "," + field(b) + ")" for a, b in pairs]
