@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamviews.functions.times import elapsed_seconds, floor_to_width
+from streamviews.functions.times import elapsed_seconds, floor_to_width, utc_date
 from streamviews.operators.copies import drop_copies
 from streamviews.operators.scans import DEFAULT_CHUNK
 from streamviews.operators.timelines import (
@@ -358,3 +358,43 @@ SELECT machine, status, count(*) AS intervals, sum(duration) AS total_seconds, a
        min(duration) AS min_seconds, max(duration) AS max_seconds
 FROM ({STATUS_DURATIONS_SQL}) GROUP BY machine, status
 """
+
+
+def status_time_per_day(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+    """Seconds each machine spent in each status per UTC day, from its closed
+    intervals; an interval crossing midnight is split between the days.
+
+    Each interval is exploded into the days it touches (bounded by its own
+    length in days), clipped to each day, and summed per machine, status and
+    day with map-side partial aggregation."""
+    iv = status_intervals(spark, root, chunk_width).where(F.col("end") > F.col("start"))
+    day_us = F.lit(86_400_000_000)
+    pieces = iv.select(
+        "machine", "status", "start", "end",
+        F.explode(F.sequence(utc_date(F.col("start")), utc_date(F.col("end")))).alias("day"),
+    )
+    day_start = F.timestamp_micros(F.unix_date(F.col("day")).cast("long") * day_us)
+    day_end = F.timestamp_micros((F.unix_date(F.col("day")).cast("long") + 1) * day_us)
+    seconds = elapsed_seconds(F.greatest(F.col("start"), day_start), F.least(F.col("end"), day_end))
+    return (
+        pieces.select("machine", "status", "day", seconds.alias("seconds"))
+        .where(F.col("seconds") > 0)
+        .groupBy("machine", "status", "day")
+        .agg(F.sum("seconds").alias("seconds"))
+    )
+
+
+STATUS_TIME_PER_DAY_SQL = f"""
+WITH iv AS (SELECT * FROM ({STATUS_INTERVALS_SQL}) WHERE "end" > start),
+p AS (
+  SELECT machine, status, start, "end",
+         CAST(unnest(generate_series(CAST(start AT TIME ZONE 'UTC' AS DATE),
+                                     CAST("end" AT TIME ZONE 'UTC' AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM iv),
+c AS (
+  SELECT machine, status, day,
+         (least(epoch_us("end"), (CAST(day - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000)
+          - greatest(epoch_us(start), CAST(day - DATE '1970-01-01' AS BIGINT) * 86400000000)) / 1e6 AS seconds
+  FROM p)
+SELECT machine, status, day, sum(seconds) AS seconds FROM c WHERE seconds > 0 GROUP BY machine, status, day
+"""

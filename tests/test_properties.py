@@ -176,3 +176,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
         assert [snapshot(fn) for fn in queries] == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_time_per_day_adds_up_to_durations(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    per_day = machine_status.status_time_per_day(spark, root).groupBy("machine", "status").agg(
+        F.sum("seconds").alias("s"))
+    durations = machine_status.status_durations(spark, root).groupBy("machine", "status").agg(
+        F.sum("duration").alias("s")).where(F.col("s") > 0)
+    got = {(r.machine, r.status): r.s for r in per_day.collect()}
+    want = {(r.machine, r.status): r.s for r in durations.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-3 for k in want)
