@@ -95,7 +95,7 @@ class StreamJob:
         finally:
             batch.unpersist()
 
-    def run(self, source: DataFrame, timeout_seconds: float = 1800) -> None:
+    def run(self, source: DataFrame, timeout_seconds: float | None = None) -> None:
         query = (
             source.writeStream.queryName(f"{self.name}_{os.path.basename(self.folder)}")
             .option("checkpointLocation", self.path("checkpoint"))

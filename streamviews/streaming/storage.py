@@ -98,9 +98,18 @@ class VersionedTable:
             self._written.remove(old)
 
 
-def run_to_end(query, timeout_seconds: float = 1800) -> None:
-    """Wait for an ``availableNow`` query to finish; fail loudly otherwise."""
-    done = query.awaitTermination(timeout_seconds)
+def run_to_end(query, timeout_seconds: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; fail loudly otherwise.
+
+    The jobs use no processing-time timers, so an ``availableNow`` run ends
+    once it has caught up; a backfill of a large log may take hours, so by
+    default there is no time limit.  Pass ``timeout_seconds`` to stop a run
+    that takes longer."""
+    if timeout_seconds is None:
+        query.awaitTermination()
+        done = True
+    else:
+        done = query.awaitTermination(timeout_seconds)
     if not done:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
