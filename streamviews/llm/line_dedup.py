@@ -191,17 +191,18 @@ def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     and columns stay; a text may become empty.  Rows with a NULL id or text
     are left as they are, and rows of one id count as one document.
     """
-    place = docs.columns.index(text)
+    names = docs.columns
+    place = names.index(text)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.columns[:-1]
             texts = zip(columns[place].to_pylist(), batch.columns[-1].to_pylist(), strict=True)
             columns[place] = pa.array([t if t is None else without(t, d)[0] for t, d in texts], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     drops = lines_to_drop(docs, id, text)
-    joined = docs.join(drops, docs[id] == drops["doc"], "left").select(*(docs[c] for c in docs.columns), DROPPED)
+    joined = docs.join(drops, docs[id] == drops["doc"], "left").select(*(docs[c] for c in names), DROPPED)
     return joined.mapInArrow(rewrite, docs.schema)
 
 
