@@ -31,6 +31,7 @@ SIMILAR = 75  # per cent of the union that two sets must share
 COUNTERS = 2**20  # hashed n-gram counters behind the global order
 FRAGMENTS = 8  # pieces of the global order in which overlaps are counted
 POSTINGS = 1_000_000  # prefix n-grams looked through at once
+SPOTS = 2**23  # bits of the table that marks documents to compare
 SKETCH_WORDS = 8  # 64-bit words of a node's sketch
 
 _LEVEL_BITS = 6
@@ -128,14 +129,28 @@ def global_order(docs: DataFrame, text: str) -> tuple[Order, int]:
     return Order(counts.reshape(-1)), int(counts.sum())
 
 
-_NODE = "doc_id long, n int, node long, sketch array<long>"
+_NODE = "doc_id long, n int, node long, sketch array<long>, wide binary"
 
 
-def _sketch(keys: np.ndarray) -> list[int]:
-    """A bit per hash value, flipped by each n-gram: two sketches differ in
-    at most as many bits as their sets do in n-grams."""
-    bits = np.bincount((keys & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+def wide_sketch(keys: np.ndarray) -> np.ndarray:
+    """A bit per hash value, at least two per n-gram, flipped by each n-gram:
+    two sketches differ in at most as many bits as their sets do in n-grams."""
+    size = max(64 * SKETCH_WORDS, 1 << int(2 * len(keys) - 1).bit_length())
+    return (np.bincount((keys & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that a smaller table would have given."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
+def differ_little(a: bytes, b: bytes, both: int) -> bool:
+    """Whether two wide sketches allow sets of ``both`` n-grams together to
+    be similar."""
+    x, y = (np.unpackbits(np.frombuffer(s, np.uint8)) for s in (a, b))
+    size = min(len(x), len(y))
+    apart = int((folded(x, size) ^ folded(y, size)).sum())
+    return (100 + SIMILAR) * apart <= (100 - SIMILAR) * both
 
 
 def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: str) -> DataFrame:
@@ -151,7 +166,7 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 4 / POSTINGS))
     schema = f"bucket int, {_NODE}, keys binary, members binary"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
@@ -170,7 +185,7 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
             several = ~first
             several[:-1] |= ~first[1:]
             if several.any():
-                yield batch_of([(buckets + int(m[0] % buckets), None, None, None, None, k[several].tobytes(), m[several].tobytes())])
+                yield batch_of([(buckets + int(m[0] % buckets), None, None, None, None, None, k[several].tobytes(), m[several].tobytes())])
             k, m = k[first], m[first]
             bucket = (_mixed(k) % np.uint64(buckets)).astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
@@ -178,7 +193,7 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
             ends = np.cumsum(np.bincount(bucket, minlength=buckets))
             yield batch_of(
                 [
-                    (b, None, None, None, None, k[s:e].tobytes(), m[s:e].tobytes())
+                    (b, None, None, None, None, None, k[s:e].tobytes(), m[s:e].tobytes())
                     for b, (s, e) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)) if e > s
                 ]
             )
@@ -188,10 +203,12 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 k = rank.keys(ngrams(body))
                 if not len(k):
-                    rows.append((buckets + xxhash.xxh32_intdigest(str(doc)) % buckets, doc, 0, None, None, None, None))
+                    rows.append((buckets + xxhash.xxh32_intdigest(str(doc)) % buckets, doc, 0, None, None, None, None, None))
                     continue
                 node = rank.node(k)
-                rows.append((buckets + node % buckets, doc, len(k), node, _sketch(k), None, None))
+                bits = wide_sketch(k)
+                narrow = np.packbits(folded(bits, 64 * SKETCH_WORDS)).view(np.int64).tolist()
+                rows.append((buckets + node % buckets, doc, len(k), node, narrow, np.packbits(bits).tobytes(), None, None))
                 if node not in seen:
                     seen.add(node)
                     keys.append(k[: prefix_length(len(k))])
@@ -217,7 +234,7 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
         several[1:] = k[1:] == k[:-1]
         several[:-1] |= several[1:].copy()
         return pa.Table.from_batches(
-            [batch_of([(key[0].as_py(), None, None, None, None, k[several].tobytes(), m[several].tobytes())] if several.any() else [])]
+            [batch_of([(key[0].as_py(), None, None, None, None, None, k[several].tobytes(), m[several].tobytes())] if several.any() else [])]
         )
 
     packed = docs.select(F.col(id).cast("long").alias("doc_id"), text).mapInArrow(shred, schema)
@@ -236,27 +253,36 @@ def unpacked(shared: DataFrame) -> DataFrame:
 
 
 def fragments(docs: DataFrame, wanted: DataFrame, order: Order, id: str, text: str) -> DataFrame:
-    """The n-grams of the documents in ``wanted`` (``first``, ``node``), cut
-    at the order's fragments: ``node``, ``fragment`` and ``items``."""
-    shared_order = docs.sparkSession.sparkContext.broadcast(order)
+    """The n-grams of the documents whose ids are ``wanted``, cut at the
+    order's fragments: ``node``, ``fragment`` and ``items``.
+
+    The ids are known to tasks as a bit table of fixed size, so texts are not
+    shuffled; a few other documents may pass it and find no pair.
+    """
+    spots = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(SPOTS)).cast("int").alias("spot")).distinct()
+    table = np.zeros(SPOTS, bool)
+    table[[r.spot for r in spots.collect()]] = True
+    shared = docs.sparkSession.sparkContext.broadcast((order, np.packbits(table)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = shared_order.value
+        rank, bits = shared.value
         for batch in batches:
+            spot = batch.column(0).to_numpy()
+            picked = np.flatnonzero(bits[spot >> 3] >> (7 - (spot & 7)) & 1)
             rows = []
-            for node, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for body in batch.column(1).take(pa.array(picked)).to_pylist():
                 keys = rank.keys(ngrams(body))
-                # Rows of one id may differ in their texts; only one of them is the node.
-                if rank.node(keys) == node:
-                    rows += [(node, i, p.view(np.int64)) for i, p in enumerate(np.split(keys, np.searchsorted(keys, rank.cuts))) if len(p)]
+                pieces = np.split(keys, np.searchsorted(keys, rank.cuts)) if len(keys) else []
+                rows += [(rank.node(keys), i, p.view(np.int64)) for i, p in enumerate(pieces) if len(p)]
             columns = list(zip(*rows, strict=True)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.list_(pa.int64()))],
                 names=["node", "fragment", "items"],
             )
 
-    texts = docs.select(F.col(id).cast("long").alias("first"), text).join(wanted, "first")
-    return texts.select("node", text).mapInArrow(cut, "node long, fragment int, items array<long>").dropDuplicates(["node", "fragment"])
+    spot = F.pmod(F.xxhash64(F.col(id).cast("long")), F.lit(SPOTS)).cast("int")
+    cuts = docs.select(spot.alias("spot"), text).mapInArrow(cut, "node long, fragment int, items array<long>")
+    return cuts.dropDuplicates(["node", "fragment"])
 
 
 def may_link(a: str, b: str):
@@ -269,16 +295,45 @@ def may_link(a: str, b: str):
     return (100 * F.least(x, y) >= SIMILAR * F.greatest(x, y)) & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (x + y))
 
 
-def linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b`` with their sizes ``na``, ``nb``) that are
-    similar: partial overlaps per fragment, summed per pair."""
-    left = parts.select(F.col("node").alias("a"), "fragment", F.col("items").alias("left"))
-    right = parts.select(F.col("node").alias("b"), "fragment", F.col("items").alias("right"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "na", "nb", F.size(F.array_intersect("left", "right")).alias("common")
+def paired(pairs: DataFrame) -> DataFrame:
+    """Candidate pairs of the nodes ``x`` and ``y`` that may be similar, with
+    their sizes and first documents."""
+    return pairs.filter(may_link("x", "y")).select(
+        *(F.col(f"{side}.{c}").alias(f"{name}_{c}") for side, name in (("x", "a"), ("y", "b")) for c in ("node", "n", "first"))
     )
-    overlap = partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
-    return overlap.filter(100 * F.col("common") >= SIMILAR * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
+
+
+def closer(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose wide sketches, too, allow them to be similar."""
+    columns = pairs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, x, y = (batch.column(c).to_pylist() for c in ("a_wide", "b_wide", "a_n", "b_n"))
+            kept = [differ_little(*row) for row in zip(a, b, map(int.__add__, x, y), strict=True)]
+            yield batch.select(columns).filter(pa.array(kept, pa.bool_()))
+
+    a = nodes.select(F.col("node").alias("a_node"), F.col("wide").alias("a_wide"))
+    b = nodes.select(F.col("node").alias("b_node"), F.col("wide").alias("b_wide"))
+    return pairs.join(a, "a_node").join(b, "b_node").mapInArrow(run, pairs.schema)
+
+
+def linked(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, order: Order, id: str, text: str) -> DataFrame:
+    """The candidate pairs that are similar: their partial overlaps per
+    fragment, summed per pair."""
+    pairs = store(closer(candidates.distinct(), nodes), "ngram-pairs")
+    firsts = pairs.select("a_first").union(pairs.select("b_first"))
+    parts = store(fragments(docs, firsts, order, id, text), "ngram-fragments")
+    left = parts.select(F.col("node").alias("a_node"), "fragment", F.col("items").alias("left"))
+    right = parts.select(F.col("node").alias("b_node"), "fragment", F.col("items").alias("right"))
+    overlap = (
+        pairs.select("a_node", "b_node", (F.col("a_n") + F.col("b_n")).alias("both")).join(left, "a_node")
+        .join(right, ["b_node", "fragment"])
+        .select("a_node", "b_node", "both", F.size(F.array_intersect("left", "right")).alias("common"))
+        .groupBy("a_node", "b_node", "both").agg(F.sum("common").alias("common"))
+    )
+    similar = 100 * F.col("common") >= SIMILAR * (F.col("both") - F.col("common"))
+    return store(overlap.filter(similar).select("a_node", "b_node"), "ngram-links")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -292,38 +347,36 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     order, total = global_order(docs, text)
     found = store(shared_prefixes(docs, order, total, id, text), "ngram-prefixes")
-    documents = found.filter("keys is null").select("doc_id", "n", "node", "sketch")
+    documents = found.filter("keys is null").drop("bucket", "keys", "members")
     nodes = documents.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")
     )
-    members = unpacked(found)
-    active = store(members.select(F.col("member").alias("node")).distinct().join(nodes, "node"), "ngram-nodes")
-    postings = store(members.distinct().join(active, F.col("member") == F.col("node")).select("key", "node", "n", "sketch"), "ngram-postings")
-    parts = store(fragments(docs, active.select("first", "node"), order, id, text), "ngram-fragments")
+    postings = store(unpacked(found).distinct(), "ngram-postings")
+    active = store(postings.select(F.col("member").alias("node")).distinct().join(nodes, "node"), "ngram-nodes")
 
     # First step: each node with the most typical one it shares an n-gram with.
-    typical = postings.groupBy("key").agg(F.min("node").alias("center")).join(postings.select("key", "node"), "key")
-    stars = typical.filter("center <> node").select("center", "node").distinct()
-    sized = lambda pairs: pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
+    centers = postings.groupBy("key").agg(F.min("member").alias("center"))
+    stars = postings.join(centers, "key").filter("center <> member").select("center", "member").distinct()
     candidates = (
-        stars.withColumnRenamed("node", "member").alias("s")
-        .join(active.alias("x"), F.col("s.center") == F.col("x.node"))
-        .join(active.alias("y"), F.col("s.member") == F.col("y.node"))
-        .filter(may_link("x", "y"))
+        stars.join(active.drop("wide").alias("x"), F.col("center") == F.col("x.node"))
+        .join(active.drop("wide").alias("y"), F.col("member") == F.col("y.node"))
     )
-    links = store(linked(sized(candidates), parts), "ngram-links")
+    links = linked(paired(candidates), active, docs, order, id, text)
     groups = components(links)
 
     # Second step: pairs across the groups found so far.
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    open_lists = store(placed.join(mixed, "key"), "ngram-open")
-    across = open_lists.alias("x").join(
-        open_lists.alias("y"),
+    grouped = active.drop("wide").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = postings.join(grouped.select(F.col("node").alias("member"), "component"), "member")
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    lists = store(
+        postings.join(several.select("key"), "key").join(grouped, F.col("member") == F.col("node")).drop("member"), "ngram-lists"
+    )
+    across = lists.alias("x").join(
+        lists.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component")) & may_link("x", "y"),
     )
-    more = store(linked(sized(across).distinct(), parts), "ngram-links")
+    more = linked(paired(across), active, docs, order, id, text)
     groups = components(links.union(more))
 
     placed = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
