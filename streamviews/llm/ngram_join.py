@@ -6,11 +6,13 @@ ones first, so two similar sets must share an n-gram among their first few
 pair has in common is counted separately in each fragment of the global order
 and summed per pair.
 
-Candidates are compared in two steps, so that a large group of near copies
+Candidates are compared in three steps, so that a large group of near copies
 needs few comparisons: first each node with the most typical node it shares a
-prefix n-gram with; then, of the pairs not yet connected, those that their
-sizes and bit sketches do not rule out.  Both limits are exact bounds, so no
-link between separate groups is lost.
+prefix n-gram with; then, where many nodes share one, each node outside the
+main group with the nearest ones in other groups, again and again until that
+links nothing more; last, all pairs still unconnected that their sizes and
+bit sketches do not rule out.  Both limits are exact bounds, so no link
+between separate groups is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ SIMILAR = 75  # per cent of the union that two sets must share
 COUNTERS = 2**20  # hashed n-gram counters behind the global order
 FRAGMENTS = 8  # pieces of the global order in which overlaps are counted
 POSTINGS = 1_000_000  # prefix n-grams looked through at once
+LONG_LIST = 50  # nodes at one n-gram from which nearest nodes are linked first
+NEAREST = 5  # candidates per node there
+CHUNK = 4_000  # nodes of a long list compared at once
 SPOTS = 2**23  # bits of the table that marks documents to compare
 SKETCH_WORDS = 8  # 64-bit words of a node's sketch
 
@@ -303,6 +308,50 @@ def paired(pairs: DataFrame) -> DataFrame:
     )
 
 
+def nearest_outside(lists: DataFrame) -> DataFrame:
+    """For each node of a long list outside the list's largest group, the
+    nearest nodes of other groups that may be similar, as candidate pairs.
+
+    A list is cut into chunks of bounded size and each pair of chunks is one
+    task's work, so no list has to fit in memory; the result has at most
+    ``NEAREST`` rows per node, list and pair of chunks.
+    """
+    sides = ("node", "n", "first")
+    names = [f"{side}_{c}" for side in ("a", "b") for c in sides]
+    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
+    rows = (
+        lists.filter(F.col("size") > LONG_LIST)
+        .withColumn("own", F.pmod(F.xxhash64("node"), chunks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *sides, "sketch", "component")
+    )
+
+    def nearest(rows: pa.Table) -> pa.Table:
+        node, n, component = (rows.column(c).to_numpy() for c in ("node", "n", "component"))
+        sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        groups, sizes = np.unique(component, return_counts=True)
+        outside = np.flatnonzero(component != groups[sizes.argmax()])
+        a, b = [], []
+        for at in range(0, len(outside), 128):
+            some = outside[at : at + 128]
+            apart = sum(np.bitwise_count(sketch[some, w, None] ^ sketch[None, :, w]).astype(np.int64) for w in range(SKETCH_WORDS))
+            x, y = n[some, None].astype(np.int64), n[None, :].astype(np.int64)
+            possible = (100 + SIMILAR) * apart <= (100 - SIMILAR) * (x + y)
+            possible &= 100 * np.minimum(x, y) >= SIMILAR * np.maximum(x, y)
+            possible &= component[some, None] != component[None, :]
+            best = np.argsort(np.where(possible, apart, 2**31), axis=1, kind="stable")[:, :NEAREST]
+            row, column = np.nonzero(np.take_along_axis(possible, best, axis=1))
+            a.append(some[row])
+            b.append(best[row, column])
+        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
+        low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+        return pa.Table.from_arrays([rows.column(c).take(pa.array(side)) for side in (low, high) for c in sides], names=names)
+
+    return rows.groupBy("key", "i", "j").applyInArrow(
+        nearest, "a_node long, a_n int, a_first long, b_node long, b_n int, b_first long"
+    )
+
+
 def closer(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs whose wide sketches, too, allow them to be similar."""
     columns = pairs.columns
@@ -322,6 +371,8 @@ def linked(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, order: Orde
     """The candidate pairs that are similar: their partial overlaps per
     fragment, summed per pair."""
     pairs = store(closer(candidates.distinct(), nodes), "ngram-pairs")
+    if pairs.isEmpty():
+        return pairs.select("a_node", "b_node")
     firsts = pairs.select("a_first").union(pairs.select("b_first"))
     parts = store(fragments(docs, firsts, order, id, text), "ngram-fragments")
     left = parts.select(F.col("node").alias("a_node"), "fragment", F.col("items").alias("left"))
@@ -336,6 +387,17 @@ def linked(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, order: Orde
     return store(overlap.filter(similar).select("a_node", "b_node"), "ngram-links")
 
 
+def open_lists(postings: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes at each prefix n-gram that nodes of several groups share,
+    with their ``component`` and the ``size`` of the list."""
+    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = postings.join(grouped.select(F.col("node").alias("member"), "component"), "member")
+    several = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
+    ).filter("low <> high")
+    return postings.join(several.select("key", "size"), "key").join(grouped, F.col("member") == F.col("node")).drop("member")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id that can be reached over links.
@@ -364,20 +426,22 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = linked(paired(candidates), active, docs, order, id, text)
     groups = components(links)
 
-    # Second step: pairs across the groups found so far.
-    grouped = active.drop("wide").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = postings.join(grouped.select(F.col("node").alias("member"), "component"), "member")
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    lists = store(
-        postings.join(several.select("key"), "key").join(grouped, F.col("member") == F.col("node")).drop("member"), "ngram-lists"
-    )
+    # Second step: nearest nodes of other groups, where many share an n-gram.
+    while True:
+        lists = store(open_lists(postings, active.drop("wide"), groups), "ngram-lists")
+        more = linked(nearest_outside(lists), active, docs, order, id, text)
+        if more.isEmpty():
+            break
+        links = store(links.union(more), "ngram-links")
+        groups = components(links)
+
+    # Third step: all other pairs across the groups found so far.
     across = lists.alias("x").join(
         lists.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component")) & may_link("x", "y"),
     )
-    more = linked(paired(across), active, docs, order, id, text)
-    groups = components(links.union(more))
+    groups = components(links.union(linked(paired(across), active, docs, order, id, text)))
 
     placed = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
