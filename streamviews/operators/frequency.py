@@ -69,11 +69,11 @@ def merge_sketches(sketches: DataFrame, tracked: int = 10_000, groups: Sequence[
     return _grouped(sketches, groups, agg)
 
 
-def sketch_top_k(sketches: DataFrame, item: str, k: int, margin: int = 16) -> DataFrame:
+def sketch_top_k(sketches: DataFrame, item: str, k: int, tracked: int = 10_000) -> DataFrame:
     """Expand a merged sketch into ``k`` ranked rows ``(rank, item, count)``.
 
-    A few more than ``k`` candidates are estimated so that ties at the last
-    rank are broken by item, as in the exact form."""
-    cand = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(k + margin)})")))
+    Every tracked item is estimated before ranking, so that ties are broken
+    by item exactly as in the exact form."""
+    cand = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(tracked)})")))
     cand = cand.select(F.col("item").alias(item), F.col("count").cast("long").alias("count"))
     return top_k(cand, item, k)

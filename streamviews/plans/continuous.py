@@ -99,7 +99,14 @@ def id_succession_stream(spark: SparkSession, root: str) -> DataFrame:
     return job.periods()
 
 
-def recent_id_counts_stream(spark: SparkSession, root: str, width="24 hours") -> DataFrame:
+def _micros(spark: SparkSession, as_of, default: int | None) -> int | None:
+    """``as_of`` in epoch microseconds, or the default where it is not given."""
+    if as_of is None:
+        return default
+    return spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+
+
+def recent_id_counts_stream(spark: SparkSession, root: str, width="24 hours", as_of=None) -> DataFrame:
     """Per-id counts over an event-time trailing window, maintained from a
     log partitioned by event date; records already too old on arrival are
     never stored."""
@@ -108,7 +115,7 @@ def recent_id_counts_stream(spark: SparkSession, root: str, width="24 hours") ->
     job = WindowedLogJob(spark, new_run_dir(spark, "recent_id_counts"), "timed_ids", keep=keep,
                          date_of=lambda: utc_date(F.col("event_timestamp")), date_column="event_date")
     job.run(read_stream(spark, root, "timed_ids"))
-    as_of = job.greatest_arrival()
+    as_of = _micros(spark, as_of, job.greatest_arrival())
     log = job.read(since_micros=None if as_of is None else as_of - width_micros(w))
     return id_counts(event_time_window(log, instant(as_of), w))
 
@@ -171,13 +178,13 @@ def type_views_fanout(spark: SparkSession, root: str, k: int = 3, lookups=DEFAUL
 
 # --------------------------------------------------------------------------- windows over logs
 
-def last_status_per_minute_stream(spark: SparkSession, root: str, width="24 hours") -> DataFrame:
+def last_status_per_minute_stream(spark: SparkSession, root: str, width="24 hours", as_of=None) -> DataFrame:
     """Last status per machine and event-time minute over the trailing
     arrivals, read from the landed log at the latest arrival."""
     w = as_interval(width)
     job = WindowedLogJob(spark, new_run_dir(spark, "last_status_per_minute"), "status_events")
     job.run(read_stream(spark, root, "status_events"))
-    as_of = job.greatest_arrival()
+    as_of = _micros(spark, as_of, job.greatest_arrival())
     log = job.read(since_micros=None if as_of is None else as_of - width_micros(w))
     return _last_per_minute(trailing(log, instant(as_of), w))
 
@@ -193,12 +200,12 @@ def begin_end_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 seconds",
-                                 bucket="5 seconds") -> DataFrame:
+                                 bucket="5 seconds", as_of=None) -> DataFrame:
     """Bucketed good/bad counts folded from the trailing window's change
-    feed at the latest arrival."""
+    feed up to ``as_of`` (default: the latest arrival)."""
     job = ProductQualityFeedJob(spark, new_run_dir(spark, "product_quality_feed"), width, bucket)
     job.run(read_stream(spark, root, "product_checks"))
-    return job.view(job.greatest_arrival())
+    return job.view(_micros(spark, as_of, job.greatest_arrival()))
 
 
 # --------------------------------------------------------------------------- exports with expiry

@@ -420,6 +420,8 @@ class WindowedLogJob(StreamJob):
         self.log = EventLog(spark, self.path("log"), schema_of(table), date_of=date_of, date_column=date_column)
 
     def process(self, batch, batch_id):
+        # The clock counts all arrivals, those the filter drops included.
+        append_batch(batch.agg(F.max("arrival_timestamp").alias("arrival_timestamp")), self.path("clock"), batch_id)
         rows = batch if self.keep is None else batch.where(self.keep)
         self.log.land(rows, batch_id)
 
@@ -432,7 +434,8 @@ class WindowedLogJob(StreamJob):
         return df
 
     def greatest_arrival(self) -> int | None:
-        return greatest_micros(self.log.read())
+        clock = StructType([StructField("arrival_timestamp", TimestampType())])
+        return greatest_micros(read_appended(self.spark, self.path("clock"), clock))
 
 
 class ProductQualityFeedJob(StreamJob):
