@@ -74,7 +74,7 @@ def fit_classifier(labelled: DataFrame, id: str = "doc_id", text: str = "text",
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 c = trigram_counts(body)
-                sums[name] = sums.get(name, 0) + c / c.sum()
+                sums[name] = sums.get(name, 0) + c / max(c.sum(), 1)
         yield pa.RecordBatch.from_pydict(
             {"domain": pa.array(list(sums), pa.string()), "shares": pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))}
         )
