@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamviews.functions.times import as_interval
-from streamviews.operators.scans import DEFAULT_CHUNK, running
+from streamviews.operators.scans import CHUNK_ROWS, running
 
 ARRIVAL = "arrival_timestamp"
 
@@ -48,7 +48,7 @@ def window_count_changes(
     keys: Sequence[str],
     width,
     until: Column,
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     raw: DataFrame | None = None,
 ) -> DataFrame:
     """Per key and instant ``t <= until`` where the trailing count changes:
@@ -58,7 +58,7 @@ def window_count_changes(
     copy removal, if given, sizes the scan's chunks without recomputing it."""
     deltas = signed_deltas(records, keys, width).where((F.col("delta") != 0) & (F.col("t") <= until))
     fed = running(deltas, keys, ["t"], F.col("delta"), "new_count", how="sum", inclusive=True,
-                  chunk_width=chunk_width, size_from=(raw if raw is not None else records, ARRIVAL, 2))
+                  chunk_rows=chunk_rows, size_from=(raw if raw is not None else records, ARRIVAL, 2))
     return fed.withColumn("old_count", F.col("new_count") - F.col("delta"))
 
 
@@ -67,14 +67,14 @@ def running_counts(
     keys: Sequence[str],
     order: Sequence[str],
     out: str = "new_count",
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     raw: DataFrame | None = None,
 ) -> DataFrame:
     """Inclusive running count of each key's records in ``order``; ``raw``
     (the records before copy removal) sizes the chunks if given."""
     size_from = (raw, order[0], 1) if raw is not None else None
     return running(records, keys, order, F.lit(1).cast("long"), out, how="sum", inclusive=True,
-                   chunk_width=chunk_width, size_from=size_from)
+                   chunk_rows=chunk_rows, size_from=size_from)
 
 
 def null_if_zero(c: Column) -> Column:

@@ -5,82 +5,69 @@ current status), the previous record (transitions), a running count (count
 deltas).  A window partitioned by the key alone would put a hot key - a
 machine with a third of all rows - into a single task.
 
-Here each key's rows are cut into chunks by a time column (``chunk_width``
-of time per chunk).  Each chunk is one window partition.  What a chunk needs
-from earlier rows of its key is an associative summary: the maximum or the
-sum over all earlier chunks.  It is computed on the small table of per-chunk
-summaries and joined in as one extra leading row per chunk (a union, not a
-join), so the big table is shuffled once, on ``(key, chunk)``.
-
-Rows per task are bounded by the rows of one key in one chunk, and the
-summary table by keys x chunks.
-
-The chunk width is chosen from the data by default: a cheap aggregate finds
-the largest key's row count, its densest hour and the time span.  If the
-largest key fits one task (``TARGET_ROWS_PER_TASK``), the scan is a plain
-window per key with no chunking; otherwise the width is set so that even the
-hottest key's chunks, bursts included, hold about that many rows.
+Here the rows of a key are cut into chunks of at most ``chunk_rows`` records,
+and each chunk is one window partition.  What a chunk needs from earlier rows
+of its key is an associative summary: the maximum or the sum over all earlier
+chunks.  It is computed on the small table of per-chunk summaries and joined
+in as one extra leading row per chunk (a union, not a join), so the big table
+is shuffled once, on ``(key, chunk)``.
+
+Each key is cut by its own density, so a hot key does not chop up the others:
+a key that fits one chunk stays whole.  Chunks follow time; where a single
+second holds too many records of a key, they follow the arrival stamp and the
+record number behind it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamviews.functions.times import width_micros
-
-AUTO = "auto"
-DEFAULT_CHUNK = AUTO
-TARGET_ROWS_PER_TASK = 2_000_000
-MIN_CHUNK = dt.timedelta(milliseconds=1)
+CHUNK_ROWS = 2_000_000
 
 _V = "__scan_value"
 _CHUNK = "__scan_chunk"
 _REAL = "__scan_real"
+_CUT = "__scan_cut"
 
 _AGGS = {"max": F.max, "sum": F.sum}
 
 
-def chunk_of(ts: Column, chunk_width) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(width_micros(chunk_width))).cast("long")
+def chunk_seconds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
+    """For each key with more than ``chunk_rows`` rows, how many seconds
+    never hold more than that (``seconds``, 0 if a single one does)."""
+    second = F.floor(F.unix_micros(time_col) / 1_000_000).alias("__second")
+    per_second = df.groupBy(*keys, second).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_second.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("n").alias("peak"))
+    return per_key.where(F.col("n") > chunk_rows).select(*keys, F.floor(F.lit(chunk_rows) / F.col("peak")).alias("seconds"))
 
 
-def auto_chunk_width(df: DataFrame, keys: Sequence[str], time_col: str,
-                     target_rows: int | None = None, rows_per_record: int = 1) -> dt.timedelta | None:
-    """Chunk width that bounds the rows of one key per chunk, or ``None``
-    when the largest key fits one task.
+def _chunk(seconds: Column, order: Sequence[str], chunk_rows: int) -> Column:
+    micros = F.unix_micros(order[0])
+    number = F.floor(F.col(order[1]) / chunk_rows) if len(order) > 1 else F.lit(0).cast("long")
+    pair = lambda a, b: F.struct(a.cast("long").alias("time"), b.cast("long").alias("number"))
+    return (
+        F.when(seconds.isNull(), pair(F.lit(0), F.lit(0)))
+        .when(seconds > 0, pair(F.floor(micros / (seconds * 1_000_000)), F.lit(0)))
+        .otherwise(pair(micros, number))
+    )
 
-    One small aggregate job counts rows per key and hour (map-side
-    combined), then per key.  The width is the smaller of the key's average
-    spacing for ``target_rows`` rows and the spacing in its densest hour, so
-    a burst of a hot key is cut as finely as it needs; a chunk then holds at
-    most about twice the target.
 
-    ``df`` may be the raw input of the scanned rows (before copy removal or
-    expansion), with ``rows_per_record`` scanned rows per input row; the
-    counts are then an upper bound, and no shuffle of the real input is
-    computed twice."""
-    target_rows = target_rows or TARGET_ROWS_PER_TASK
-    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000)).alias("__hour")
-    per_hour = df.groupBy(*keys, hour).agg(
-        F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
-    )
-    per_key = per_hour.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.max("n").alias("peak"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
-    )
-    row = per_key.agg(F.max("n"), F.max("peak"), F.min("lo"), F.max("hi")).collect()[0]
-    largest = (row[0] or 0) * rows_per_record
-    peak = (row[1] or 0) * rows_per_record
-    lo, hi = row[2], row[3]
-    if not largest or largest <= target_rows or lo is None:
-        return None
-    width = (hi - lo) * (target_rows / largest)
-    if peak > target_rows:
-        width = min(width, dt.timedelta(hours=1) * (target_rows / peak))
-    return max(width, MIN_CHUNK)
+def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int,
+            size_from: tuple | None = None) -> DataFrame:
+    """``df`` with the chunk of each row, ascending in ``order`` within a key."""
+    sized, time_col, per_record = size_from or (df, order[0], 1)
+    cuts = chunk_seconds(sized, keys, time_col, max(1, chunk_rows // per_record))
+    if not keys:
+        return df.withColumn(_CHUNK, _chunk(cuts.select("seconds").scalar(), order, chunk_rows))
+    names = [f"{_CUT}_{i}" for i in range(len(keys))]
+    cuts = cuts.toDF(*names, _CUT)
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names, strict=True)]
+    # Only keys with over chunk_rows rows are sent: at most rows / chunk_rows of them.
+    found = df.join(F.broadcast(cuts), same, "left")
+    return found.withColumn(_CHUNK, _chunk(F.col(_CUT), order, chunk_rows)).drop(*names, _CUT)
 
 
 def running(
@@ -91,40 +78,28 @@ def running(
     out: str,
     how: str = "max",
     inclusive: bool = True,
-    chunk_by: str | None = None,
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
     size_from: tuple | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``how`` ('max' or 'sum') of ``value`` over each
     key's rows in ``order``, including the current row or only earlier ones.
 
-    ``order`` must be a total order within a key whose first column is a
-    timestamp (``chunk_by`` defaults to it).  ``initial`` optionally holds a
+    ``order`` must be a total order within a key: a timestamp, and a record
+    number where several rows share one.  ``initial`` optionally holds a
     starting value per key (columns ``keys`` + ``value``), for example the
     state left by earlier micro-batches.  ``size_from`` = ``(raw_df,
     time_col, rows_per_record)`` sizes the chunks from a cheaper input.
     """
     agg = _AGGS[how]
     keys = list(keys)
-    chunk_col = chunk_by or order[0]
-    end = 0 if inclusive else -1
-    if chunk_width == AUTO:
-        if size_from is not None:
-            raw, time_col, per_record = size_from
-            chunk_width = auto_chunk_width(raw, keys, time_col, rows_per_record=per_record)
-        else:
-            chunk_width = auto_chunk_width(df, keys, chunk_col)
-    if chunk_width is None:
-        return _running_whole(df, keys, order, value, out, agg, end, initial)
-    base = df.withColumn(_V, value).withColumn(_CHUNK, chunk_of(F.col(chunk_col), chunk_width))
+    base = chunked(df.withColumn(_V, value), keys, order, chunk_rows, size_from)
 
     parts = base.groupBy(*keys, _CHUNK).agg(agg(_V).alias(_V))
     if initial is not None:
-        seed = initial.select(*keys, F.col("value").alias(_V)).withColumn(
-            _CHUNK, F.lit(-(2**62)).cast("long")
-        )
-        parts = parts.unionByName(seed)
+        first = F.lit(-(2**62)).cast("long")
+        parts = parts.unionByName(initial.select(
+            *keys, F.col("value").alias(_V), F.struct(first.alias("time"), first.alias("number")).alias(_CHUNK)))
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         parts.select(*keys, _CHUNK, agg(_V).over(before).alias(_V))
@@ -136,29 +111,9 @@ def running(
     w = (
         Window.partitionBy(*keys, _CHUNK)
         .orderBy(F.col(_REAL), *[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, end)
-    )
-    return (
-        rows.withColumn(out, agg(_V).over(w))
-        .where(F.col(_REAL))
-        .drop(_V, _CHUNK, _REAL)
-    )
-
-
-def _running_whole(df, keys, order, value, out, agg, end, initial):
-    """Unchunked form: one window partition per key."""
-    base = df.withColumn(_V, value)
-    if initial is None:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, end)
-        return base.withColumn(out, agg(_V).over(w)).drop(_V)
-    seed = initial.select(*keys, F.col("value").alias(_V)).withColumn(_REAL, F.lit(False))
-    rows = base.withColumn(_REAL, F.lit(True)).unionByName(seed, allowMissingColumns=True)
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col(_REAL), *[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, end)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    return rows.withColumn(out, agg(_V).over(w)).where(F.col(_REAL)).drop(_V, _REAL)
+    return rows.withColumn(out, agg(_V).over(w)).where(F.col(_REAL)).drop(_V, _CHUNK, _REAL)
 
 
 def previous(
@@ -167,7 +122,7 @@ def previous(
     order: Sequence[str],
     payload: Sequence[str],
     out: str,
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
     size_from: tuple | None = None,
 ) -> DataFrame:
@@ -176,4 +131,4 @@ def previous(
     twin as the previous row."""
     node = F.struct(*[F.col(c) for c in list(order) + list(payload)])
     return running(df, keys, order, node, out, how="max", inclusive=False,
-                   chunk_width=chunk_width, initial=initial, size_from=size_from)
+                   chunk_rows=chunk_rows, initial=initial, size_from=size_from)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamviews.functions.times import elapsed_seconds
-from streamviews.operators.scans import DEFAULT_CHUNK, previous, running
+from streamviews.operators.scans import CHUNK_ROWS, previous, running
 
 ARRIVAL_ORDER = ["arrival_timestamp", "arrival_seq"]
 PREV = "__prev"
@@ -42,7 +42,7 @@ def status_changes(
     key: str = "machine_name",
     ts: str = "event_timestamp",
     status: str = "status",
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Records that set or change their key's current pair.
@@ -54,7 +54,7 @@ def status_changes(
     timed = events.where(F.col(ts).isNotNull())
     scanned = running(
         timed, [key], ARRIVAL_ORDER, status_node(ts, status), PREV,
-        how="max", inclusive=False, chunk_width=chunk_width, initial=initial,
+        how="max", inclusive=False, chunk_rows=chunk_rows, initial=initial,
     )
     node = status_node(ts, status)
     prev = F.col(PREV)
@@ -101,12 +101,12 @@ def arrival_transitions(
     events: DataFrame,
     key: str,
     status: str,
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Per key in arrival order, each record whose (arrival time, status)
     differs from the previous record's, with the previous pair (NULL for the
     first record).  Copies repeat their twin and emit nothing."""
-    scanned = previous(events, [key], ARRIVAL_ORDER, [status], PREV, chunk_width=chunk_width)
+    scanned = previous(events, [key], ARRIVAL_ORDER, [status], PREV, chunk_rows=chunk_rows)
     prev = F.col(PREV)
     same = prev["arrival_timestamp"].eqNullSafe(F.col("arrival_timestamp")) & prev[status].eqNullSafe(F.col(status))
     return scanned.where(prev.isNull() | ~same)
@@ -116,7 +116,7 @@ def succession(
     records: DataFrame,
     value: str,
     keys: Sequence[str] = (),
-    chunk_width=DEFAULT_CHUNK,
+    chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Periods during which each value was the newest record (of its key, or
@@ -125,7 +125,7 @@ def succession(
     State after a record is (value, its arrival time); each change of state
     emits (previous value, previous time, new time)."""
     scanned = previous(records, list(keys), ARRIVAL_ORDER, [value], PREV,
-                       chunk_width=chunk_width, initial=initial)
+                       chunk_rows=chunk_rows, initial=initial)
     prev = F.col(PREV)
     same = prev[value].eqNullSafe(F.col(value)) & prev["arrival_timestamp"].eqNullSafe(F.col("arrival_timestamp"))
     return scanned.where(prev.isNotNull() & ~same).select(

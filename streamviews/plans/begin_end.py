@@ -6,11 +6,8 @@ open period as soon as its begin has landed, and an end that arrives before
 its begin, or days later, still pairs.
 
 NULL ids would all hash to one join partition; they can never match, so they
-bypass the join.  The join runs on the raw rows, through shuffles that
-adaptive execution may split when one id is hot; redelivered copies of a
-begin or an end only repeat output rows, which still carry both records'
-``arrival_seq``, so one whole-row ``distinct`` of the output (a uniform
-hash shuffle) removes exactly those repeats.
+bypass the joins.  Redelivered copies are removed before the joins, whose
+shuffles adaptive execution may then split when one id is hot.
 """
 
 from __future__ import annotations
@@ -39,21 +36,25 @@ def pair_begins_ends(begins: DataFrame, ends: DataFrame) -> DataFrame:
     """Left outer pairing on the id: one row per (begin, end) pair plus one
     per begin without an end.  Columns: correlation_id, machine_name,
     status, start, end."""
-    keyed_b = begins.where(F.col(CID).isNotNull()).select(
-        CID, "machine_name", "status", "event_timestamp", "arrival_seq")
-    keyed_e = ends.where(F.col(CID).isNotNull()).select(
-        CID, F.col("event_timestamp").alias("end"), F.col("arrival_seq").alias("end_seq")
-    )
-    paired = keyed_b.join(keyed_e, CID, "left").distinct().select(
+    begins = drop_copies(begins.select(CID, "machine_name", "status", "event_timestamp", "arrival_seq"))
+    ends = drop_copies(ends.where(F.col(CID).isNotNull()).select(CID, F.col("event_timestamp").alias("end"), "arrival_seq"))
+    paired = begins.where(F.col(CID).isNotNull()).join(ends.drop("arrival_seq"), CID, "left").select(
         CID, "machine_name", "status", F.col("event_timestamp").alias("start"), "end"
     )
-    unkeyed = drop_copies(begins.where(F.col(CID).isNull())).select(
+    unkeyed = begins.where(F.col(CID).isNull()).select(
         CID, "machine_name", "status", F.col("event_timestamp").alias("start"),
         F.lit(None).cast("timestamp").alias("end"),
     )
     return paired.unionByName(unkeyed)
 
 
+def without_match(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each record of ``rows`` whose id is not among ``ids``, copies removed."""
+    rows = drop_copies(rows)
+    keyed = rows.where(F.col(CID).isNotNull()).join(ids.where(F.col(CID).isNotNull()).select(CID), CID, "left_anti")
+    return keyed.unionByName(rows.where(F.col(CID).isNull()))
+
+
 def begin_end_intervals(spark: SparkSession, root: str) -> DataFrame:
     """(machine_name, status, start, end) of every begin, paired with its ends."""
     return pair_begins_ends(_begins(spark, root), _ends(spark, root)).drop(CID)
@@ -91,13 +92,12 @@ def open_begin_periods(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         # instant only dates the ages and stays a scalar subquery.
         at = F.greatest(begins.agg(F.max("arrival_timestamp")).scalar(),
                         ends.agg(F.max("arrival_timestamp")).scalar())
-        b, e = begins, ends.where(F.col(CID).isNotNull()).select(CID)
+        b, e = begins, ends
     else:
         at = F.lit(as_of).cast("timestamp")
         b = begins.where(F.col("arrival_timestamp") <= at)
-        e = ends.where((F.col("arrival_timestamp") <= at) & F.col(CID).isNotNull()).select(CID)
-    open_ = drop_copies(b.join(e, CID, "left_anti"))
-    return open_.select(
+        e = ends.where(F.col("arrival_timestamp") <= at)
+    return without_match(b, e).select(
         CID, "machine_name", "status", F.col("event_timestamp").alias("start"),
         elapsed_seconds(F.col("event_timestamp"), at).alias("age_seconds"),
     )
@@ -115,8 +115,7 @@ WHERE NOT EXISTS (SELECT 1 FROM status_ends e WHERE e.correlation_id = b.correla
 
 def orphan_status_ends(spark: SparkSession, root: str) -> DataFrame:
     """End records whose id matches no begin, unchanged."""
-    begins = _begins(spark, root).where(F.col(CID).isNotNull()).select(CID)
-    return drop_copies(_ends(spark, root).join(begins, CID, "left_anti")).select(
+    return without_match(_ends(spark, root), _begins(spark, root)).select(
         CID, "event_timestamp", "arrival_timestamp", "arrival_seq"
     )
 
@@ -131,18 +130,15 @@ WHERE NOT EXISTS (SELECT 1 FROM status_begins b WHERE b.correlation_id = e.corre
 def begin_end_late_ends(spark: SparkSession, root: str, max_wait="1 day") -> DataFrame:
     """Matched begin/end pairs whose end arrived before its begin, or more
     than ``max_wait`` after it, with the arrival gap in seconds: the data
-    that tells how long read-time pairing must keep an open period waiting.
-
-    The join is the plain id join (one shuffle per side, NULL ids excluded);
-    copies are removed from its output within the join's partitioning."""
+    that tells how long read-time pairing must keep an open period waiting."""
     wait = as_interval(max_wait).total_seconds()
-    b = _begins(spark, root).where(F.col(CID).isNotNull()).select(
-        CID, "machine_name", "status", F.col("arrival_timestamp").alias("begin_arrival"), "arrival_seq")
-    e = _ends(spark, root).where(F.col(CID).isNotNull()).select(
-        CID, F.col("arrival_timestamp").alias("end_arrival"), F.col("arrival_seq").alias("end_seq"))
+    b = drop_copies(_begins(spark, root).where(F.col(CID).isNotNull()).select(
+        CID, "machine_name", "status", F.col("arrival_timestamp").alias("begin_arrival"), "arrival_seq"))
+    e = drop_copies(_ends(spark, root).where(F.col(CID).isNotNull()).select(
+        CID, F.col("arrival_timestamp").alias("end_arrival"), "arrival_seq")).drop("arrival_seq")
     gap = elapsed_seconds(F.col("begin_arrival"), F.col("end_arrival"))
     return (
-        b.join(e, CID, "inner").distinct()
+        b.join(e, CID, "inner")
         .withColumn("arrival_gap_seconds", gap)
         .where((F.col("arrival_gap_seconds") < 0) | (F.col("arrival_gap_seconds") > wait))
         .select(CID, "machine_name", "status", "begin_arrival", "end_arrival", "arrival_gap_seconds")

@@ -19,11 +19,12 @@ from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.frequency import lookup_columns
 from streamviews.plans.begin_end import pair_begins_ends
 from streamviews.plans.machine_status import _last_per_minute
+from streamviews.plans.time_events import add_row_ids, change_log_snapshot_from
 from streamviews.plans.timed_ids import event_time_window, id_counts
 from streamviews.plans.type_events import DEFAULT_LOOKUPS
 from streamviews.operators.windows import trailing
 from streamviews.sources.schemas import schema_of
-from streamviews.sources.tables import read_stream, read_table
+from streamviews.sources.tables import read_stream
 from streamviews.sources.workdir import new_run_dir
 from streamviews.streaming.jobs import (
     CountChangeExportJob,
@@ -32,17 +33,14 @@ from streamviews.streaming.jobs import (
     ProductQualityFeedJob,
     SigninAuditJob,
     StatusTimelineJob,
+    TypeCountView,
     TypeCountsJob,
-    TypeTopKJob,
+    TypeTopKView,
     WindowedLogJob,
 )
 from streamviews.streaming.storage import path_exists, run_to_end
 
 
-def _last_arrival(spark: SparkSession, root: str, table: str) -> int | None:
-    return greatest_micros(read_table(spark, root, table))
-
-
 # --------------------------------------------------------------------------- landing
 
 def _ingest(spark, root, table) -> DataFrame:
@@ -64,8 +62,8 @@ def ingest_product_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- machine status
 
-def _status_job(spark, root, export: bool = False) -> StatusTimelineJob:
-    job = StatusTimelineJob(spark, new_run_dir(spark, "status_timeline"), export=export)
+def _status_job(spark, root) -> StatusTimelineJob:
+    job = StatusTimelineJob(spark, new_run_dir(spark, "status_timeline"))
     job.run(read_stream(spark, root, "status_events"))
     return job
 
@@ -82,7 +80,7 @@ def status_timeline_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def current_status_change_export(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert records of every current-status change, with JSON."""
-    return _status_job(spark, root, export=True).exported()
+    return _status_job(spark, root).exported()
 
 
 def current_status_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -129,39 +127,20 @@ def type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return job.current()
 
 
-class _GroupCountView(TypeCountsJob):
-    """Counts of a landed (copy-free) log; no landing of its own."""
-
-    name = "type_count_view"
-
-    def process(self, batch, batch_id):
-        fresh = batch.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
-        merged = self.counts.read(before=batch_id).unionByName(fresh).groupBy("type").agg(
-            F.sum("count").cast("long").alias("count"))
-        self.counts.write(merged, batch_id)
-
-
 def type_views_fanout(spark: SparkSession, root: str, k: int = 3, lookups=DEFAULT_LOOKUPS) -> DataFrame:
     """One landed type stream feeding three independent views - counts,
-    lookups of named types and a top-k sketch - each its own streaming query
-    with its own checkpoint and progress.
+    lookups of named types and a top-k sketch - each with its own progress.
 
     Returns the views side by side as ``(view_name, type, count, rank)``;
     the lookup view names each looked-up type with its count."""
     folder = new_run_dir(spark, "type_fanout")
     ingest = IngestJob(spark, f"{folder}/landed", "type_events")
     ingest.run(read_stream(spark, root, "type_events"))
-    log_schema = StructType(list(schema_of("type_events").fields)).add("arrival_date", "date").add("batch_id", "long")
-
-    def log_stream():
-        return spark.readStream.schema(log_schema).parquet(ingest.log.path)
-
-    counts = _GroupCountView(spark, f"{folder}/counts")
-    counts.run(log_stream())
-    lookup = _GroupCountView(spark, f"{folder}/lookups")
-    lookup.run(log_stream())
-    topk = TypeTopKJob(spark, f"{folder}/topk")
-    topk.run(log_stream())
+    counts = TypeCountView(spark, f"{folder}/counts", ingest.log)
+    lookup = TypeCountView(spark, f"{folder}/lookups", ingest.log)
+    topk = TypeTopKView(spark, f"{folder}/topk", ingest.log)
+    for view in (counts, lookup, topk):
+        view.refresh()
 
     looked = lookup_columns(lookup.current(), "type", list(lookups))
     lookup_rows = looked.select(F.explode(F.array(*[
@@ -212,19 +191,13 @@ def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 secon
 
 def _count_export_job(spark, root, width="1 minute") -> CountChangeExportJob:
     job = CountChangeExportJob(spark, new_run_dir(spark, "count_change_export"), width)
-    job.run(job.clocked(read_stream(spark, root, "time_events")))
-    last = _last_arrival(spark, root, "time_events")
-    if last is not None:
-        # The clock moves on after the last event, so the remaining expiries fall due.
-        job.tick(last + width_micros(width))
-        job.run(job.clocked(read_stream(spark, root, "time_events")))
+    job.run(read_stream(spark, root, "time_events"))
     return job
 
 
 def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every time event keyed by its stable row id, forwarded as a durable
     stream (a file sink with exactly-once commits) for later jobs."""
-    from streamviews.plans.time_events import add_row_ids
     folder = new_run_dir(spark, "time_events_row_ids")
     q = (
         add_row_ids(read_stream(spark, root, "time_events"))
@@ -240,19 +213,22 @@ def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
         else spark.createDataFrame([], keyed)
 
 
-def type_count_change_export(spark: SparkSession, root: str, width="1 minute") -> DataFrame:
-    """The change table of the trailing count per machine and type, with
-    expiries emitted by the job's clock up to the last arrival plus width."""
-    return _count_export_job(spark, root, width).changes()
+def type_count_change_export(spark: SparkSession, root: str, width="1 minute", as_of=None) -> DataFrame:
+    """The change table of the trailing count per machine and type up to
+    ``as_of`` (default: the last expiry)."""
+    return _count_export_job(spark, root, width).changes(_micros(spark, as_of, None))
+
+
+def change_log_snapshot(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """Trailing one-minute counts at ``at`` (default: the last arrival),
+    rebuilt by folding the exported change table."""
+    job = _count_export_job(spark, root)
+    return change_log_snapshot_from(job.changes(), instant(_micros(spark, at, greatest_micros(job.log.read()))))
 
 
 def _signin_job(spark, root, width="1 minute") -> SigninAuditJob:
     job = SigninAuditJob(spark, new_run_dir(spark, "signin_audit"), width)
-    job.run(job.clocked(read_stream(spark, root, "user_signins")))
-    last = _last_arrival(spark, root, "user_signins")
-    if last is not None:
-        job.tick(last + width_micros(width))
-        job.run(job.clocked(read_stream(spark, root, "user_signins")))
+    job.run(read_stream(spark, root, "user_signins"))
     return job
 
 
@@ -261,9 +237,10 @@ def typed_user_signins_stream(spark: SparkSession, root: str) -> DataFrame:
     return _signin_job(spark, root).typed()
 
 
-def view_update_audit_log(spark: SparkSession, root: str, width="1 minute") -> DataFrame:
-    """Audit rows of the recent-users and total-users views, expiries included."""
-    return _signin_job(spark, root, width).audit()
+def view_update_audit_log(spark: SparkSession, root: str, width="1 minute", as_of=None) -> DataFrame:
+    """Audit rows of the recent-users and total-users views up to ``as_of``
+    (default: the last expiry)."""
+    return _signin_job(spark, root, width).audit(_micros(spark, as_of, None))
 
 
 # --------------------------------------------------------------------------- result SQL

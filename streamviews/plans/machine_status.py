@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streamviews.functions.times import elapsed_seconds, floor_to_width, utc_date
 from streamviews.operators.copies import drop_copies
-from streamviews.operators.scans import DEFAULT_CHUNK
+from streamviews.operators.scans import CHUNK_ROWS
 from streamviews.operators.timelines import (
     PREV,
     arrival_transitions,
@@ -81,10 +81,10 @@ FROM status_events GROUP BY machine_name
 
 # --------------------------------------------------------------------------- intervals
 
-def status_intervals(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_intervals(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Closed status intervals: each status, its start and the start of the
     status that replaced it."""
-    return closed_intervals(status_changes(_events(spark, root), chunk_width=chunk_width))
+    return closed_intervals(status_changes(_events(spark, root), chunk_rows=chunk_rows))
 
 
 # Replacing records are those whose event time is at least the maximum of
@@ -106,9 +106,9 @@ WHERE rn > 1 AND NOT (p_ts IS NOT DISTINCT FROM event_timestamp AND p_status IS
 """
 
 
-def status_durations(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_durations(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Seconds each machine spent in each closed status interval."""
-    return with_duration(status_intervals(spark, root, chunk_width))
+    return with_duration(status_intervals(spark, root, chunk_rows))
 
 
 STATUS_DURATIONS_SQL = f"""
@@ -121,10 +121,10 @@ def _open_age(current: DataFrame, at) -> DataFrame:
     return current.select("machine", "status", elapsed_seconds(F.col("start"), at).alias("duration"))
 
 
-def durations_with_open(spark: SparkSession, root: str, as_of=None, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def durations_with_open(spark: SparkSession, root: str, as_of=None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Closed durations plus the age of each current status, duplicates removed."""
     ev, at = _events_as_of(spark, root, as_of)
-    closed = with_duration(closed_intervals(status_changes(ev, chunk_width=chunk_width)))
+    closed = with_duration(closed_intervals(status_changes(ev, chunk_rows=chunk_rows)))
     return closed.unionByName(_open_age(current_pairs(ev), at)).distinct()
 
 
@@ -137,10 +137,10 @@ FROM ({CURRENT_MACHINE_STATUS_SQL})
 """
 
 
-def timeline_with_open(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def timeline_with_open(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Closed intervals plus each current status with an open end."""
     ev = _events(spark, root)
-    closed = closed_intervals(status_changes(ev, chunk_width=chunk_width))
+    closed = closed_intervals(status_changes(ev, chunk_rows=chunk_rows))
     current = current_pairs(ev).select("machine", "status", "start", F.lit(None).cast("timestamp").alias("end"))
     return closed.unionByName(current).distinct()
 
@@ -152,13 +152,13 @@ SELECT machine, status, start, CAST(NULL AS TIMESTAMPTZ) FROM ({CURRENT_MACHINE_
 """
 
 
-def status_time_totals(spark: SparkSession, root: str, as_of=None, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_time_totals(spark: SparkSession, root: str, as_of=None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Total time per machine and status: closed intervals summed plus the
     running age of the current status.
 
     Closed and current rows are unioned and grouped once, instead of joined."""
     ev, at = _events_as_of(spark, root, as_of)
-    closed = with_duration(closed_intervals(status_changes(ev, chunk_width=chunk_width))).select(
+    closed = with_duration(closed_intervals(status_changes(ev, chunk_rows=chunk_rows))).select(
         "machine", "status", F.lit(1).alias("n"), F.col("duration").alias("closed"),
         F.lit(None).cast("double").alias("open"),
     )
@@ -192,9 +192,9 @@ FROM c FULL OUTER JOIN o ON c.machine IS NOT DISTINCT FROM o.machine AND c.statu
 
 # --------------------------------------------------------------------------- feeds
 
-def status_change_feed_batch(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_change_feed_batch(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Change feed of the current-status view from the stored events."""
-    return change_feed_rows(status_changes(_events(spark, root), chunk_width=chunk_width))
+    return change_feed_rows(status_changes(_events(spark, root), chunk_rows=chunk_rows))
 
 
 def change_feed_rows(changes: DataFrame) -> DataFrame:
@@ -226,10 +226,10 @@ WHERE rn = 1 OR NOT (p_ts IS NOT DISTINCT FROM event_timestamp AND p_status IS N
 """
 
 
-def status_transitions(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_transitions(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every change of (arrival time, status) per name in arrival order."""
     ev = _events(spark, root)
-    changes = arrival_transitions(ev, "machine_name", "status", chunk_width=chunk_width)
+    changes = arrival_transitions(ev, "machine_name", "status", chunk_rows=chunk_rows)
     prev = F.col(PREV)
     return changes.select(
         F.col("machine_name").alias("name"),
@@ -339,11 +339,11 @@ GROUP BY machine_name
 
 # --------------------------------------------------------------------------- interval statistics
 
-def status_interval_stats(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_interval_stats(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per machine and status, how many closed intervals there were and how
     long they lasted: total, mean, shortest and longest, in seconds.  Many
     short intervals of one status point at an unstable machine."""
-    d = status_durations(spark, root, chunk_width)
+    d = status_durations(spark, root, chunk_rows)
     return d.groupBy("machine", "status").agg(
         F.count(F.lit(1)).alias("intervals"),
         F.sum("duration").alias("total_seconds"),
@@ -360,14 +360,14 @@ FROM ({STATUS_DURATIONS_SQL}) GROUP BY machine, status
 """
 
 
-def status_time_per_day(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def status_time_per_day(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Seconds each machine spent in each status per UTC day, from its closed
     intervals; an interval crossing midnight is split between the days.
 
     Each interval is exploded into the days it touches (bounded by its own
     length in days), clipped to each day, and summed per machine, status and
     day with map-side partial aggregation."""
-    iv = status_intervals(spark, root, chunk_width).where(F.col("end") > F.col("start"))
+    iv = status_intervals(spark, root, chunk_rows).where(F.col("end") > F.col("start"))
     day_us = F.lit(86_400_000_000)
     pieces = iv.select(
         "machine", "status", "start", "end",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamviews.functions.times import floor_to_width
 from streamviews.operators.copies import drop_copies
 from streamviews.operators.feeds import null_if_zero, running_counts
-from streamviews.operators.scans import DEFAULT_CHUNK, running
+from streamviews.operators.scans import CHUNK_ROWS, running
 from streamviews.operators.windows import as_of_column, trailing
 from streamviews.sources.tables import read_table
 
@@ -93,14 +93,14 @@ def product_counts_by_ok(spark: SparkSession, root: str) -> DataFrame:
 PRODUCT_COUNTS_BY_OK_SQL = "SELECT ok, count(*) AS count FROM (SELECT DISTINCT * FROM product_checks) GROUP BY ok"
 
 
-def product_count_deltas_per_event(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def product_count_deltas_per_event(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per-event change feed of the per-verdict running count.
 
     With only three verdicts each group is hot; the chunked running count
     keeps every task to one verdict's arrivals within one chunk of time."""
     raw = _checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq")
     fed = running_counts(drop_copies(raw), ["ok"], ["arrival_timestamp", "arrival_seq"], "new_count",
-                         chunk_width=chunk_width, raw=raw)
+                         chunk_rows=chunk_rows, raw=raw)
     return fed.select(
         "ok",
         null_if_zero(F.col("new_count") - 1).alias("old_count"),
@@ -118,7 +118,7 @@ FROM (SELECT ok, arrival_seq,
 """
 
 
-def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_width=DEFAULT_CHUNK) -> DataFrame:
+def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Change feed with one change per verdict and arrival batch (records
     sharing one ``arrival_timestamp``)."""
     raw = _checks(spark, root).select("ok", "arrival_timestamp", "arrival_seq")
@@ -126,7 +126,7 @@ def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_width=D
         F.count(F.lit(1)).alias("diff")
     )
     fed = running(per_batch, ["ok"], ["batch_timestamp"], F.col("diff"), "new_count", how="sum",
-                  inclusive=True, chunk_width=chunk_width, size_from=(raw, "arrival_timestamp", 1))
+                  inclusive=True, chunk_rows=chunk_rows, size_from=(raw, "arrival_timestamp", 1))
     return fed.select(
         "ok", "batch_timestamp",
         null_if_zero(F.col("new_count") - F.col("diff")).alias("old_count"),

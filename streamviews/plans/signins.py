@@ -72,8 +72,8 @@ def total_signins(spark: SparkSession, root: str) -> DataFrame:
 TOTAL_SIGNINS_SQL = "SELECT count(DISTINCT arrival_seq) AS count FROM user_signins"
 
 
-def audit_rows(signins: DataFrame, width, until) -> DataFrame:
-    """One audit row per change of the two views up to ``until``.
+def audit_rows(signins: DataFrame, width) -> DataFrame:
+    """One audit row per change of the two views.
 
     ``recent_users`` changes when a valid record arrives and when it
     expires ``width`` later; ``total_users`` changes with every record."""
@@ -83,7 +83,7 @@ def audit_rows(signins: DataFrame, width, until) -> DataFrame:
     recent_out = valid.select(F.lit("recent_users").alias("view_name"),
                               (F.col("arrival_timestamp") + w).alias("updated_at"))
     total = signins.select(F.lit("total_users").alias("view_name"), F.col("arrival_timestamp").alias("updated_at"))
-    return recent_in.unionByName(recent_out).unionByName(total).where(F.col("updated_at") <= until)
+    return recent_in.unionByName(recent_out).unionByName(total)
 
 
 def view_update_audit_log(spark: SparkSession, root: str, as_of=None, width="1 minute") -> DataFrame:
@@ -91,7 +91,7 @@ def view_update_audit_log(spark: SparkSession, root: str, as_of=None, width="1 m
     total-users views, expiries included."""
     s = _signins(spark, root)
     until = as_of_column(s, as_of, plus=width if as_of is None else None)
-    return audit_rows(drop_copies(s), width, until)
+    return audit_rows(drop_copies(s), width).where(F.col("updated_at") <= until)
 
 
 VIEW_UPDATE_AUDIT_LOG_SQL = f"""

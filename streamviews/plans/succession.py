@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamviews.operators.scans import DEFAULT_CHUNK
+from streamviews.operators.scans import CHUNK_ROWS
 from streamviews.operators.timelines import succession
 from streamviews.sources.tables import read_table
 
-GLOBAL_CHUNK = DEFAULT_CHUNK
-
 
 def _ids(spark, root):
     return read_table(spark, root, "succession_ids")
@@ -32,10 +30,10 @@ SELECT arg_max_null(id, (arrival_timestamp, arrival_seq)) AS id, max(arrival_tim
 """
 
 
-def id_succession_intervals(spark: SparkSession, root: str, chunk_width=GLOBAL_CHUNK) -> DataFrame:
+def id_succession_intervals(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each change of the newest id, the period the previous id was newest."""
     recs = _ids(spark, root).select("id", "arrival_timestamp", "arrival_seq")
-    return succession(recs, "id", chunk_width=chunk_width)
+    return succession(recs, "id", chunk_rows=chunk_rows)
 
 
 ID_SUCCESSION_INTERVALS_SQL = """

@@ -17,7 +17,7 @@ from streamviews.functions.rows import stable_row_id
 from streamviews.operators.copies import drop_copies
 from streamviews.operators.export import change_records, fold_changes
 from streamviews.operators.feeds import null_if_zero, window_count_changes
-from streamviews.operators.scans import DEFAULT_CHUNK
+from streamviews.operators.scans import CHUNK_ROWS
 from streamviews.operators.windows import as_of_column, trailing
 from streamviews.sources.tables import read_table
 
@@ -126,17 +126,17 @@ FROM (SELECT DISTINCT * FROM time_events) GROUP BY machine_uuid
 """
 
 
-def _window_changes(spark, root, keys, width, as_of, chunk_width):
+def _window_changes(spark, root, keys, width, as_of, chunk_rows):
     ev = _events(spark, root)
     until = as_of_column(ev, as_of, plus=width if as_of is None else None)
     raw = ev.select(*keys, "arrival_timestamp", "arrival_seq")
-    return window_count_changes(drop_copies(raw), keys, width, until, chunk_width=chunk_width, raw=raw)
+    return window_count_changes(drop_copies(raw), keys, width, until, chunk_rows=chunk_rows, raw=raw)
 
 
 def trailing_machine_count_feed(spark: SparkSession, root: str, as_of=None, width="1 hour",
-                                chunk_width=DEFAULT_CHUNK) -> DataFrame:
+                                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every change of each machine's trailing-hour count, expiries included."""
-    ch = _window_changes(spark, root, ["machine_uuid"], width, as_of, chunk_width)
+    ch = _window_changes(spark, root, ["machine_uuid"], width, as_of, chunk_rows)
     return ch.select(
         "machine_uuid", F.col("t").alias("changed_at"),
         null_if_zero(F.col("old_count")).alias("old_count"),
@@ -172,10 +172,10 @@ def count_change_records(changes: DataFrame) -> DataFrame:
 
 
 def type_count_change_export(spark: SparkSession, root: str, as_of=None, width="1 minute",
-                             chunk_width=DEFAULT_CHUNK) -> DataFrame:
+                             chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Insert/delete records for every change of the trailing one-minute
     count per machine and type, up to the last expiry."""
-    return count_change_records(_window_changes(spark, root, KEYS, width, as_of, chunk_width))
+    return count_change_records(_window_changes(spark, root, KEYS, width, as_of, chunk_rows))
 
 
 def change_log_snapshot_from(changes: DataFrame, at) -> DataFrame:

@@ -4,15 +4,16 @@ Each job owns a folder: ``checkpoint/`` for the streaming query, and one
 sub-folder per durable output.  ``run(source)`` processes everything
 available and stops; running it again later continues from the checkpoint.
 
-Jobs whose views change with the passage of time (expiries) also read a
-*clock* stream of tick rows (``arrival_timestamp`` only).  A tick advances the
-job's time with no new records, so expiries are emitted on schedule even when
-the event stream is idle, through the same checkpointed micro-batches.
+Files may bring records in any order.  Jobs whose outputs depend on arrival
+order land all available records first and then walk the landed log
+(:class:`OrderedJob`).  Views that change with the passage of time store each
+record's expiry together with its arrival, and are read at a chosen ``as_of``.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,29 +28,26 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from streamviews.functions.ints import is_valid_int32, strict_int32
 from streamviews.functions.rows import stable_row_id
 from streamviews.functions.times import as_interval, floor_to_width, utc_date, width_micros
 from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.feeds import signed_deltas, window_count_changes
-from streamviews.operators.scans import DEFAULT_CHUNK, previous
-from streamviews.operators.timelines import PREV, status_changes, status_node
+from streamviews.operators.scans import CHUNK_ROWS, previous
+from streamviews.operators.timelines import ARRIVAL_ORDER, PREV, status_changes, status_node
 from streamviews.operators.export import change_records
 from streamviews.operators.frequency import merge_sketches, sketch_top_k, top_k_sketch
+from streamviews.plans.signins import audit_rows, quarantined_rows, typed_rows
+from streamviews.plans.time_events import count_change_records
 from streamviews.streaming.landing import EventLog, coerce_by_position
 from streamviews.streaming.storage import (
+    BATCH,
     VersionedTable,
     append_batch,
-    path_exists,
     read_appended,
-    read_batch,
     run_to_end,
 )
 from streamviews.sources.schemas import schema_of
 
-TICK_SCHEMA = StructType([StructField("arrival_timestamp", TimestampType())])
-
-
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
@@ -62,14 +60,11 @@ def _columns(table: str, *names: str) -> StructType:
 STR, TS, LONG = StringType(), TimestampType(), LongType()
 FEED_SCHEMA = _schema(("machine", STR), ("old_status", STR), ("old_start", TS), ("new_status", STR),
                       ("new_start", TS), ("seq", LONG), ("arrival_timestamp", TS))
-EXPORT_SCHEMA = _schema(("view_name", STR), ("row_id", STR), ("op", STR), ("data", STR), ("seq", LONG))
 CHANGES_SCHEMA = _schema(("view_name", STR), ("row_id", STR), ("op", STR), ("data", STR), ("changed_at", TS))
-NEWEST_FEED_SCHEMA = _schema(("old_id", STR), ("old_ts", TS), ("new_id", STR), ("new_ts", TS), ("seq", LONG))
 PERIODS_SCHEMA = _schema(("id", STR), ("start", TS), ("end", TS))
 QUALITY_FEED_SCHEMA = _schema(("bucket_start", TS), ("t", TS), ("oks", LONG), ("noks", LONG), ("delta", LONG),
                               ("arrival_date", DateType()))
-TYPED_SIGNIN_SCHEMA = _schema(("user_id", IntegerType()), ("arrival_timestamp", TS), ("arrival_seq", LONG),
-                              ("arrival_date", DateType()))
+TYPED_SIGNIN_SCHEMA = _schema(("user_id", IntegerType()), ("arrival_timestamp", TS), ("arrival_seq", LONG))
 QUARANTINE_SCHEMA = _schema(("user_id", STR), ("arrival_timestamp", TS), ("arrival_seq", LONG))
 
 
@@ -88,74 +83,107 @@ class StreamJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     def run(self, source: DataFrame, timeout_seconds: float | None = None) -> None:
         query = (
             source.writeStream.queryName(f"{self.name}_{os.path.basename(self.folder)}")
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(self._process)
+            .foreachBatch(self.process)
             .trigger(availableNow=True)
             .start()
         )
         run_to_end(query, timeout_seconds)
 
 
-class ClockedJob(StreamJob):
-    """A job whose source is its event stream plus a clock stream of ticks."""
+RUN_SCHEMA = _schema(("run", STR), ("lo", LONG), ("hi", LONG), ("state_at", LONG), ("batch", LONG))
+ALWAYS = 2**62
+NEVER = -ALWAYS
+
 
-    def clock_path(self) -> str:
-        return self.path("clock")
+class OrderedJob(StreamJob):
+    """Lands records in whatever order files bring them, then walks the
+    landed log in arrival order.
 
-    def tick(self, at_micros: int) -> None:
-        """Publish a tick: time has advanced to ``at_micros`` (epoch
-        microseconds), with or without new records.  A tick asserts that every
-        record arriving at or before that instant has been published, so
-        publish it after them, as a wall clock would."""
-        df = self.spark.range(1).select(instant(at_micros).alias("arrival_timestamp"))
-        df.write.mode("append").parquet(self.clock_path())
+    A walk starts at the earliest instant that has new records, writes its
+    outputs and the state it ends with to folders of its own, and is then
+    entered in the table of runs.  That entry hides what earlier runs wrote
+    for the same or later instants, so records that land late correct the
+    outputs, and a walk that was cut off leaves nothing visible.
+    """
 
-    def clocked(self, events: DataFrame) -> DataFrame:
-        if not path_exists(self.spark, self.clock_path()):
-            self.spark.createDataFrame([], TICK_SCHEMA).write.mode("append").parquet(self.clock_path())
-        ticks = self.spark.readStream.schema(TICK_SCHEMA).parquet(self.clock_path())
-        return events.unionByName(ticks, allowMissingColumns=True)
+    state_schema: StructType
+
+    def __init__(self, spark: SparkSession, folder: str, log: EventLog):
+        super().__init__(spark, folder)
+        self.log = log
+        self.runs = VersionedTable(spark, self.path("runs"), RUN_SCHEMA)
+
+    def process(self, batch, batch_id):
+        self.log.land(batch.select(*self.log.row_schema.fieldNames()), batch_id)
+
+    def run(self, source: DataFrame, timeout_seconds: float | None = None) -> None:
+        super().run(source, timeout_seconds)
+        self.walk()
+
+    def walk(self) -> None:
+        """Bring the outputs up to date with the landed log."""
+        runs = self.runs.read().collect()
+        landed = self.log.landed_after(max((r.batch for r in runs), default=-1))
+        since, last, batch = landed.agg(
+            F.unix_micros(F.min("arrival_timestamp")), F.unix_micros(F.max("arrival_timestamp")), F.max(BATCH)
+        ).first()
+        if since is None:
+            return
+        last = max(last, self.state_until(runs))
+        run = uuid.uuid4().hex
+        self.derive(run, since, last, runs)
+        # A state that reaches into the new run's time lacks its records.
+        kept = [
+            (r.run, r.lo, min(r.hi, since - 1), r.state_at if r.state_at < since else NEVER, r.batch)
+            for r in runs if r.lo < since
+        ]
+        self.runs.write(self.spark.createDataFrame([*kept, (run, since, ALWAYS, last, batch)], RUN_SCHEMA).coalesce(1), batch)
+
+    def derive(self, run: str, since: int, last: int, runs: list) -> None:
+        """Write the outputs of instants from ``since`` on."""
+        raise NotImplementedError
+
+    def write(self, df: DataFrame, output: str, run: str) -> DataFrame:
+        """Write one run's rows of an output; returns the stored rows."""
+        path = self.path(output, f"run={run}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def visible(self, output: str, schema: StructType, at: str) -> DataFrame:
+        """The output's rows that no later run replaced; ``at`` names the
+        column with a row's instant."""
+        if not self.runs.versions():
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("run", STR)])).parquet(self.path(output))
+        return (
+            rows.join(self.runs.read().select("run", "lo", "hi"), "run")
+            .where(F.unix_micros(at).between(F.col("lo"), F.col("hi")))
+            .select(*schema.fieldNames())
+        )
 
     @staticmethod
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records = batch.where(F.col("arrival_seq").isNotNull())
-        return records, batch
-
-    def progress_table(self) -> VersionedTable:
-        if getattr(self, "_progress", None) is None:
-            self._progress = VersionedTable(self.spark, self.path("progress"),
-                                            StructType([StructField("until", TimestampType())]))
-        return self._progress
-
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
-        """``(lo, hi)`` in epoch microseconds: the instants ``lo <= t < hi``
-        became final with this batch.
-
-        Records at the latest arrival instant may still be split across the
-        next micro-batch, so record arrivals make only earlier instants
-        final; a tick at ``T`` makes every instant up to ``T`` final."""
-        prog = self.progress_table()
-        prev = prog.read(before=batch_id).select(F.unix_micros("until")).collect()
-        lo = prev[0][0] if prev else None
-        row = batch.agg(
-            F.unix_micros(F.max(F.when(F.col("arrival_seq").isNotNull(), F.col("arrival_timestamp")))),
-            F.unix_micros(F.max(F.when(F.col("arrival_seq").isNull(), F.col("arrival_timestamp")))),
-        ).collect()[0]
-        bounds = [b for b in (lo, row[0], row[1] + 1 if row[1] is not None else None) if b is not None]
-        hi = max(bounds) if bounds else None
-        prog.write(self.spark.range(1).select(instant(hi).alias("until")), batch_id)
-        self.batch_has_records = row[0] is not None
-        return lo, hi
+    def state_until(runs: list) -> int:
+        """The latest arrival that earlier runs took in."""
+        return max((r.state_at for r in runs), default=NEVER)
+
+    def stored_state(self, since: int, runs: list) -> tuple[DataFrame, int]:
+        """The newest stored state from before ``since`` and the instant up
+        to which it holds."""
+        known = max((r for r in runs if NEVER < r.state_at < since), key=lambda r: r.state_at, default=None)
+        if known is None:
+            return self.spark.createDataFrame([], self.state_schema), NEVER
+        return self.spark.read.schema(self.state_schema).parquet(self.path("state", f"run={known.run}")), known.state_at
+
+    def between(self, after: int, before: int | None = None) -> DataFrame:
+        """Landed records that arrived after one instant and before another."""
+        rows = self.log.read()
+        if after > NEVER:
+            rows = rows.where((F.col("arrival_date") >= utc_date(instant(after))) & (F.col("arrival_timestamp") > instant(after)))
+        return rows if before is None else rows.where(F.col("arrival_timestamp") < instant(before))
 
 
 # --------------------------------------------------------------------------- landing
@@ -194,27 +222,30 @@ PAIR_STATE = StructType([
 ])
 
 
-class StatusTimelineJob(StreamJob):
+class StatusTimelineJob(OrderedJob):
     """Current status per machine, its change feed, closed intervals and
-    exported change records, maintained per micro-batch.
+    exported change records.
 
-    The state table holds each machine's current pair.  A batch is scanned
-    with the state as the starting pair of every machine (the same chunked
-    scan as the batch timeline), so the feed does not depend on how the
-    input is cut into micro-batches."""
+    The state holds each machine's current pair.  A walk starts with the
+    state as the starting pair of every machine (the same ordered scan as the
+    batch timeline), so the feed does not depend on how files and
+    micro-batches cut the input."""
 
     name = "status_timeline"
-
-    def __init__(self, spark, folder, chunk_width=DEFAULT_CHUNK, export: bool = True):
-        super().__init__(spark, folder)
-        self.state = VersionedTable(spark, self.path("current"), PAIR_STATE)
-        self.chunk_width = chunk_width
-        self.export = export
-
-    def process(self, batch, batch_id):
-        events = batch.select("machine_name", "status", "event_timestamp", "arrival_timestamp", "arrival_seq")
-        old = self.state.read(before=batch_id)
-        changes = status_changes(events, initial=old.select("machine_name", "value"), chunk_width=self.chunk_width)
+    state_schema = PAIR_STATE
+
+    def __init__(self, spark, folder, chunk_rows: int = CHUNK_ROWS):
+        super().__init__(spark, folder, EventLog(spark, os.path.join(folder, "log"), schema_of("status_events")))
+        self.chunk_rows = chunk_rows
+
+    def derive(self, run, since, last, runs):
+        state, upto = self.stored_state(since, runs)
+        if upto < self.state_until(runs):
+            earlier = self.between(upto, since)
+            told = self._feed().where((F.unix_micros("arrival_timestamp") > upto) & (F.unix_micros("arrival_timestamp") < since))
+            state = self._merged(state, earlier, told)
+        events = self.between(since - 1)
+        changes = status_changes(events, initial=state.select("machine_name", "value"), chunk_rows=self.chunk_rows)
         prev = F.col(PREV)
         feed = changes.select(
             F.col("machine_name").alias("machine"),
@@ -222,54 +253,35 @@ class StatusTimelineJob(StreamJob):
             F.col("status").alias("new_status"), F.col("event_timestamp").alias("new_start"),
             F.col("arrival_seq").alias("seq"), "arrival_timestamp",
         )
-        append_batch(feed, self.path("feed"), batch_id)
-        fed = read_batch(self.spark, self.path("feed"), batch_id, like=feed.select(*FEED_SCHEMA.fieldNames()))
-        if self.export:
-            self._export(fed, batch_id)
-        self._merge_state(events, old, fed, batch_id)
-
-    def _export(self, fed: DataFrame, batch_id: int) -> None:
-        """Keyed insert records of the batch's changes, with JSON payloads."""
-        export = fed.select(
-            *change_records(
-                "current_status",
-                stable_row_id(F.col("machine")),
-                F.lit(True),
-                F.struct(F.col("machine"), F.col("new_status").alias("status"), F.col("new_start").alias("start")),
-            ),
-            "seq",
-        )
-        append_batch(export, self.path("export"), batch_id)
+        told = self.write(feed, "feed", run)
+        self.write(self._merged(state, events, told), "state", run)
 
-    def _merge_state(self, events: DataFrame, old: DataFrame, fed: DataFrame, batch_id: int) -> None:
-        """Next version of the current-status table: the greatest pair per
-        machine, and the arrival of the last record that changed it."""
+    @staticmethod
+    def _merged(old: DataFrame, events: DataFrame, feed: DataFrame) -> DataFrame:
+        """The state after further events and their changes: the greatest
+        pair per machine, and the last arrival stamp whose records left the
+        machine with another pair than before."""
         node = F.when(F.col("event_timestamp").isNotNull(), status_node())
-        batch_state = events.groupBy("machine_name").agg(
-            F.max(node).alias("value"), F.min("arrival_timestamp").alias("first_arrival")
-        )
-        changed_at = fed.groupBy(F.col("machine").alias("machine_name")).agg(
-            F.max("arrival_timestamp").alias("changed_at")
+        pairs = events.groupBy("machine_name").agg(F.max(node).alias("value"), F.min("arrival_timestamp").alias("first_arrival"))
+        changed = (
+            feed.groupBy(F.col("machine").alias("machine_name"), "arrival_timestamp")
+            .agg(F.min_by(F.struct(F.col("old_status").alias("s"), F.col("old_start").alias("t")), "seq").alias("old"),
+                 F.max_by(F.struct(F.col("new_status").alias("s"), F.col("new_start").alias("t")), "seq").alias("new"))
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .groupBy("machine_name").agg(F.max("arrival_timestamp").alias("changed_at"))
         )
-        merged = (
-            old.select("machine_name", "value", "updated_at",
-                       F.lit(None).cast("timestamp").alias("first_arrival"),
-                       F.lit(None).cast("timestamp").alias("changed_at"))
-            .unionByName(batch_state.select("machine_name", "value", F.lit(None).cast("timestamp").alias("updated_at"),
-                                            "first_arrival", F.lit(None).cast("timestamp").alias("changed_at")))
-            .unionByName(changed_at.select("machine_name", F.lit(None).cast(PAIR_STATE["value"].dataType).alias("value"),
-                                           F.lit(None).cast("timestamp").alias("updated_at"),
-                                           F.lit(None).cast("timestamp").alias("first_arrival"), "changed_at"))
+        return (
+            old.unionByName(pairs, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
             .groupBy("machine_name")
-            .agg(F.max("value").alias("value"), F.max("updated_at").alias("updated_at"),
-                 F.min("first_arrival").alias("first_arrival"), F.max("changed_at").alias("changed_at"))
-            .select("machine_name", "value",
-                    F.coalesce("changed_at", "updated_at", "first_arrival").alias("updated_at"))
+            .agg(F.max("value").alias("value"),
+                 F.coalesce(F.max("changed_at"), F.max("updated_at"), F.min("first_arrival")).alias("updated_at"))
         )
-        self.state.write(merged, batch_id)
+
+    def _feed(self) -> DataFrame:
+        return self.visible("feed", FEED_SCHEMA, "arrival_timestamp")
 
     def feed(self) -> DataFrame:
-        return read_appended(self.spark, self.path("feed"), FEED_SCHEMA).drop("arrival_timestamp")
+        return self._feed().drop("arrival_timestamp")
 
     def intervals(self) -> DataFrame:
         return self.feed().where(F.col("old_start").isNotNull()).select(
@@ -278,13 +290,23 @@ class StatusTimelineJob(StreamJob):
         )
 
     def current(self) -> DataFrame:
-        return self.state.read().select(
+        state, _ = self.stored_state(ALWAYS, self.runs.read().collect())
+        return state.select(
             F.col("machine_name").alias("machine"), F.col("value.status").alias("status"),
             F.col("value.ts").alias("start"), "updated_at",
         )
 
     def exported(self) -> DataFrame:
-        return read_appended(self.spark, self.path("export"), EXPORT_SCHEMA)
+        """Keyed insert records of all changes, with JSON payloads."""
+        return self.feed().select(
+            *change_records(
+                "current_status",
+                stable_row_id(F.col("machine")),
+                F.lit(True),
+                F.struct(F.col("machine"), F.col("new_status").alias("status"), F.col("new_start").alias("start")),
+            ),
+            "seq",
+        )
 
 
 # --------------------------------------------------------------------------- id succession
@@ -298,48 +320,40 @@ NEWEST_STATE = StructType([
 ])
 
 
-class IdSuccessionJob(StreamJob):
-    """Three chained stages per micro-batch, each consuming the durable
-    output of the one before: (1) keep every record in the rows log,
-    (2) track the newest record of the whole stream and publish its change
-    feed, (3) turn that feed into the periods each id was newest."""
+class IdSuccessionJob(OrderedJob):
+    """Three chained stages, each consuming the durable output of the one
+    before: (1) keep every record in the rows log, (2) track the newest
+    record of the whole stream and publish its change feed, (3) turn that
+    feed into the periods each id was newest."""
 
     name = "id_succession"
-
-    def __init__(self, spark, folder, chunk_width=DEFAULT_CHUNK):
-        super().__init__(spark, folder)
-        self.rows = EventLog(spark, self.path("rows"), _columns("succession_ids", "id", "arrival_timestamp",
-                                                                  "arrival_seq"))
-        self.state = VersionedTable(spark, self.path("newest"), NEWEST_STATE)
-        self.chunk_width = chunk_width
-
-    def process(self, batch, batch_id):
-        rows = self.rows.land(batch.select("id", "arrival_timestamp", "arrival_seq"), batch_id)
-        old = self.state.read(before=batch_id)
-        # Records at or before the stored newest one were already walked.
-        newest_order = old.agg(F.max(F.struct(F.col("value.arrival_timestamp"), F.col("value.arrival_seq")))).scalar()
-        fresh = rows.where(F.coalesce(F.struct("arrival_timestamp", "arrival_seq") > newest_order, F.lit(True)))
-        scanned = previous(fresh.select("id", "arrival_timestamp", "arrival_seq"), [], ["arrival_timestamp", "arrival_seq"],
-                           ["id"], PREV, chunk_width=self.chunk_width, initial=old)
+    state_schema = NEWEST_STATE
+
+    def __init__(self, spark, folder, chunk_rows: int = CHUNK_ROWS):
+        super().__init__(spark, folder, EventLog(spark, os.path.join(folder, "rows"), schema_of("succession_ids")))
+        self.chunk_rows = chunk_rows
+
+    def derive(self, run, since, last, runs):
+        stored, upto = self.stored_state(since, runs)
+        newest = F.max(F.struct("arrival_timestamp", "arrival_seq", "id")).alias("value")
+        greatest = lambda values: values.agg(F.max("value").alias("value")).where(F.col("value").isNotNull())
+        state = greatest(stored.unionByName(self.between(upto, since).agg(newest)))
+        rows = self.between(since - 1)
+        scanned = previous(rows.select("id", *ARRIVAL_ORDER), [], ARRIVAL_ORDER, ["id"], PREV,
+                           initial=state, chunk_rows=self.chunk_rows)
         prev = F.col(PREV)
         same = prev["id"].eqNullSafe(F.col("id")) & prev["arrival_timestamp"].eqNullSafe(F.col("arrival_timestamp"))
-        feed = scanned.where(prev.isNull() | ~same).select(
+        feed = self.write(scanned.where(prev.isNull() | ~same).select(
             prev["id"].alias("old_id"), prev["arrival_timestamp"].alias("old_ts"),
             F.col("id").alias("new_id"), F.col("arrival_timestamp").alias("new_ts"), F.col("arrival_seq").alias("seq"),
-        )
-        append_batch(feed, self.path("feed"), batch_id)
-        fed = read_batch(self.spark, self.path("feed"), batch_id, like=feed)
-        periods = fed.where(F.col("old_ts").isNotNull()).select(
+        ), "feed", run)
+        self.write(feed.where(F.col("old_ts").isNotNull()).select(
             F.col("old_id").alias("id"), F.col("old_ts").alias("start"), F.col("new_ts").alias("end")
-        )
-        append_batch(periods, self.path("periods"), batch_id)
-        newest = old.select("value").unionByName(
-            fresh.select(F.struct("arrival_timestamp", "arrival_seq", "id").alias("value"))
-        ).agg(F.max("value").alias("value")).where(F.col("value").isNotNull())
-        self.state.write(newest, batch_id)
+        ), "periods", run)
+        self.write(greatest(state.unionByName(rows.agg(newest))), "state", run)
 
     def periods(self) -> DataFrame:
-        return read_appended(self.spark, self.path("periods"), PERIODS_SCHEMA)
+        return self.visible("periods", PERIODS_SCHEMA, "end")
 
 
 # --------------------------------------------------------------------------- type counts
@@ -380,27 +394,52 @@ SKETCH_SCHEMA = StructType([StructField("sketch", StructType([
 ]))])
 
 
-class TypeTopKJob(StreamJob):
-    """A mergeable top-k sketch of the types, one merge per micro-batch.
-    Reads an already landed (copy-free) log."""
+class LogView:
+    """A table kept up with a landed log that other views read too.
 
-    name = "type_topk"
+    Its version number is the last landed batch it took.  A batch that a
+    replay of the landing job writes again is therefore not taken twice."""
 
-    def __init__(self, spark, folder, tracked: int = SKETCH_STATE_TRACKED):
-        super().__init__(spark, folder)
-        self.tracked = tracked
+    def __init__(self, spark: SparkSession, folder: str, log: EventLog, schema: StructType):
+        self.log = log
+        self.table = VersionedTable(spark, folder, schema)
+
+    def merge(self, old: DataFrame, fresh: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("sketch"), SKETCH_SCHEMA)
+    def refresh(self) -> None:
+        fresh = self.log.landed_after(max(self.table.versions(), default=-1))
+        batch = fresh.agg(F.max(BATCH)).first()[0]
+        if batch is not None:
+            self.table.write(self.merge(self.table.read(), fresh), batch)
 
-    def process(self, batch, batch_id):
-        fresh = top_k_sketch(batch, "type", self.tracked)
-        table = self._table()
-        merged = merge_sketches(table.read(before=batch_id).unionByName(fresh), self.tracked)
-        table.write(merged, batch_id)
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+
+class TypeCountView(LogView):
+    """Exact counts per type."""
+
+    def __init__(self, spark, folder, log):
+        super().__init__(spark, folder, log, COUNT_STATE)
+
+    def merge(self, old, fresh):
+        counts = fresh.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
+        return old.unionByName(counts).groupBy("type").agg(F.sum("count").cast("long").alias("count"))
+
+
+class TypeTopKView(LogView):
+    """A mergeable top-k sketch of the types."""
+
+    def __init__(self, spark, folder, log, tracked: int = SKETCH_STATE_TRACKED):
+        super().__init__(spark, folder, log, SKETCH_SCHEMA)
+        self.tracked = tracked
+
+    def merge(self, old, fresh):
+        return merge_sketches(old.unionByName(top_k_sketch(fresh, "type", self.tracked)), self.tracked)
 
     def top(self, k: int) -> DataFrame:
-        return sketch_top_k(self._table().read(), "type", k)
+        return sketch_top_k(self.current(), "type", k)
 
 
 # --------------------------------------------------------------------------- trailing views read from logs
@@ -484,52 +523,30 @@ class ProductQualityFeedJob(StreamJob):
 
 # --------------------------------------------------------------------------- change export with expiry
 
-class CountChangeExportJob(ClockedJob):
-    """Forward every time event keyed by its stable row id, and export each
-    change of the trailing count per machine and type as insert/delete
-    records.  Changes up to the job's clock are final; a tick emits the
-    expiries that are due with no new events."""
+class CountChangeExportJob(OrderedJob):
+    """Export each change of the trailing count per machine and type as
+    insert/delete records.  Expiries that lie ahead are stored with the
+    arrivals; reading the table at ``as_of`` shows those that are due."""
 
     name = "count_change_export"
     KEYS = ["machine_uuid", "type"]
 
-    def __init__(self, spark, folder, width="1 minute", chunk_width=DEFAULT_CHUNK):
-        super().__init__(spark, folder)
+    def __init__(self, spark, folder, width="1 minute"):
+        super().__init__(spark, folder, EventLog(spark, os.path.join(folder, "log"), _columns(
+            "time_events", *self.KEYS, "arrival_timestamp", "arrival_seq")))
         self.width = as_interval(width)
-        self.chunk_width = chunk_width
-        self.log = EventLog(spark, self.path("log"), _columns("time_events", *self.KEYS, "arrival_timestamp",
-                                                              "arrival_seq"))
 
-    def process(self, batch, batch_id):
-        records, everything = self.split(batch)
-        lo, hi = self.advance(everything, batch_id)
-        if self.batch_has_records:
-            cols = [f.name for f in schema_of("time_events").fields]
-            keyed = records.select(stable_row_id(F.col("machine_uuid"), F.col("type")).alias("row_id"), *cols)
-            append_batch(keyed, self.path("keyed"), batch_id)
-            self.log.land(records.select(*self.KEYS, "arrival_timestamp", "arrival_seq"), batch_id)
-        if hi is None or (lo is not None and hi <= lo):
-            return
-        # The count at t >= lo depends only on records with arrival >= lo - width.
-        recs = self.log.read()
-        if lo is not None:
-            start = lo - width_micros(self.width)
-            recs = recs.where((F.col("arrival_date") >= utc_date(instant(start)))
-                              & (F.col("arrival_timestamp") >= instant(start)))
-        recs = recs.where(F.col("arrival_timestamp") < instant(hi)).select(*self.KEYS, "arrival_timestamp")
-        changes = window_count_changes(recs, self.KEYS, self.width, instant(hi), chunk_width=self.chunk_width)
-        changes = changes.where(F.col("t") < instant(hi))
-        if lo is not None:
-            changes = changes.where(F.col("t") >= instant(lo))
-        from streamviews.plans.time_events import count_change_records
-        append_batch(count_change_records(changes), self.path("changes"), batch_id)
-
-    def keyed_rows(self) -> DataFrame:
-        keyed = StructType([StructField("row_id", STR)] + list(schema_of("time_events").fields))
-        return read_appended(self.spark, self.path("keyed"), keyed)
-
-    def changes(self) -> DataFrame:
-        return read_appended(self.spark, self.path("changes"), CHANGES_SCHEMA)
+    def derive(self, run, since, last, runs):
+        # A count at ``since`` or later depends on records of one width before it.
+        width = width_micros(self.width)
+        records = self.between(since - width - 1).select(*self.KEYS, "arrival_timestamp")
+        changes = window_count_changes(records, self.KEYS, self.width, instant(last + width))
+        self.write(count_change_records(changes.where(F.col("t") >= instant(since))), "changes", run)
+
+    def changes(self, as_of_micros: int | None = None) -> DataFrame:
+        """The changes up to ``as_of``; without one, all that are stored."""
+        rows = self.visible("changes", CHANGES_SCHEMA, "changed_at")
+        return rows if as_of_micros is None else rows.where(F.col("changed_at") <= instant(as_of_micros))
 
 
 # --------------------------------------------------------------------------- sign-ins and audit log
@@ -537,17 +554,12 @@ class CountChangeExportJob(ClockedJob):
 AUDIT_SCHEMA = StructType([StructField("view_name", StringType()), StructField("updated_at", TimestampType())])
 
 
-def audit_logger(view_name: str, instants: DataFrame) -> DataFrame:
-    """Audit rows for one view: its name and each instant it changed.  The
-    same logger serves every view; the name tells the rows apart."""
-    return instants.select(F.lit(view_name).alias("view_name"), F.col("at").alias("updated_at"))
-
-
-class SigninAuditJob(ClockedJob):
+class SigninAuditJob(StreamJob):
     """Land sign-ins; append valid rows to the typed log and invalid ones to
     the quarantine; log every change of the ``recent_users`` (trailing
-    window of valid sign-ins) and ``total_users`` (count of all) views,
-    including expiries due by the clock."""
+    window of valid sign-ins) and ``total_users`` (count of all) views.  Each
+    record's expiry is logged with its arrival, so neither depends on the
+    order of files; reading the log at ``as_of`` shows the changes due."""
 
     name = "signin_audit"
 
@@ -557,36 +569,18 @@ class SigninAuditJob(ClockedJob):
         self.log = EventLog(spark, self.path("log"), schema_of("user_signins"))
 
     def process(self, batch, batch_id):
-        records, everything = self.split(batch)
-        lo, hi = self.advance(everything, batch_id)
-        audit = self.spark.createDataFrame([], "at timestamp")
-        audit = audit_logger("recent_users", audit)
-        if self.batch_has_records:
-            rows = self.log.land(records.select("user_id", "arrival_timestamp", "arrival_seq"), batch_id)
-            valid = is_valid_int32(F.col("user_id"))
-            typed = rows.where(valid).select(strict_int32(F.col("user_id")).alias("user_id"), "arrival_timestamp",
-                                             "arrival_seq", "arrival_date")
-            append_batch(typed, self.path("typed"), batch_id, partition_by=("arrival_date",))
-            append_batch(rows.where(~valid).select("user_id", "arrival_timestamp", "arrival_seq"),
-                         self.path("quarantine"), batch_id)
-            audit = audit_logger("recent_users", typed.select(F.col("arrival_timestamp").alias("at"))).unionByName(
-                audit_logger("total_users", rows.select(F.col("arrival_timestamp").alias("at"))))
-        if hi is not None and (lo is None or hi > lo):
-            w = F.lit(self.width)
-            stored = read_appended(self.spark, self.path("typed"), TYPED_SIGNIN_SCHEMA)
-            if lo is not None:
-                stored = stored.where((F.col("arrival_date") >= utc_date(instant(lo - width_micros(self.width))))
-                                      & (F.col("arrival_timestamp") + w >= instant(lo)))
-            expiries = stored.where(F.col("arrival_timestamp") + w < instant(hi)).select(
-                (F.col("arrival_timestamp") + w).alias("at"))
-            audit = audit.unionByName(audit_logger("recent_users", expiries))
-        append_batch(audit, self.path("audit"), batch_id)
+        rows = self.log.land(batch.select("user_id", "arrival_timestamp", "arrival_seq"), batch_id)
+        append_batch(typed_rows(rows), self.path("typed"), batch_id)
+        append_batch(quarantined_rows(rows), self.path("quarantine"), batch_id)
+        append_batch(audit_rows(rows, self.width), self.path("audit"), batch_id)
 
     def typed(self) -> DataFrame:
-        return read_appended(self.spark, self.path("typed"), TYPED_SIGNIN_SCHEMA).drop("arrival_date")
+        return read_appended(self.spark, self.path("typed"), TYPED_SIGNIN_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         return read_appended(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
-    def audit(self) -> DataFrame:
-        return read_appended(self.spark, self.path("audit"), AUDIT_SCHEMA)
+    def audit(self, as_of_micros: int | None = None) -> DataFrame:
+        """The audit log up to ``as_of``; without one, all that is stored."""
+        rows = read_appended(self.spark, self.path("audit"), AUDIT_SCHEMA)
+        return rows if as_of_micros is None else rows.where(F.col("updated_at") <= instant(as_of_micros))

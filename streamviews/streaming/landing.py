@@ -86,6 +86,12 @@ class EventLog:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
 
+    def landed_after(self, batch_id: int) -> DataFrame:
+        """Rows that batches after ``batch_id`` landed, with their batch."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], StructType(list(self.schema.fields) + [StructField(BATCH, LongType())]))
+        return self._stored().where(F.col(BATCH) > batch_id)
+
     def read(self) -> DataFrame:
         """Every landed row (empty, with the log's schema, before the first batch)."""
         if not path_exists(self.spark, self.path):

@@ -115,12 +115,3 @@ def run_to_end(query, timeout_seconds: float | None = None) -> None:
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
         raise query.exception()
-
-
-def read_batch(spark: SparkSession, path: str, batch_id: int, like: DataFrame) -> DataFrame:
-    """Rows that micro-batch ``batch_id`` appended to an unpartitioned table
-    (empty, shaped like ``like``, if it appended none)."""
-    folder = os.path.join(path, f"{BATCH}={batch_id}")
-    if path_exists(spark, folder):
-        return spark.read.schema(like.schema).parquet(folder)
-    return spark.createDataFrame([], like.schema)

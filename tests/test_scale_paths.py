@@ -6,16 +6,9 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from streamviews.operators import scans
 from streamviews.plans import machine_status, products, succession, time_events
 
 
-@pytest.fixture()
-def tiny_tasks(monkeypatch):
-    # A per-task row target far below the hottest key's rows forces chunking.
-    monkeypatch.setattr(scans, "TARGET_ROWS_PER_TASK", 300)
-
-
 @pytest.mark.parametrize("fn,sql", [
     (machine_status.status_intervals, machine_status.STATUS_INTERVALS_SQL),
     (machine_status.status_transitions, machine_status.STATUS_TRANSITIONS_SQL),
@@ -23,11 +16,9 @@ def tiny_tasks(monkeypatch):
     (succession.id_succession_intervals, succession.ID_SUCCESSION_INTERVALS_SQL),
     (time_events.trailing_machine_count_feed, time_events.TRAILING_MACHINE_COUNT_FEED_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_auto_chunked_scans_are_exact(spark, data_dir, tiny_tasks, fn, sql):
+def test_chunked_scans_are_exact(spark, data_dir, fn, sql):
     root = os.path.join(data_dir, "sf0.01")
-    ev = spark.read.parquet(os.path.join(root, "status_events.parquet"))
-    assert scans.auto_chunk_width(ev, ["machine_name"], "arrival_timestamp") is not None
-    assert_same(fn(spark, root), duck(root), sql)
+    assert_same(fn(spark, root, chunk_rows=300), duck(root), sql)
 
 
 def test_trailing_window_bounds_reach_the_scan(spark, data_dir, capsys):

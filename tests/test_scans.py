@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from streamviews.operators.scans import previous, running
+from streamviews.operators.scans import chunked, previous, running
 from streamviews.operators.timelines import status_changes
 
 T0 = dt.datetime(2025, 6, 1)
@@ -38,10 +39,10 @@ def test_running_sum_and_max_match_plain_walk(spark):
     df = spark.createDataFrame(rows, "k string, t timestamp, s long, v long")
     for how in ("sum", "max"):
         want = _walk(rows, how)
-        for width in (dt.timedelta(seconds=7), dt.timedelta(minutes=5), None):
-            kwargs = {} if width is None else {"chunk_width": width}
+        for size in (5, 300, None):
+            kwargs = {} if size is None else {"chunk_rows": size}
             got = running(df, ["k"], ["t", "s"], F.col("v"), "out", how=how, **kwargs)
-            assert {r.s: r.out for r in got.collect()} == want, (how, width)
+            assert {r.s: r.out for r in got.collect()} == want, (how, size)
 
 
 def test_previous_row_with_carry_across_chunks(spark):
@@ -53,14 +54,14 @@ def test_previous_row_with_carry_across_chunks(spark):
         p = last.get(r[0])
         want[r[2]] = None if p is None else p[2]
         last[r[0]] = r
-    got = previous(df, ["k"], ["t", "s"], ["v"], "p", chunk_width=dt.timedelta(seconds=13))
+    got = previous(df, ["k"], ["t", "s"], ["v"], "p", chunk_rows=20)
     assert {r.s: (r.p.s if r.p else None) for r in got.collect()} == want
 
 
 def test_global_scan_without_keys(spark):
     rows = [(None, T0 + dt.timedelta(seconds=i // 3), i, 1) for i in range(900)]
     df = spark.createDataFrame(rows, "k string, t timestamp, s long, v long")
-    got = running(df, [], ["t", "s"], F.col("v"), "n", how="sum", chunk_width=dt.timedelta(seconds=10))
+    got = running(df, [], ["t", "s"], F.col("v"), "n", how="sum", chunk_rows=30)
     assert sorted(r.n for r in got.collect()) == list(range(1, 901))
 
 
@@ -75,17 +76,31 @@ def test_status_changes_independent_of_chunking(spark):
     df = spark.createDataFrame(rows, "machine_name string, status string, event_timestamp timestamp, "
                                      "arrival_timestamp timestamp, arrival_seq long")
     plain = sorted(map(tuple, status_changes(df).select("machine_name", "arrival_seq").collect()), key=str)
-    chunked = sorted(map(tuple, status_changes(df, chunk_width=dt.timedelta(seconds=20))
+    chunked = sorted(map(tuple, status_changes(df, chunk_rows=50)
                          .select("machine_name", "arrival_seq").collect()), key=str)
     assert plain == chunked and plain
 
 
-def test_auto_width_follows_a_burst(spark):
-    from streamviews.operators.scans import auto_chunk_width
-    # 3000 rows of one key spread over ten days, plus a burst of 3000 in one minute
-    spread = [("k", T0 + dt.timedelta(minutes=5 * i)) for i in range(3000)]
-    burst = [("k", T0 + dt.timedelta(days=3, milliseconds=20 * i)) for i in range(3000)]
-    df = spark.createDataFrame(spread + burst, "k string, t timestamp")
-    width = auto_chunk_width(df, ["k"], "t", target_rows=500)
-    assert width is not None and width <= dt.timedelta(hours=1) * (500 / 3000)
-    assert auto_chunk_width(df, ["k"], "t", target_rows=10_000) is None
+def _chunk_sizes(df, keys, rows):
+    cut = chunked(df, keys, ["t", "s"], rows)
+    return {(r.k, r.chunk): r["count"] for r in cut.groupBy("k", F.col("__scan_chunk").alias("chunk")).count().collect()}
+
+
+def test_chunks_are_bounded_in_a_burst_and_leave_small_keys_whole(spark):
+    # 3000 rows of one key spread over ten days, a burst of 3000 in one minute, and a small key
+    spread = [("k", T0 + dt.timedelta(minutes=5 * i), i) for i in range(3000)]
+    burst = [("k", T0 + dt.timedelta(days=3, milliseconds=20 * i), 3000 + i) for i in range(3000)]
+    small = [("small", T0 + dt.timedelta(hours=i), 6000 + i) for i in range(200)]
+    df = spark.createDataFrame(spread + burst + small, "k string, t timestamp, s long")
+    sizes = _chunk_sizes(df, ["k"], 500)
+    assert max(sizes.values()) <= 500
+    assert [n for (k, _), n in sizes.items() if k == "small"] == [200]
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_one_key_with_one_stamp_is_cut_and_exact(spark, keys):
+    df = spark.createDataFrame([("k", T0, i) for i in range(5000)], "k string, t timestamp, s long")
+    sizes = _chunk_sizes(df, keys, 500)
+    assert len(sizes) == 10 and max(sizes.values()) == 500
+    got = running(df, keys, ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=500)
+    assert got.where("n <> s + 1").count() == 0 and got.count() == 5000

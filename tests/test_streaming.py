@@ -43,11 +43,10 @@ def split_into_batches(data_dir, tmp_path, table, parts=4, copies=50):
 
 def test_status_stream_parity_and_restart(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "status_events")
-    job = StatusTimelineJob(spark, new_run_dir(spark, "test_status"), chunk_width=dt.timedelta(hours=6))
+    job = StatusTimelineJob(spark, new_run_dir(spark, "test_status"), chunk_rows=500)
     job.run(read_stream(spark, root, "status_events", max_files_per_trigger=1))
-    batches = spark.read.parquet(job.path("feed")).select("batch_id").distinct().count()
+    batches = spark.read.parquet(job.log.path).select("batch_id").distinct().count()
     assert batches == 4  # one micro-batch per file
-    assert job.state.versions() == [2, 3]  # older state versions of this run are removed
     batch_feed = rows_of_spark(machine_status.status_change_feed_batch(spark, root))
     assert rows_of_spark(job.feed()) == batch_feed
     assert rows_of_spark(job.intervals()) == rows_of_spark(machine_status.status_intervals(spark, root))
@@ -68,6 +67,7 @@ def test_type_counts_drop_copies_across_batches(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "type_events", copies=500)
     job = TypeCountsJob(spark, new_run_dir(spark, "test_types"))
     job.run(read_stream(spark, root, "type_events", max_files_per_trigger=1))
+    assert job.counts.versions() == [2, 3]  # older state versions of this run are removed
     want = rows_of_spark(type_events.type_counts(spark, root))
     assert rows_of_spark(job.current()) == want
     job.run(read_stream(spark, root, "type_events", max_files_per_trigger=1))
@@ -78,22 +78,17 @@ def test_change_export_stream_with_clock(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "time_events")
     job = CountChangeExportJob(spark, new_run_dir(spark, "test_export"))
     last = greatest_micros(spark.read.parquet(f"{root}/time_events.parquet"))
-    job.run(job.clocked(read_stream(spark, root, "time_events", max_files_per_trigger=1)))
-    partial = job.changes().count()
-    job.tick(last + 60_000_000)  # a minute passes with no new events
-    job.run(job.clocked(read_stream(spark, root, "time_events", max_files_per_trigger=1)))
+    job.run(read_stream(spark, root, "time_events", max_files_per_trigger=1))
+    partial = job.changes(last).count()
     want = rows_of_spark(time_events.type_count_change_export(spark, root))
-    assert rows_of_spark(job.changes()) == want
+    assert rows_of_spark(job.changes(last + 60_000_000)) == want  # a minute passes with no new events
     assert partial < sum(want.values())
 
 
 def test_audit_stream(spark, data_dir, tmp_path):
     root = split_into_batches(data_dir, tmp_path, "user_signins", parts=3)
     job = SigninAuditJob(spark, new_run_dir(spark, "test_audit"))
-    last = greatest_micros(spark.read.parquet(f"{root}/user_signins.parquet"))
-    job.run(job.clocked(read_stream(spark, root, "user_signins", max_files_per_trigger=1)))
-    job.tick(last + 60_000_000)  # the clock moves on a minute after the last sign-in
-    job.run(job.clocked(read_stream(spark, root, "user_signins", max_files_per_trigger=1)))
+    job.run(read_stream(spark, root, "user_signins", max_files_per_trigger=1))
     assert rows_of_spark(job.audit()) == rows_of_spark(signins.view_update_audit_log(spark, root))
     assert rows_of_spark(job.quarantine()) == rows_of_spark(signins.user_id_quarantine(spark, root))
 

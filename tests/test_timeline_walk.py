@@ -48,11 +48,11 @@ def random_records(seed, n=600):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("chunk", [None, dt.timedelta(minutes=7)])
+@pytest.mark.parametrize("chunk", [None, 20])
 def test_intervals_match_walk(spark, seed, chunk):
     recs = random_records(seed)
     df = spark.createDataFrame(recs, SCHEMA)
-    kwargs = {} if chunk is None else {"chunk_width": chunk}
+    kwargs = {} if chunk is None else {"chunk_rows": chunk}
     want_intervals, want_current = walk(recs)
     assert rows_of_spark(closed_intervals(status_changes(df, **kwargs))) == want_intervals
     assert rows_of_spark(current_pairs(df)) == want_current
