@@ -181,11 +181,3 @@ def type_count_change_export(spark: SparkSession, root: str, as_of=None, width="
 def change_log_snapshot_from(changes: DataFrame, at) -> DataFrame:
     """Current trailing counts rebuilt from an exported change table."""
     return fold_changes(changes, at, ROW_SCHEMA)
-
-
-def change_log_snapshot(spark: SparkSession, root: str, at=None) -> DataFrame:
-    """Trailing one-minute counts at ``at`` (default: the last arrival),
-    rebuilt by folding the exported change table."""
-    ev = _events(spark, root)
-    changes = type_count_change_export(spark, root)
-    return change_log_snapshot_from(changes, as_of_column(ev, at))
