@@ -6,7 +6,7 @@ import pytest
 from conftest import BASE, at
 from test_streaming import rows_of_spark
 
-from streamviews.plans import continuous, products, timed_ids, type_events
+from streamviews.plans import continuous, products, signins, time_events, timed_ids, type_events
 
 
 def test_tied_types_rank_by_name(spark, tables):
@@ -29,7 +29,11 @@ def test_clock_counts_records_without_event_time(spark, tables):
 def test_stream_views_at_a_time_equal_the_batch_views(spark, tables, seconds):
     tables("product_checks", [(str(i), i % 3 > 0) for i in range(12)])
     tables("timed_ids", [(i % 3, at(i)) for i in range(12)])
+    tables("user_signins", [(str(i) if i % 4 else "x",) for i in range(12)])
+    tables("time_events", [("m", "a", i, at(i)) for i in range(12)])
     pairs = [
+        (continuous.view_update_audit_log, signins.view_update_audit_log),
+        (continuous.type_count_change_export, time_events.type_count_change_export),
         (continuous.product_quality_feed_buckets, products.product_quality_buckets),
         (continuous.recent_id_counts_stream, timed_ids.recent_id_counts_event_time),
     ]

@@ -1,7 +1,6 @@
 """Streams give the batch answer for any cut into micro-batches, drop
 copies redelivered in later batches, and repeat nothing on restart."""
 
-import datetime as dt
 import os
 
 import pyarrow.parquet as pq
