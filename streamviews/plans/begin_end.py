@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from streamviews.functions.times import as_interval, elapsed_seconds
 from streamviews.operators.copies import drop_copies
+from streamviews.operators.scans import CHUNK_ROWS, running
+from streamviews.operators.timelines import status_node
 from streamviews.sources.tables import read_table
+from streamviews.sources.workdir import work_dir
 
 CID = "correlation_id"
 
@@ -153,3 +156,69 @@ FROM (SELECT DISTINCT * FROM status_begins) b
 JOIN (SELECT DISTINCT * FROM status_ends) e ON b.correlation_id = e.correlation_id
 WHERE e.arrival_timestamp < b.arrival_timestamp OR e.arrival_timestamp > b.arrival_timestamp + INTERVAL 1 DAY
 """
+
+
+def merged_status_periods(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Continuous stretches per machine and status: begin/end periods that
+    overlap or touch become one, also through chains.
+
+    Periods with the same start are combined first.  In order of their
+    starts, one that starts after all earlier ones ended opens a stretch."""
+    keys = ["machine_name", "status"]
+    periods = begin_end_intervals(spark, root).where(F.col("end") >= F.col("start"))
+    work_dir(spark)  # makes sure that there is a checkpoint folder
+    starts = periods.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("periods")).checkpoint()
+    sized = (starts, "start", 1)
+    reached = running(starts, keys, ["start"], F.col("end"), "reached", inclusive=False, chunk_rows=chunk_rows, size_from=sized)
+    opens = F.when(F.col("reached").isNull() | (F.col("start") > F.col("reached")), F.col("start"))
+    return (
+        running(reached, keys, ["start"], opens, "first", chunk_rows=chunk_rows, size_from=sized)
+        .groupBy(*keys, "first").agg(F.max("end").alias("end"), F.sum("periods").alias("periods"))
+        .select(*keys, F.col("first").alias("start"), "end", "periods")
+    )
+
+
+MERGED_STATUS_PERIODS_SQL = f"""
+WITH p AS (SELECT * FROM ({BEGIN_END_INTERVALS_SQL}) WHERE "end" >= start),
+m AS (SELECT *, max("end") OVER (PARTITION BY machine_name, status ORDER BY start, "end"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM p),
+g AS (SELECT *, count(*) FILTER (WHERE reached IS NULL OR start > reached)
+                OVER (PARTITION BY machine_name, status ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS stretch FROM m)
+SELECT machine_name, status, min(start) AS start, max("end") AS "end", count(*) AS periods
+FROM g GROUP BY machine_name, status, stretch
+"""
+
+
+def begin_status_check(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each begin beside the status that the machine's own events showed when
+    the begin arrived.
+
+    Begins and events are walked together in arrival order, events first
+    where both share a stamp; a running maximum holds the current status.
+    Begins without a machine name have nothing to compare with and skip it."""
+    begins = drop_copies(_begins(spark, root).select("arrival_seq", "machine_name", "status", "arrival_timestamp"))
+    node = status_node()
+    events = read_table(spark, root, "status_events").where("machine_name is not null and event_timestamp is not null").select(
+        "machine_name", "arrival_timestamp", (-1 - F.col("arrival_seq")).alias("place"), node.alias("seen"))
+    named = begins.where("machine_name is not null").withColumn("place", F.col("arrival_seq"))
+    walked = running(events.unionByName(named, allowMissingColumns=True), ["machine_name"], ["arrival_timestamp", "place"],
+                     F.col("seen"), "reported", chunk_rows=chunk_rows).where("place >= 0")
+    checked = walked.unionByName(begins.where("machine_name is null"), allowMissingColumns=True)
+    return checked.select(
+        "arrival_seq", "machine_name", "status", F.col("reported.status").alias("reported_status"),
+        F.col("reported.ts").alias("reported_start"), (F.col("status") == F.col("reported.status")).alias("agrees"),
+    )
+
+
+BEGIN_STATUS_CHECK_SQL = """
+WITH b AS (SELECT DISTINCT * FROM status_begins),
+r AS (
+  SELECT b.arrival_seq, max(e.event_timestamp) AS reported_start,
+         arg_max_null(e.status, (e.event_timestamp, e.arrival_timestamp, e.arrival_seq)) AS reported_status
+  FROM b JOIN status_events e ON e.machine_name = b.machine_name AND e.event_timestamp IS NOT NULL
+                             AND e.arrival_timestamp <= b.arrival_timestamp
+  GROUP BY b.arrival_seq)
+SELECT b.arrival_seq, b.machine_name, b.status, r.reported_status, r.reported_start,
+       b.status = r.reported_status AS agrees
+FROM b LEFT JOIN r USING (arrival_seq)
+"""

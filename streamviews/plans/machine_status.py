@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamviews.functions.times import elapsed_seconds, floor_to_width, utc_date
 from streamviews.operators.copies import drop_copies
-from streamviews.operators.scans import CHUNK_ROWS
+from streamviews.operators.scans import CHUNK_ROWS, running
 from streamviews.operators.timelines import (
+    ARRIVAL_ORDER,
     PREV,
     arrival_transitions,
     closed_intervals,
     current_pairs,
     status_changes,
+    status_node,
     with_duration,
 )
 from streamviews.operators.windows import arrived_by, as_of_column, trailing
@@ -398,3 +400,81 @@ c AS (
   FROM p)
 SELECT machine, status, day, sum(seconds) AS seconds FROM c WHERE seconds > 0 GROUP BY machine, status, day
 """
+
+
+def maintenance_episodes(spark: SparkSession, root: str, opening: str = "MAINTENANCE_NEEDED", closing: str = "PRODUCING",
+                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Episodes from a machine's first ``opening`` status to its next
+    ``closing`` one, with their length; both are NULL while one is open.
+
+    All that becomes current after one closing status, up to and including
+    the next, belongs together and holds at most one episode."""
+    ev = _events(spark, root)
+    changes = status_changes(ev, chunk_rows=chunk_rows).where(F.col("status").isin(opening, closing)).drop(PREV)
+    closed = F.when(F.col("status") == closing, F.struct(*ARRIVAL_ORDER))
+    since = running(changes, ["machine_name"], ARRIVAL_ORDER, closed, "since", inclusive=False, chunk_rows=chunk_rows,
+                    size_from=(ev, "arrival_timestamp", 1))
+    first = F.min(F.when(F.col("status") == opening, F.struct(*ARRIVAL_ORDER, "event_timestamp")))
+    end = F.max(F.when(F.col("status") == closing, F.col("event_timestamp")))
+    episodes = since.groupBy("machine_name", "since").agg(first.alias("first"), end.alias("end")).where("first is not null")
+    return episodes.select(
+        F.col("machine_name").alias("machine"), F.col("first.event_timestamp").alias("start"), "end",
+        elapsed_seconds(F.col("first.event_timestamp"), F.col("end")).alias("duration"),
+    )
+
+
+MAINTENANCE_EPISODES_SQL = f"""
+WITH c AS (SELECT f.machine, f.new_status AS status, f.new_start AS ts, e.arrival_timestamp AS arrived, f.seq
+           FROM ({STATUS_CHANGE_FEED_SQL}) f
+           JOIN (SELECT DISTINCT arrival_seq, arrival_timestamp FROM status_events) e ON e.arrival_seq = f.seq
+           WHERE f.new_status IN ('MAINTENANCE_NEEDED', 'PRODUCING')),
+p AS (SELECT *, lag(status) OVER (PARTITION BY machine ORDER BY arrived, seq) AS before FROM c),
+t AS (SELECT *, lead(ts) OVER (PARTITION BY machine ORDER BY arrived, seq) AS closed_at
+      FROM p WHERE before IS NULL OR before <> status)
+SELECT machine, ts AS start, closed_at AS "end", (epoch_us(closed_at) - epoch_us(ts)) / 1e6 AS duration
+FROM t WHERE status = 'MAINTENANCE_NEEDED'
+"""
+
+
+def fleet_status_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Machines in each status at every full UTC hour between the first and
+    the last arrival.
+
+    Events shrink to one row per machine and hour; what then changes hands
+    between statuses is summed up per status.  A status without changes in an
+    hour keeps its number of machines."""
+    ev = _events(spark, root)
+    arrived, width = F.unix_micros("arrival_timestamp"), F.lit(3_600_000_000)
+    hour = arrived + F.pmod(-arrived, width)
+    last = ev.agg(F.max(arrived - F.pmod(arrived, width))).scalar()
+    node = F.when(F.col("event_timestamp").isNotNull(), status_node())
+    hourly = ev.groupBy("machine_name", hour.alias("hour")).agg(F.max(node).alias("node"))
+    walk = Window.partitionBy("machine_name").orderBy("hour")
+    held = hourly.select("machine_name", "hour", F.max("node").over(walk)["status"].alias("status"))
+    held = held.withColumn("left", F.lag(F.struct("status")).over(walk))
+    joins = F.struct("status", F.lit(1).alias("n"))
+    leaves = F.when(F.col("left").isNotNull(), F.struct(F.col("left.status").alias("status"), F.lit(-1).alias("n")))
+    moves = held.select("hour", F.explode(F.array(joins, leaves)).alias("move")).where("move is not null")
+    net = moves.groupBy("move.status", "hour").agg(F.sum("move.n").alias("n")).where("n <> 0")
+    by_status = Window.partitionBy("status").orderBy("hour")
+    spans = net.select("status", "hour", F.sum("n").over(by_status).alias("machines"),
+                       F.lead("hour").over(by_status).alias("next")).where("machines > 0")
+    until = F.least(F.coalesce(F.col("next") - width, F.col("upto")), F.col("upto"))
+    spans = spans.withColumn("upto", last).where(F.col("hour") <= F.col("upto"))
+    return spans.select(F.explode(F.sequence("hour", until, width)).alias("at"), "status", "machines").select(
+        F.timestamp_micros("at").alias("hour"), "status", "machines")
+
+
+FLEET_STATUS_BY_HOUR_SQL = """
+WITH h AS (
+  SELECT unnest(range(CAST(ceil(min(epoch_us(arrival_timestamp)) / 3.6e9) AS BIGINT),
+                      max(epoch_us(arrival_timestamp)) // 3600000000 + 1)) * 3600000000 AS hour
+  FROM status_events),
+r AS (
+  SELECT hour, machine_name,
+         arg_max_null(status, (event_timestamp, arrival_timestamp, arrival_seq))
+           FILTER (WHERE event_timestamp IS NOT NULL) AS status
+  FROM h JOIN status_events ON epoch_us(arrival_timestamp) <= hour
+  GROUP BY hour, machine_name)
+SELECT make_timestamptz(hour) AS hour, status, count(*) AS machines FROM r GROUP BY ALL
+"""

@@ -7,11 +7,11 @@ Input ``user_signins(user_id string, ...)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamviews.functions.ints import is_valid_int32, strict_int32
-from streamviews.functions.times import as_interval
+from streamviews.functions.times import as_interval, utc_date
 from streamviews.operators.copies import drop_copies
 from streamviews.operators.windows import as_of_column, trailing
 from streamviews.sources.tables import read_table
@@ -40,7 +40,7 @@ _VALID = r"""regexp_matches(user_id, '^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r
   AND TRY_CAST(trim(user_id, E' \t\n\x0B\f\r') AS BIGINT) BETWEEN -2147483648 AND 2147483647"""
 
 TYPED_USER_SIGNINS_SQL = f"""
-SELECT CAST(TRY_CAST(trim(user_id, E' \\t\\n\\x0B\\f\\r') AS BIGINT) AS INTEGER) AS user_id,
+SELECT TRY_CAST(TRY_CAST(trim(user_id, E' \\t\\n\\x0B\\f\\r') AS BIGINT) AS INTEGER) AS user_id,
        arrival_timestamp, arrival_seq
 FROM (SELECT DISTINCT * FROM user_signins)
 WHERE user_id IS NULL OR ({_VALID})
@@ -101,3 +101,28 @@ SELECT 'recent_users' AS view_name, arrival_timestamp AS updated_at FROM v
 UNION ALL SELECT 'recent_users', arrival_timestamp + INTERVAL 1 MINUTE FROM v
 UNION ALL SELECT 'total_users', arrival_timestamp FROM d
 """
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ins, distinct users and first-time users per UTC day.
+
+    Sign-ins are first counted per user and day, so what is compared per
+    user is one row a day, however often that user signs in."""
+    rows = typed_user_signins(spark, root).where(F.col("user_id").isNotNull())
+    daily = rows.groupBy("user_id", utc_date(F.col("arrival_timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    return daily.withColumn("first", first).groupBy("day").agg(
+        F.sum("n").alias("signins"),
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("day") == F.col("first")).alias("new_users"),
+    )
+
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH u AS (SELECT user_id, CAST(arrival_timestamp AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM ({TYPED_USER_SIGNINS_SQL}) WHERE user_id IS NOT NULL)
+SELECT day, count(*) AS signins, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM u e WHERE e.user_id = u.user_id AND e.day < u.day)) AS new_users
+FROM u GROUP BY day
+"""
