@@ -19,7 +19,7 @@ from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.frequency import lookup_columns
 from streamviews.plans.begin_end import pair_begins_ends
 from streamviews.plans.machine_status import _last_per_minute
-from streamviews.plans.time_events import add_row_ids, change_log_snapshot_from
+from streamviews.plans.time_events import TIME_EVENTS_ROW_IDS_SQL, add_row_ids, change_log_snapshot_from, row_id_column
 from streamviews.plans.timed_ids import event_time_window, id_counts
 from streamviews.plans.type_events import DEFAULT_LOOKUPS
 from streamviews.operators.windows import trailing
@@ -36,6 +36,7 @@ from streamviews.streaming.jobs import (
     TypeCountView,
     TypeCountsJob,
     TypeTopKView,
+    UntypedIngestJob,
     WindowedLogJob,
 )
 from streamviews.streaming.storage import path_exists, run_to_end
@@ -60,6 +61,13 @@ def ingest_product_checks(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "product_checks")
 
 
+def land_untyped_records(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
+    """A stream of text records typed, stamped on arrival and landed once."""
+    job = UntypedIngestJob(spark, new_run_dir(spark, f"untyped_{table}"), table)
+    job.run(records)
+    return job.log.read().select(*schema_of(table).fieldNames())
+
+
 # --------------------------------------------------------------------------- machine status
 
 def _status_job(spark, root) -> StatusTimelineJob:
@@ -127,6 +135,19 @@ def type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return job.current()
 
 
+def type_counts_per_machine_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per machine and type kept as a readable table, with row ids."""
+    job = TypeCountsJob(spark, new_run_dir(spark, "machine_type_counts"), "time_events", ("machine_uuid", "type"))
+    job.run(read_stream(spark, root, "time_events"))
+    return job.current().select(row_id_column().alias("row_id"), "machine_uuid", "type", "count")
+
+
+TYPE_COUNTS_PER_MACHINE_STREAM_SQL = f"""
+SELECT row_id, machine_uuid, type, count(DISTINCT arrival_seq) AS count
+FROM ({TIME_EVENTS_ROW_IDS_SQL}) GROUP BY ALL
+"""
+
+
 def type_views_fanout(spark: SparkSession, root: str, k: int = 3, lookups=DEFAULT_LOOKUPS) -> DataFrame:
     """One landed type stream feeding three independent views - counts,
     lookups of named types and a top-k sketch - each with its own progress.

@@ -38,7 +38,7 @@ from streamviews.operators.export import change_records
 from streamviews.operators.frequency import merge_sketches, sketch_top_k, top_k_sketch
 from streamviews.plans.signins import audit_rows, quarantined_rows, typed_rows
 from streamviews.plans.time_events import count_change_records
-from streamviews.streaming.landing import EventLog, coerce_by_position
+from streamviews.streaming.landing import EventLog, coerce_by_position, typed_by_position
 from streamviews.streaming.storage import (
     BATCH,
     VersionedTable,
@@ -208,6 +208,47 @@ class IngestJob(StreamJob):
         self.log.land(typed.where(~unfit).drop("__unfit"), batch_id)
 
 
+class UntypedIngestJob(StreamJob):
+    """Land records that come as text and without an arrival time.
+
+    The source gives the table's own columns in their declared order, then
+    the record's number.  Each micro-batch has one arrival stamp, stored
+    before anything lands, so a batch that runs again keeps it; a record that
+    is delivered again keeps its first stamp.  Records that do not fit, or
+    have no number, are set aside whole."""
+
+    name = "untyped_ingest"
+
+    def __init__(self, spark, folder, table: str, longest: int = 255):
+        super().__init__(spark, folder)
+        full = schema_of(table)
+        self.schema = StructType([f for f in full.fields if f.name != "arrival_timestamp"])
+        self.longest = longest
+        self.log = EventLog(spark, self.path("log"), full)
+        self.stamps = VersionedTable(spark, self.path("stamps"), _schema(("micros", LONG)))
+
+    def stamp(self, batch_id: int) -> int:
+        """When the batch first ran, in microseconds since the epoch."""
+        if batch_id not in self.stamps.versions():
+            now = self.spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("micros"))
+            self.stamps.write(now, batch_id)
+        return self.stamps.read(before=batch_id + 1).first()[0]
+
+    def process(self, batch, batch_id):
+        arrived = instant(self.stamp(batch_id))
+        batch = batch.toDF(*self.schema.fieldNames())
+        typed, unfit = typed_by_position(batch, self.schema, self.longest)
+        unfit = unfit | F.col("arrival_seq").isNull()
+        append_batch(batch.where(unfit), self.path("rejects"), batch_id)
+        rows = self.log.unseen(batch.where(~unfit).select(*typed), batch_id)
+        self.log.land(rows.withColumn("arrival_timestamp", arrived).select(*self.log.row_schema.fieldNames()), batch_id)
+
+    def rejected(self) -> DataFrame:
+        """Records set aside, as they came, each once."""
+        texts = [StructField(f.name, STR) for f in self.schema.fields[:-1]]
+        return read_appended(self.spark, self.path("rejects"), StructType([*texts, self.schema.fields[-1]])).distinct()
+
+
 # --------------------------------------------------------------------------- machine status
 
 PAIR_STATE = StructType([
@@ -362,20 +403,22 @@ COUNT_STATE = StructType([StructField("type", StringType()), StructField("count"
 
 
 class TypeCountsJob(StreamJob):
-    """Exact counts per type, kept readable as a table and exact across
-    restarts and redelivered copies (copies are dropped when landing)."""
+    """Exact counts per type, or per other ``keys`` of a table, kept readable
+    as a table and exact across restarts and redelivered copies (copies are
+    dropped when landing)."""
 
     name = "type_counts"
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, table: str = "type_events", keys: tuple[str, ...] = ("type",)):
         super().__init__(spark, folder)
-        self.log = EventLog(spark, self.path("log"), schema_of("type_events"))
-        self.counts = VersionedTable(spark, self.path("counts"), COUNT_STATE)
+        self.keys = keys
+        self.log = EventLog(spark, self.path("log"), schema_of(table))
+        self.counts = VersionedTable(spark, self.path("counts"), StructType([*_columns(table, *keys), StructField("count", LONG)]))
 
     def process(self, batch, batch_id):
-        rows = self.log.land(batch.select("event_id", "type", "arrival_timestamp", "arrival_seq"), batch_id)
-        fresh = rows.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
-        merged = self.counts.read(before=batch_id).unionByName(fresh).groupBy("type").agg(
+        rows = self.log.land(batch.select(*self.log.row_schema.fieldNames()), batch_id)
+        fresh = rows.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("count"))
+        merged = self.counts.read(before=batch_id).unionByName(fresh).groupBy(*self.keys).agg(
             F.sum("count").cast("long").alias("count"))
         self.counts.write(merged, batch_id)
 

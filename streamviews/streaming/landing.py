@@ -14,7 +14,7 @@ from typing import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from streamviews.functions.times import utc_date
 from streamviews.streaming.storage import BATCH, append_batch, path_exists
@@ -22,17 +22,27 @@ from streamviews.streaming.storage import BATCH, append_batch, path_exists
 SEQ = "arrival_seq"
 
 
-def coerce_by_position(df: DataFrame, schema: StructType) -> tuple[DataFrame, Column]:
-    """Rename columns by position and coerce each to its declared type.
-
-    Returns the coerced frame and a column that is true for rows where a
-    non-NULL input value could not be read as its declared type."""
+def typed_by_position(df: DataFrame, schema: StructType, longest: int | None = None) -> tuple[list[Column], Column]:
+    """The columns of ``df`` renamed by position and read as their declared
+    types, and a column that is true for rows with a value that does not fit:
+    one that cannot be read, or a text of over ``longest`` characters.  Times
+    given as text are in UTC and name no zone."""
     cols, bad = [], F.lit(False)
-    for src, field in zip(df.columns, schema.fields):
+    for (src, kind), field in zip(df.dtypes, schema.fields):
         raw = F.col(f"`{src}`")
-        typed = raw.try_cast(field.dataType)
+        in_utc = kind == "string" and isinstance(field.dataType, TimestampType)
+        typed = (F.concat(raw, F.lit("Z")) if in_utc else raw).try_cast(field.dataType)
         cols.append(typed.alias(field.name))
         bad = bad | (raw.isNotNull() & typed.isNull())
+        if longest is not None and isinstance(field.dataType, StringType):
+            bad = bad | F.coalesce(F.length(typed) > longest, F.lit(False))
+    return cols, bad
+
+
+def coerce_by_position(df: DataFrame, schema: StructType) -> tuple[DataFrame, Column]:
+    """``df`` with its columns as :func:`typed_by_position` reads them, and
+    the column that is true for rows that do not fit."""
+    cols, bad = typed_by_position(df, schema)
     return df.select(*cols, bad.alias("__unfit")), F.col("__unfit")
 
 
@@ -74,9 +84,23 @@ class EventLog:
                     .select(self.date_column, "arrival_timestamp", SEQ)
                 )
                 rows = rows.join(stored, [self.date_column, "arrival_timestamp", SEQ], "left_anti")
+        # Ranges of about equal size: a date gets few files, a large one several.
+        rows = rows.repartitionByRange(self.date_column, "arrival_timestamp", SEQ)
         append_batch(rows, self.path, batch_id, partition_by=(self.date_column,))
         return self.batch_rows(batch_id)
 
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` without records that an earlier batch landed, told by
+        their number alone, for sources whose copies get another stamp.  Only
+        the stored numbers in the span of the batch's are read."""
+        if not path_exists(self.spark, self.path):
+            return rows
+        lo, hi = rows.agg(F.min(SEQ), F.max(SEQ)).first()
+        if lo is None:
+            return rows
+        landed = self._stored().where((F.col(BATCH) < batch_id) & F.col(SEQ).between(lo, hi))
+        return rows.join(landed.select(SEQ), SEQ, "left_anti").select(rows.columns)
+
     def batch_rows(self, batch_id: int) -> DataFrame:
         """Rows that batch ``batch_id`` landed; only that batch's folders are listed."""
         pattern = f"{self.path}/{self.date_column}=*/{BATCH}={batch_id}"
