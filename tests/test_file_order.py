@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from compare import rows_of_spark
-from conftest import at
+from landed import at
 
 from streamviews.plans import machine_status, signins, succession, time_events
 from streamviews.sources.tables import read_stream

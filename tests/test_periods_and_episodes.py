@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from conftest import at
+from landed import at
 from streamviews.plans import begin_end, machine_status
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import BASE, at
+from landed import BASE, at
 from test_streaming import rows_of_spark
 
 from streamviews.plans import continuous, products, signins, time_events, timed_ids, type_events

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import at
+from landed import at
 from streamviews.plans import (
     begin_end,
     machine_status,

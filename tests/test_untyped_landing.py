@@ -3,7 +3,7 @@ once; those that do not fit are set aside."""
 
 import os
 
-from conftest import at
+from landed import at
 from streamviews.sources.workdir import new_run_dir
 from streamviews.streaming.jobs import UntypedIngestJob
 
