@@ -5,7 +5,7 @@ suffix tree over the words of all documents: its leaves are the suffixes that
 start with the passage.
 
 Only some suffixes can lie below such a node.  Every window of 20 words has an
-anchor, its smallest hash of ten words in a row; equal windows have equal
+anchor, its smallest hash of eight words in a row; equal windows have equal
 anchors, so windows whose anchor occurs once are left out.  The suffixes at
 the other windows are split by prefixes of varying length into parts of about
 equal size: they are dealt by ranges of their leading words, so a frequent
@@ -13,8 +13,10 @@ prefix is split by the words that follow it.  Each part is sorted, which lays
 out its subtree with the leaves of a node side by side, the earliest first.
 The part is read in one sweep and never held in memory.
 
-Later occurrences that one task finds by itself are told as such at once, so a
-passage with very many copies does not meet in one part.
+Texts that equal an earlier one are left out, too; all their windows occurred
+before.  So did those that one task finds to be later occurrences by itself.
+They are told as such at once, so a passage with very many copies does not
+meet in one part.
 """
 
 from __future__ import annotations
@@ -31,10 +33,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from streamviews.llm.corpus import read_corpus
 
 PASSAGE = 20  # words of the shortest passage that is removed
-STEP = 10  # words that one branch of the tree spans, and those of an anchor
+STEP = PASSAGE // 2  # words that one branch of the tree spans
+ANCHOR = 8  # words of an anchor
 HELD = 1_000_000  # anchors or suffixes that a task compares by itself
 PART = 500_000  # anchors of a bucket
 
+_FACTOR = 0x9E3779B97F4A7C15
+_UPPER = np.uint64(0xFFFFFFFF00000000)
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -42,25 +48,39 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def steps(text: bytes | None) -> np.ndarray:
-    """Hash of the ten words from each word on; none if no passage fits."""
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """Hash of each word; none if no passage fits."""
     words = (text or b"").split()
     if len(words) < PASSAGE:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = len(h) - STEP + 1
-    total = np.zeros(n, np.uint64)
-    for i in range(STEP):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n]
-    return _mixed(total)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _joined(h: np.ndarray, n: int) -> np.ndarray:
+    if n == 1:
+        return h
+    half = _joined(h, n // 2)
+    both = half[: -(n // 2)] * np.uint64(pow(_FACTOR, n // 2, 2**64)) + half[n // 2 :]
+    return both if n % 2 == 0 else both[:-1] * np.uint64(_FACTOR) + h[n - 1 :]
 
 
-def anchors(hashes: np.ndarray) -> np.ndarray:
-    """The place of each window's anchor."""
-    choice = PASSAGE - STEP + 1
+def in_a_row(h: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each word on."""
+    return _mixed(_joined(h, n)) if len(h) >= n else np.zeros(0, np.uint64)
+
+
+def anchors(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window of each anchor, and the anchors.  Of equally small
+    ones a window's anchor is the leftmost."""
+    hashes, span, choice = in_a_row(h, ANCHOR), 1, PASSAGE - ANCHOR + 1
     if len(hashes) < choice:
-        return np.zeros(0, np.int64)
-    return np.lib.stride_tricks.sliding_window_view(hashes, choice).argmin(axis=1) + np.arange(len(hashes) - choice + 1)
+        return np.zeros(0, np.int32), hashes[:0]
+    least = hashes & _UPPER | np.arange(len(hashes), dtype=np.uint64)
+    while span < choice:
+        more = min(span, choice - span)
+        least, span = np.minimum(least[:-more], least[more:]), span + more
+    windows = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return windows.astype(np.int32), hashes[(least[windows] & ~_UPPER).astype(np.int64)]
 
 
 def _later(columns: list[np.ndarray], keys: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +106,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def repeated_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """``doc`` and ``places``: its anchors that occur elsewhere, too.
+    """``doc`` and ``place``: its anchors that occur again somewhere.
 
     Anchors travel in packed arrays.  Of those that a task meets several times
     it sends one and reports all.
@@ -112,10 +132,9 @@ def repeated_anchors(texts: DataFrame, buckets: int) -> DataFrame:
 
         for batch in batches:
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                hashes = steps(body)
-                places = np.unique(anchors(hashes)).astype(np.int32)
+                places, keys = anchors(word_hashes(body))
                 if len(places):
-                    found.append((hashes[places], np.full(len(places), doc, np.int64), places))
+                    found.append((keys, np.full(len(places), doc, np.int64), places))
                     held += len(places)
                 if held >= HELD:
                     yield from send()
@@ -130,11 +149,17 @@ def repeated_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             order, _, run = _later([keys], 1)
             several = order[np.bincount(run)[run] > 1]
             docs, places = docs[several], places[several]
-        order, first, _ = _later([docs], 1)
-        offsets = np.append(first, len(order)).astype(np.int32)
-        return pa.table({"doc": docs[order[first]], "places": pa.ListArray.from_arrays(pa.array(offsets), pa.array(places[order]))})
+        return pa.table({"doc": docs, "place": places})
+
+    return texts.mapInArrow(find, _PACKED).groupBy("bucket").applyInArrow(meet, "doc long, place int")
 
-    return texts.mapInArrow(find, _PACKED).groupBy("bucket").applyInArrow(meet, "doc long, places array<int>")
+
+def copies(texts: DataFrame) -> DataFrame:
+    """``doc`` of the texts that equal one with a smaller id, with the
+    ``place`` -1."""
+    hashed = texts.select("doc", F.sha2("body", 256).alias("hash"))
+    firsts = hashed.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    return hashed.join(firsts, "hash").filter("doc > first").select("doc", F.lit(-1).alias("place"))
 
 
 _SUFFIX = "upper long, lower long, doc long, start int, n int"
@@ -142,41 +167,56 @@ _SUFFIX = "upper long, lower long, doc long, start int, n int"
 
 def suffixes(texts: DataFrame) -> DataFrame:
     """The suffixes at windows whose anchor repeats: the hashes of their first
-    and next ten words, and where they start.  Windows that this task has met
-    before come as runs of ``n`` starts, with hashes that mean nothing."""
+    and next ten words, and where they start.  Windows known to have occurred
+    before, in this task or as part of a copied text, come as runs of ``n``
+    starts, with hashes that mean nothing."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
+        names = [c.split()[0] for c in _SUFFIX.split(", ")]
 
         def send() -> pa.RecordBatch:
+            found.sort(key=lambda f: f[2][0])  # ids ascend, so that equal windows stay in order
             columns = [np.concatenate([f[i] for f in found]) for i in range(4)]
-            order, first, run = _later(columns, 2)
+            order, first, run = _later(columns[:2], 2)
             upper, lower, doc, start = (c[order] for c in columns)
             again = (doc != doc[first[run]]) | (start != start[first[run]])
-            known = np.lexsort((start[again], doc[again]))
-            d, s = doc[again][known], start[again][known]
-            heads = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)])) if len(d) else np.zeros(0, np.int64)
-            runs = np.diff(np.append(heads, len(d)))
-            d, s = d[heads], s[heads]
-            spread = _mixed(d.view(np.uint64) + s.astype(np.uint64)).view(np.int64)
-            one = np.zeros(len(first), np.int32)
-            parts = (upper[first], spread), (lower[first], spread), (doc[first], d), (start[first], s), (one, runs.astype(np.int32))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in parts], names=["upper", "lower", "doc", "start", "n"])
+            again = np.sort(order[again])
+            d, s = columns[2][again], columns[3][again]
+            heads = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)])[: len(d)])
+            known = runs(d[heads], s[heads], np.diff(np.append(heads, len(d))))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in zip((upper[first], lower[first], doc[first], start[first], np.zeros(len(first), np.int32)), known, strict=True)],
+                names=names,
+            )
+
+        def runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+            spread = _mixed(doc.view(np.uint64) + start.astype(np.uint64)).view(np.int64)
+            return [spread, spread, doc, start, n.astype(np.int32)]
 
         for batch in batches:
+            copied = []
             for doc, body, places in zip(
                 batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True
             ):
                 if places is None:
                     continue
-                hashes = steps(body)
-                start = np.flatnonzero(np.isin(anchors(hashes), np.concatenate(places))).astype(np.int32)
-                hashes = hashes.view(np.int64)
-                found.append((hashes[start], hashes[start + STEP], np.full(len(start), doc, np.int64), start))
+                if -1 in places:
+                    copied.append((doc, len(body.split()) - PASSAGE + 1))
+                    continue
+                h = word_hashes(body)
+                heads, _ = anchors(h)
+                start = np.flatnonzero(np.repeat(np.isin(heads, places), np.diff(np.append(heads, len(h) - PASSAGE + 1)))).astype(np.int32)
+                ten = in_a_row(h, STEP).view(np.int64)
+                found.append((ten[start], ten[start + STEP], np.full(len(start), doc, np.int64), start))
                 held += len(start)
                 if held >= HELD:
                     yield send()
                     found, held = [], 0
+            copied = np.array([c for c in copied if c[1] > 0], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in runs(copied[:, 0].copy(), np.zeros(len(copied), np.int32), copied[:, 1])], names=names
+            )
         if held:
             yield send()
 
@@ -212,7 +252,8 @@ def passages(texts: DataFrame) -> DataFrame:
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     buckets = max(parts, math.ceil(size / 30 / PART))  # about 30 bytes of text an anchor
-    repeated = repeated_anchors(texts.dropna(), buckets).groupBy("doc").agg(F.collect_list("places").alias("places"))
+    known = texts.dropna()
+    repeated = repeated_anchors(known, buckets).union(copies(known)).groupBy("doc").agg(F.collect_list("place").alias("places"))
     tree = suffixes(texts.join(repeated, "doc", "left")).repartitionByRange(buckets, "upper", "lower").sortWithinPartitions("upper", "lower", "doc", "start")
     return later_occurrences(tree).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
