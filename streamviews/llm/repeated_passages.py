@@ -199,7 +199,7 @@ def suffixes(texts: DataFrame) -> DataFrame:
             for doc, body, places in zip(
                 batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True
             ):
-                if places is None:
+                if places is None or body is None:
                     continue
                 if -1 in places:
                     copied.append((doc, len(body.split()) - PASSAGE + 1))
@@ -208,8 +208,9 @@ def suffixes(texts: DataFrame) -> DataFrame:
                 heads, _ = anchors(h)
                 start = np.flatnonzero(np.repeat(np.isin(heads, places), np.diff(np.append(heads, len(h) - PASSAGE + 1)))).astype(np.int32)
                 ten = in_a_row(h, STEP).view(np.int64)
-                found.append((ten[start], ten[start + STEP], np.full(len(start), doc, np.int64), start))
-                held += len(start)
+                if len(start):
+                    found.append((ten[start], ten[start + STEP], np.full(len(start), doc, np.int64), start))
+                    held += len(start)
                 if held >= HELD:
                     yield send()
                     found, held = [], 0
@@ -264,8 +265,9 @@ def without(text: str | None, runs: list[dict] | None) -> tuple[list[bytes], int
     if not runs:
         return words, len(words)
     edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, [r["start"] for r in runs], 1)
-    np.add.at(edges, [r["start"] + r["n"] + PASSAGE - 1 for r in runs], -1)
+    start, n = (np.array([r[c] for r in runs]) for c in ("start", "n"))
+    np.add.at(edges, np.minimum(start, len(words)), 1)
+    np.add.at(edges, np.minimum(start + n + PASSAGE - 1, len(words)), -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)], len(words)
 
 
@@ -275,8 +277,8 @@ def repeated_passage_report(docs: DataFrame, id: str = "doc_id", text: str = "te
     and the SHA-256 of the other words joined by spaces.
 
     Rows with a NULL id keep all words and take no part; NULL texts have no
-    words.  Rows that repeat an id are taken for one document: equal ones stay
-    alike.
+    words.  Rows that repeat an id are taken for one document: what repeats in
+    one of them goes at the same places in all.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

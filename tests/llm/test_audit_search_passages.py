@@ -138,6 +138,13 @@ def test_repeated_passages_equal_brute_force(spark, corpus, corpus_rows, monkeyp
     assert got == cut(enumerate(texts))
 
 
+def test_rows_that_repeat_an_id_count_as_one(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, long), (1, long), (2, long), (2, "short"), (2, None), (3, long[:90])], "doc_id long, text string")
+    got = sorted(tuple(r)[:3] for r in repeated_passages.repeated_passage_report(docs).collect())
+    assert got == [(1, 60, 0), (1, 60, 0), (2, 0, 0), (2, 1, 1), (2, 60, 60), (3, 25, 25)]
+
+
 def test_empty_tables(spark, empty, corpus):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.filter_audit(empty, labels).count() == 0
