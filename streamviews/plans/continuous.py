@@ -26,6 +26,8 @@ from streamviews.operators.windows import trailing
 from streamviews.sources.schemas import schema_of
 from streamviews.sources.tables import read_stream
 from streamviews.sources.workdir import new_run_dir
+from streamviews.streaming.expiry import TrailingCountJob
+from streamviews.streaming.intake import FileIntakeJob
 from streamviews.streaming.jobs import (
     CountChangeExportJob,
     IdSuccessionJob,
@@ -39,6 +41,7 @@ from streamviews.streaming.jobs import (
     UntypedIngestJob,
     WindowedLogJob,
 )
+from streamviews.streaming.shared_views import SharedViewsJob, view_records
 from streamviews.streaming.storage import path_exists, run_to_end
 
 
@@ -68,6 +71,13 @@ def land_untyped_records(spark: SparkSession, records: DataFrame, table: str) ->
     return job.log.read().select(*schema_of(table).fieldNames())
 
 
+def land_status_files(spark: SparkSession, files: str) -> DataFrame:
+    """What became of each day's files of status events in a folder."""
+    job = FileIntakeJob(spark, new_run_dir(spark, "status_files_log"), "status_events")
+    job.take(files)
+    return job.days()
+
+
 # --------------------------------------------------------------------------- machine status
 
 def _status_job(spark, root) -> StatusTimelineJob:
@@ -176,6 +186,13 @@ def type_views_fanout(spark: SparkSession, root: str, k: int = 3, lookups=DEFAUL
     )
 
 
+def shared_view_store(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of three views from one table of JSON-like rows."""
+    job = SharedViewsJob(spark, new_run_dir(spark, "shared_views"))
+    job.run(view_records(*(read_stream(spark, root, t) for t in ("product_checks", "type_events", "status_events"))))
+    return job.rows().select("view_name", "row_id", F.to_json("data").alias("data"), "updated_at")
+
+
 # --------------------------------------------------------------------------- windows over logs
 
 def last_status_per_minute_stream(spark: SparkSession, root: str, width="24 hours", as_of=None) -> DataFrame:
@@ -216,12 +233,14 @@ def _count_export_job(spark, root, width="1 minute") -> CountChangeExportJob:
     return job
 
 
-def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Every time event keyed by its stable row id, forwarded as a durable
-    stream (a file sink with exactly-once commits) for later jobs."""
-    folder = new_run_dir(spark, "time_events_row_ids")
+KEYED_EVENTS = StructType([StructField("row_id", StringType()), *schema_of("time_events").fields])
+
+
+def forward_keyed_events(spark: SparkSession, events: DataFrame, folder: str) -> str:
+    """Write every time event of a stream with its stable row id to a durable
+    stream (a file sink with exactly-once commits); returns its path."""
     q = (
-        add_row_ids(read_stream(spark, root, "time_events"))
+        add_row_ids(events)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/keyed")
@@ -229,9 +248,28 @@ def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     run_to_end(q)
-    keyed = StructType([StructField("row_id", StringType())] + list(schema_of("time_events").fields))
-    return spark.read.schema(keyed).parquet(f"{folder}/keyed") if path_exists(spark, f"{folder}/keyed") \
-        else spark.createDataFrame([], keyed)
+    return f"{folder}/keyed"
+
+
+def time_events_row_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every time event keyed by its stable row id, forwarded for later jobs."""
+    keyed = forward_keyed_events(spark, read_stream(spark, root, "time_events"), new_run_dir(spark, "time_events_row_ids"))
+    return spark.read.schema(KEYED_EVENTS).parquet(keyed) if path_exists(spark, keyed) else spark.createDataFrame([], KEYED_EVENTS)
+
+
+def activity_bursts(spark: SparkSession, root: str, width="5 minutes") -> DataFrame:
+    """Unbroken times in which a machine sent events of a type, each event
+    counting for ``width``.  A second job reads the keyed stream that the
+    first one forwards, and reports a burst once it has run out."""
+    folder = new_run_dir(spark, "activity_bursts")
+    keyed = forward_keyed_events(spark, read_stream(spark, root, "time_events"), folder)
+    keys = StructType(KEYED_EVENTS.fields[:3])
+    job = TrailingCountJob(spark, f"{folder}/bursts", keys, width)
+    last = greatest_micros(spark.read.schema(KEYED_EVENTS).parquet(keyed)) if path_exists(spark, keyed) else None
+    if last is not None:
+        job.tick(last + job.width + job.late + 1000)  # all bursts have ended by then; timers count in milliseconds
+        job.run(spark.readStream.schema(KEYED_EVENTS).parquet(keyed))
+    return job.bursts()
 
 
 def type_count_change_export(spark: SparkSession, root: str, width="1 minute", as_of=None) -> DataFrame:
@@ -297,3 +335,14 @@ cur AS (SELECT machine_name, arg_max_null(status, (event_timestamp, arrival_time
 SELECT cur.machine_name AS machine, cur.status, cur.start, coalesce(changed.at, cur.first_at) AS updated_at
 FROM cur LEFT JOIN changed ON cur.machine_name IS NOT DISTINCT FROM changed.machine_name
 """
+
+ACTIVITY_BURSTS_SQL = f"""
+WITH d AS (SELECT DISTINCT row_id, machine_uuid, type, arrival_timestamp AS t, arrival_seq FROM ({TIME_EVENTS_ROW_IDS_SQL})),
+s AS (SELECT *, count(*) OVER (PARTITION BY machine_uuid, type ORDER BY t
+                               RANGE BETWEEN INTERVAL '299.999999 seconds' PRECEDING AND CURRENT ROW) AS live,
+             lag(t) OVER (PARTITION BY machine_uuid, type ORDER BY t, arrival_seq) AS before FROM d),
+b AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR t > before + INTERVAL '5 minutes')
+                OVER (PARTITION BY machine_uuid, type ORDER BY t, arrival_seq) AS burst FROM s)
+SELECT row_id, machine_uuid, type, min(t) AS start, max(t) + INTERVAL '5 minutes' AS "end", count(*) AS events, max(live) AS peak
+FROM b GROUP BY row_id, machine_uuid, type, burst
+"""
