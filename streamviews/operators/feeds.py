@@ -58,7 +58,7 @@ def window_count_changes(
     copy removal, if given, sizes the scan's chunks without recomputing it."""
     deltas = signed_deltas(records, keys, width).where((F.col("delta") != 0) & (F.col("t") <= until))
     fed = running(deltas, keys, ["t"], F.col("delta"), "new_count", how="sum", inclusive=True,
-                  chunk_rows=chunk_rows, size_from=(raw if raw is not None else records, ARRIVAL, 2))
+                  chunk_rows=chunk_rows, size_from=(raw if raw is not None else records, 2))
     return fed.withColumn("old_count", F.col("new_count") - F.col("delta"))
 
 
@@ -72,7 +72,7 @@ def running_counts(
 ) -> DataFrame:
     """Inclusive running count of each key's records in ``order``; ``raw``
     (the records before copy removal) sizes the chunks if given."""
-    size_from = (raw, order[0], 1) if raw is not None else None
+    size_from = (raw, 1) if raw is not None else None
     return running(records, keys, order, F.lit(1).cast("long"), out, how="sum", inclusive=True,
                    chunk_rows=chunk_rows, size_from=size_from)
 

@@ -12,10 +12,11 @@ chunks.  It is computed on the small table of per-chunk summaries and joined
 in as one extra leading row per chunk (a union, not a join), so the big table
 is shuffled once, on ``(key, chunk)``.
 
-Each key is cut by its own density, so a hot key does not chop up the others:
-a key that fits one chunk stays whole.  Chunks follow time; where a single
-second holds too many records of a key, they follow the arrival stamp and the
-record number behind it.
+Only keys that hold more than a chunk are cut, each by its own density: into
+spans of time that hold half a chunk on average, and a span that holds too
+much into parts of about a chunk.  An instant with more records than that is
+cut by record number.  So a burst adds the chunks it needs and no more, and
+where no key is that large, the scan is a plain window per key.
 """
 
 from __future__ import annotations
@@ -30,44 +31,56 @@ CHUNK_ROWS = 2_000_000
 _V = "__scan_value"
 _CHUNK = "__scan_chunk"
 _REAL = "__scan_real"
-_CUT = "__scan_cut"
+_ALL = "__scan_all"
 
 _AGGS = {"max": F.max, "sum": F.sum}
+_PLACE = ("span", "part", "instant", "number")
 
 
-def chunk_seconds(df: DataFrame, keys: Sequence[str], time_col: str, chunk_rows: int) -> DataFrame:
-    """For each key with more than ``chunk_rows`` rows, how many seconds
-    never hold more than that (``seconds``, 0 if a single one does)."""
-    second = F.floor(F.unix_micros(time_col) / 1_000_000).alias("__second")
-    per_second = df.groupBy(*keys, second).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_second.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("n").alias("peak"))
-    return per_key.where(F.col("n") > chunk_rows).select(*keys, F.floor(F.lit(chunk_rows) / F.col("peak")).alias("seconds"))
+def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the key that has most."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
 
 
-def _chunk(seconds: Column, order: Sequence[str], chunk_rows: int) -> Column:
-    micros = F.unix_micros(order[0])
-    number = F.floor(F.col(order[1]) / chunk_rows) if len(order) > 1 else F.lit(0).cast("long")
-    pair = lambda a, b: F.struct(a.cast("long").alias("time"), b.cast("long").alias("number"))
-    return (
-        F.when(seconds.isNull(), pair(F.lit(0), F.lit(0)))
-        .when(seconds > 0, pair(F.floor(micros / (seconds * 1_000_000)), F.lit(0)))
-        .otherwise(pair(micros, number))
-    )
+def _beside(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the columns of a small table; NULL keys are equal.  The
+    tables here have at most two rows per chunk."""
+    other = {k: f"__scan_{i}" for i, k in enumerate(keys)}
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in other.items()]
+    return df.join(F.broadcast(table.withColumnsRenamed(other)), same, "left").drop(*other.values())
 
 
-def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int,
-            size_from: tuple | None = None) -> DataFrame:
+def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
     """``df`` with the chunk of each row, ascending in ``order`` within a key."""
-    sized, time_col, per_record = size_from or (df, order[0], 1)
-    cuts = chunk_seconds(sized, keys, time_col, max(1, chunk_rows // per_record))
-    if not keys:
-        return df.withColumn(_CHUNK, _chunk(cuts.select("seconds").scalar(), order, chunk_rows))
-    names = [f"{_CUT}_{i}" for i in range(len(keys))]
-    cuts = cuts.toDF(*names, _CUT)
-    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names, strict=True)]
-    # Only keys with over chunk_rows rows are sent: at most rows / chunk_rows of them.
-    found = df.join(F.broadcast(cuts), same, "left")
-    return found.withColumn(_CHUNK, _chunk(F.col(_CUT), order, chunk_rows)).drop(*names, _CUT)
+    columns, by = df.columns, list(keys) or [_ALL]
+    rows = df.withColumn(_ALL, F.lit(0)).withColumn("__at", F.unix_micros(order[0]))
+    rows = rows.withColumn("__number", F.col(order[1]).cast("long") if len(order) > 1 else F.lit(0).cast("long"))
+    count, limit = F.count(F.lit(1)).alias("n"), F.lit(chunk_rows)
+
+    large = rows.groupBy(*by).agg(count, F.min("__at").alias("__from"), F.max("__at").alias("to")).where(F.col("n") > limit)
+    width = F.greatest(F.lit(1), F.floor((F.col("to") - F.col("__from") + 1) * limit.cast("double") / (2 * F.col("n"))))
+    rows = _beside(rows, large.select(*by, "__from", width.alias("__width")), by)
+    rows = rows.withColumn("__span", F.floor((F.col("__at") - F.col("__from")) / F.col("__width")))
+
+    by.append("__span")
+    full = rows.where(F.col("__span").isNotNull()).groupBy(*by).agg(count).where(F.col("n") > limit)
+    held = _beside(rows, full, by).where(F.col("n").isNotNull()).groupBy(*by, "__at").agg(
+        count, F.min("__number").alias("first"), F.max("__number").alias("last"))
+    in_span = Window.partitionBy(*by).orderBy("__at")
+    before = F.coalesce(F.sum("n").over(in_span.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    held = held.withColumn("part", F.floor(before / limit))
+    starts = F.when(F.col("part") > F.coalesce(F.lag("part").over(in_span), F.lit(-1)), F.col("__at"))
+    step = F.ceil((F.col("last") - F.col("first") + 1) * limit.cast("double") / F.col("n"))
+    busy = F.when(F.col("n") > limit, F.struct(F.col("__at").alias("at"), "first", step.alias("step")))
+    cuts = held.withColumn("starts", starts).groupBy(*by).agg(F.collect_list("starts").alias("__starts"), F.collect_list(busy).alias("__busy"))
+
+    rows = _beside(rows, cuts, by).withColumn("__hit", F.get(F.filter("__busy", lambda b: b["at"] == F.col("__at")), F.lit(0)))
+    place = (
+        F.col("__span"), F.size(F.filter("__starts", lambda s: s <= F.col("__at"))), F.col("__hit").isNotNull().cast("int"),
+        F.floor((F.col("__number") - F.col("__hit.first")) / F.col("__hit.step")),
+    )
+    chunk = F.struct(*(F.coalesce(p.cast("long"), F.lit(0).cast("long")).alias(n) for n, p in zip(_PLACE, place, strict=True)))
+    return rows.select(*columns, chunk.alias(_CHUNK))
 
 
 def running(
@@ -89,27 +102,35 @@ def running(
     number where several rows share one.  ``initial`` optionally holds a
     starting value per key (columns ``keys`` + ``value``), for example the
     state left by earlier micro-batches.  ``size_from`` = ``(raw_df,
-    time_col, rows_per_record)`` sizes the chunks from a cheaper input.
+    rows_per_record)`` tells from a cheaper input whether a key is large.
     """
     agg = _AGGS[how]
     keys = list(keys)
-    base = chunked(df.withColumn(_V, value), keys, order, chunk_rows, size_from)
-
-    parts = base.groupBy(*keys, _CHUNK).agg(agg(_V).alias(_V))
+    sized, per_record = size_from or (df, 1)
+    base = df.withColumn(_V, value)
+    parts = None
+    if largest_key(sized, keys) * per_record > chunk_rows:
+        base = chunked(base, keys, order, chunk_rows)
+        parts = base.groupBy(*keys, _CHUNK).agg(agg(_V).alias(_V))
+        by = [*keys, _CHUNK]
+    else:
+        by = keys
     if initial is not None:
-        first = F.lit(-(2**62)).cast("long")
-        parts = parts.unionByName(initial.select(
-            *keys, F.col("value").alias(_V), F.struct(first.alias("time"), first.alias("number")).alias(_CHUNK)))
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        parts.select(*keys, _CHUNK, agg(_V).over(before).alias(_V))
-        .where(F.col(_V).isNotNull())
-        .withColumn(_REAL, F.lit(False))
-    )
-
-    rows = base.withColumn(_REAL, F.lit(True)).unionByName(carry, allowMissingColumns=True)
+        initial = initial.select(*keys, F.col("value").alias(_V))
+    if parts is None:
+        carry = initial
+    else:
+        if initial is not None:
+            first = F.struct(*(F.lit(-(2**62)).cast("long").alias(n) for n in _PLACE))
+            parts = parts.unionByName(initial.withColumn(_CHUNK, first))
+        before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = parts.select(*keys, _CHUNK, agg(_V).over(before).alias(_V)).where(F.col(_V).isNotNull())
+
+    rows = base.withColumn(_REAL, F.lit(True))
+    if carry is not None:
+        rows = rows.unionByName(carry.withColumn(_REAL, F.lit(False)), allowMissingColumns=True)
     w = (
-        Window.partitionBy(*keys, _CHUNK)
+        Window.partitionBy(*by)
         .orderBy(F.col(_REAL), *[F.col(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )

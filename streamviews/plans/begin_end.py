@@ -168,7 +168,7 @@ def merged_status_periods(spark: SparkSession, root: str, chunk_rows: int = CHUN
     periods = begin_end_intervals(spark, root).where(F.col("end") >= F.col("start"))
     work_dir(spark)  # makes sure that there is a checkpoint folder
     starts = periods.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("periods")).checkpoint()
-    sized = (starts, "start", 1)
+    sized = (starts, 1)
     reached = running(starts, keys, ["start"], F.col("end"), "reached", inclusive=False, chunk_rows=chunk_rows, size_from=sized)
     opens = F.when(F.col("reached").isNull() | (F.col("start") > F.col("reached")), F.col("start"))
     return (

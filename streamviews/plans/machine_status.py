@@ -413,7 +413,7 @@ def maintenance_episodes(spark: SparkSession, root: str, opening: str = "MAINTEN
     changes = status_changes(ev, chunk_rows=chunk_rows).where(F.col("status").isin(opening, closing)).drop(PREV)
     closed = F.when(F.col("status") == closing, F.struct(*ARRIVAL_ORDER))
     since = running(changes, ["machine_name"], ARRIVAL_ORDER, closed, "since", inclusive=False, chunk_rows=chunk_rows,
-                    size_from=(ev, "arrival_timestamp", 1))
+                    size_from=(ev, 1))
     first = F.min(F.when(F.col("status") == opening, F.struct(*ARRIVAL_ORDER, "event_timestamp")))
     end = F.max(F.when(F.col("status") == closing, F.col("event_timestamp")))
     episodes = since.groupBy("machine_name", "since").agg(first.alias("first"), end.alias("end")).where("first is not null")

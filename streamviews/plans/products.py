@@ -126,7 +126,7 @@ def product_count_deltas_per_batch(spark: SparkSession, root: str, chunk_rows: i
         F.count(F.lit(1)).alias("diff")
     )
     fed = running(per_batch, ["ok"], ["batch_timestamp"], F.col("diff"), "new_count", how="sum",
-                  inclusive=True, chunk_rows=chunk_rows, size_from=(raw, "arrival_timestamp", 1))
+                  inclusive=True, chunk_rows=chunk_rows, size_from=(raw, 1))
     return fed.select(
         "ok", "batch_timestamp",
         null_if_zero(F.col("new_count") - F.col("diff")).alias("old_count"),

@@ -97,6 +97,19 @@ def test_chunks_are_bounded_in_a_burst_and_leave_small_keys_whole(spark):
     assert [n for (k, _), n in sizes.items() if k == "small"] == [200]
 
 
+def test_a_crowded_instant_adds_only_the_chunks_it_needs(spark):
+    # 20,000 rows over a day, and 3,000 in one instant, with other keys' numbers between theirs
+    spread = [("k", T0 + dt.timedelta(seconds=4 * i), 7 * i) for i in range(20_000)]
+    crowd = [("k", T0 + dt.timedelta(seconds=40_001), 70_001 + 7 * i) for i in range(3000)]
+    without = _chunk_sizes(spark.createDataFrame(spread, "k string, t timestamp, s long"), ["k"], 2000)
+    df = spark.createDataFrame(spread + crowd, "k string, t timestamp, s long")
+    sizes = _chunk_sizes(df, ["k"], 2000)
+    assert max(sizes.values()) <= 2000 and len(sizes) <= len(without) + 6
+    got = running(df, ["k"], ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=2000)
+    in_order = [s for _, _, s in sorted(spread + crowd, key=lambda r: r[1:])]
+    assert [r.s for r in got.orderBy("n").collect()] == in_order
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_one_key_with_one_stamp_is_cut_and_exact(spark, keys):
     df = spark.createDataFrame([("k", T0, i) for i in range(5000)], "k string, t timestamp, s long")
