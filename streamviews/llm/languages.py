@@ -10,7 +10,6 @@ language is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +24,6 @@ CENTROIDS = 4  # clusters per language
 TEXTS_PER_LANGUAGE = 400  # labelled texts a model is fitted on
 REJECTED_SHARE = 0.01  # of labelled texts that would be rejected
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def trigram_counts(text: str) -> np.ndarray:
     """Counts of hashed byte trigrams of the text in lower case, where
@@ -114,7 +111,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id: str = "doc_id",
         for batch in batches:
             texts = batch.column(1).to_pylist()
             names, scores = ["und"] * len(texts), [0.0] * len(texts)
-            known = [i for i, t in enumerate(texts) if t and m.languages and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if t and m.languages and any(map(str.isalpha, t))]
             rejected = [True] * len(texts)
             for at in range(0, len(known), 512):
                 some = known[at : at + 512]

@@ -49,14 +49,17 @@ PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 EXCEPTION_BONUS = 0.2  # what an exception opens up
 
 _EXPRESSION = re.compile(r"spdx-license-identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
+_VERSION = re.compile(r"-v?\d[\d.]*(-only|-or-later)?\+?$")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 _WORDS_ONLY = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256))
 
 
-def identifier_label(name: str) -> str | None:
+def identifier_label(name: str) -> str:
+    """The licence family of an identifier: one of the known labels, or for
+    any other licence its identifier without the version."""
     name = name.lower()
     fits = [k for k in IDENTIFIERS if name == k or name.startswith((k + "-", k + "v"))]
-    return IDENTIFIERS[max(fits, key=len)] if fits else None
+    return IDENTIFIERS[max(fits, key=len)] if fits else _VERSION.sub("", name)
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -102,22 +105,20 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     """Labels in an expression, and its openness: of alternatives the best,
     of joint terms the worst, of a licence with an exception a little more.
     None for an expression without a licence."""
-    labels: set[str] = set()
-    values: list[float] = []
+    found: list[tuple[set[str], float]] = []
     for token in to_postfix(expression):
         if token in PRECEDENCE:
-            if len(values) < 2:
+            if len(found) < 2:
                 break
-            right, left = values.pop(), values.pop()
-            values.append(
-                max(left, right) if token == "or" else min(left, right) if token == "and"
-                else min(1.0, left + EXCEPTION_BONUS)
-            )
+            (more, right), (labels, left) = found.pop(), found.pop()
+            if token == "with":  # what follows names an exception, not a licence
+                found.append((labels, min(1.0, left + EXCEPTION_BONUS)))
+            else:
+                found.append((labels | more, max(left, right) if token == "or" else min(left, right)))
         else:
             label = identifier_label(token)
-            labels |= {label} - {None}
-            values.append(OPENNESS.get(label, 0.0))
-    return (labels, values[-1]) if labels else None
+            found.append(({label}, OPENNESS.get(label, 0.0)))
+    return found[-1] if found else None
 
 
 @lru_cache(maxsize=1)
@@ -137,14 +138,18 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float]:
     base: set[str] = set()
     labels: set[str] = set()
     open_to: list[float] = []
-    tagged = False
+    tagged, counted, word = False, 0, 0
     for end, phrase in _automaton().iter(line):
         if phrase == TAG:
             tagged = True
             continue
         label = BASE_PHRASES.get(phrase)
         if label:
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            begin = end - len(phrase) - 1
+            # Notices come by their ends; one may begin before the last one counted.
+            word += line.count(" ", counted, begin) if begin >= counted else -line.count(" ", begin, counted)
+            counted = begin
+            starts.append(word)
             base.add(label)
         labels.add(label or PHRASES[phrase])
         open_to.append(OPENNESS[label or PHRASES[phrase]])

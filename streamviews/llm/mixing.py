@@ -11,6 +11,7 @@ so no step rewrites the corpus.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ from streamviews.llm.languages import DIMENSIONS, trigram_counts
 TEXTS_PER_DOMAIN = 400  # labelled documents the classifier is fitted on
 EVIDENCE = 40.0  # independent trigrams that a long text counts for
 SMOOTHING = 0.7  # default targets: natural shares to this power
-FEWEST, MOST = 1.0, 4.0  # bounds of a document's rate
+FEWEST, MOST = 1.0, math.inf  # bounds of a document's rate
 STEPS = 12
 NEAR_ONE = 0.01  # weight of staying near rate 1
 
@@ -39,6 +40,8 @@ class Mixture:
     fewest: float = FEWEST
     most: float = MOST
     steps: list[np.ndarray] = field(default_factory=list)
+    targets: np.ndarray | None = None  # share of the tokens that each domain should have
+    reached: np.ndarray | None = None  # and the share it has at the fitted rates
 
     def memberships(self, texts: list[str]) -> np.ndarray:
         """Probability of each domain per text; even for an empty text."""
@@ -148,6 +151,7 @@ def fit_mixture(
     for _ in range(STEPS):
         mixture.steps.append((current - wanted * size) / shares)
         current = domain_tokens() / total
+    mixture.targets, mixture.reached = wanted, current / current.sum()
     return mixture, members
 
 
@@ -166,7 +170,8 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each document should be used for a balanced language mix:
-    ``rate``, the ``copies`` drawn from it, and the likeliest ``domain``."""
+    ``rate``, the ``copies`` drawn from it, and the likeliest ``domain`` with
+    the share of the tokens that it should have and has at these rates."""
     docs = read_corpus(spark, root)
     mixture, members = fit_mixture(docs, labelled_domains(docs, read_corpus(spark, root, "labels")))
 
@@ -180,11 +185,12 @@ def document_rates(spark: SparkSession, root: str) -> DataFrame:
                 [
                     batch.column(0), batch.column(1), pa.array([mixture.domains[b] for b in best], pa.string()),
                     pa.array(p.max(axis=1) if len(p) else [], pa.float64()), pa.array(rates, pa.float64()), pa.array(copies(rates, ids, tokens), pa.int64()),
+                    *(pa.array(s[best] if s is not None else np.zeros(len(p)), pa.float64()) for s in (mixture.targets, mixture.reached)),
                 ],
-                names=["doc_id", "tokens", "domain", "membership", "rate", "copies"],
+                names=["doc_id", "tokens", "domain", "membership", "rate", "copies", "target_share", "reached_share"],
             )
 
-    return members.mapInArrow(rate, "doc_id long, tokens long, domain string, membership double, rate double, copies long")
+    return members.mapInArrow(rate, "doc_id long, tokens long, domain string, membership double, rate double, copies long, target_share double, reached_share double")
 
 
 def mix(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

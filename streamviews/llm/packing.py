@@ -16,6 +16,7 @@ pass, in blocks of bounded size, and never shuffled.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -41,6 +42,9 @@ PIECE_SCHEMA = (
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_LONG_SPACE = re.compile(r"\s{1000}")
+
+
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves
     and the other bytes as the characters from U+0100 on."""
@@ -54,7 +58,8 @@ class Encoder:
 
     Latin-1 texts take a faster library with the same vocabulary and split
     pattern; other texts, whose character classes the two libraries may know
-    from different Unicode versions, and texts with a special token's string
+    from different Unicode versions, texts with a special token's string, and
+    texts with long runs of white space, over which the faster library fails,
     take the tokenizer itself.
     """
 
@@ -72,7 +77,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         try:
             text.encode("latin-1")
-            latin = not any(s in text for s in self.special)
+            latin = not any(s in text for s in self.special) and not _LONG_SPACE.search(text)
         except UnicodeEncodeError:
             latin = False
         if latin:

@@ -47,41 +47,26 @@ def words_of(text: Column) -> Column:
 def repeated_window_words(words: Column) -> Column:
     """Words that lie in a 3-word window found at least twice in the text.
 
-    Each window becomes one number: its hash in the high bits, its place in
-    the low ones.  Sorted, equal windows are neighbours; the places of those
-    are sorted again and the words they cover are counted once.
+    Windows are sorted by their hashes, so equal ones are neighbours; the
+    places of those are sorted again and the words they cover counted once.
     """
 
-    def count(words: Column, bits: Column) -> Column:
+    def count(words: Column) -> Column:
         def window(first: Column, i: Column) -> Column:
-            h = F.xxhash64(first, F.get(words, i + 1), F.get(words, i + 2))
-            positive = F.call_function("shiftleft", h, bits).bitwiseAND(F.lit(2**63 - 1))
-            return positive.bitwiseOR(i.cast("long"))
-
-        def repeated(ordered: Column, places: Column) -> Column:
-            # Two numbers that differ in their places only are less than 2^bits apart.
-            return F.filter(
-                ordered,
-                lambda x, i: (F.get(ordered, i + 1).bitwiseXOR(x) < places)
-                | ((i > 0) & (F.get(ordered, i - 1).bitwiseXOR(x) < places)),
-            )
+            return F.struct(F.xxhash64(first, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
+
+        def repeated(ordered: Column) -> Column:
+            same = lambda x, i: F.get(ordered, i)["hash"] == x["hash"]
+            return F.filter(ordered, lambda x, i: same(x, i + 1) | same(x, i - 1))
 
         def covered(at: Column) -> Column:
             steps = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
             return F.aggregate(steps, F.lit(0).cast("long"), lambda total, s: total + s)
 
-        numbers = F.sort_array(F.transform(F.slice(words, F.lit(1), F.size(words) - 2), window))
-        places = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
-        return _let(
-            places,
-            lambda m: _let(
-                numbers, lambda n: _let(F.sort_array(F.transform(repeated(n, m), lambda x: x.bitwiseAND(m - 1))), covered)
-            ),
-        )
+        windows = F.sort_array(F.transform(F.slice(words, F.lit(1), F.size(words) - 2), window))
+        return _let(windows, lambda n: _let(F.sort_array(F.transform(repeated(n), lambda x: x["at"])), covered))
 
-    # Enough bits for every place in the text.
-    several = lambda w: _let(F.length(F.bin(F.size(w))), lambda bits: count(w, bits))
-    return _let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(several(w)))
+    return _let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(count(w)))
 
 
 def repeated_lines(text: Column) -> Column:

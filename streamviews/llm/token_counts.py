@@ -29,6 +29,7 @@ FREQUENT = 32_768  # entries of the broadcast table
 FREQUENT_PER_TASK = 4_096  # pre-tokens each task proposes for it
 COUNTED_AT_ONCE = 400_000  # distinct pre-tokens a task counts before it forgets the rarest
 CACHED = 400_000  # pre-tokens a worker remembers besides the frequent ones
+LONGEST = 40  # characters of a pre-token that is remembered
 
 
 @lru_cache(maxsize=2)
@@ -39,8 +40,9 @@ def _model(path: str) -> sentencepiece.SentencePieceProcessor:
 def pre_tokens(text: str) -> list[str] | None:
     """The text's pre-tokens: words with the space before them, and line
     starts with their newline.  None where runs of spaces, which have pieces
-    of their own, make the split inexact."""
-    if "  " in text or text.startswith(" "):
+    of their own, or the sign that the library puts for spaces make the split
+    inexact."""
+    if "  " in text or text.startswith(" ") or "\u2581" in text:
         return None
     return text.replace("\n", " \n").split(" ")
 
@@ -72,7 +74,9 @@ class TokenCounter:
             if len(self.known) + len(new) > CACHED + len(self.frequent):
                 self.known = dict(self.frequent)
                 new = list(set(words).difference(self.known))
-            self.known.update(lengths(self.model, new))
+            found = lengths(self.model, new)
+            self.known.update((w, n) for w, n in found.items() if len(w) <= LONGEST)
+            return sum(found[w] if w in found else self.known[w] for w in words)
         return sum(map(self.known.__getitem__, words))
 
 
@@ -83,7 +87,7 @@ def frequent_pre_tokens(docs: DataFrame, text: str = "text") -> list[str]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for t in texts_of(batch.column(0)):
-                seen.update(pre_tokens(t) or ())
+                seen.update([w for w in pre_tokens(t) or () if len(w) <= LONGEST])
                 if len(seen) > COUNTED_AT_ONCE:
                     seen = Counter(dict(seen.most_common(COUNTED_AT_ONCE // 4)))
         top = seen.most_common(FREQUENT_PER_TASK)

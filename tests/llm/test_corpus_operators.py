@@ -73,10 +73,27 @@ def test_licence_expressions():
     assert licenses.evaluate("MIT AND (GPL-2.0-only WITH Classpath-exception-2.0)") == ({"mit", "gpl"}, 0.5)
     assert licenses.to_postfix("A OR B AND C") == ["A", "B", "C", "and", "or"]
     assert licenses.evaluate("(MIT") == ({"mit"}, 0.9) and licenses.evaluate("and or )") is None
+    assert licenses.evaluate("EPL-2.0 OR Zlib") == ({"epl", "zlib"}, 0.0)
     words, base, first, last, labels, more, score = licenses.scan("See MIT license, mit License.\nSPDX-License-Identifier: ISC")
     assert (words, base, first, last, labels, more, score) == (9, 2, 1, 3, "mit", "isc,mit", 0.9)
 
 
+def test_licence_notices_equal_a_search_of_the_words(corpus, corpus_rows):
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    own = "x GNU General Public License, MIT license mit  LICENSE\nApache-License apache licenses mit license"
+
+    def want(text):
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        at = [(k, name) for k in range(len(w)) for p, name in phrases.items() if tuple(w[k : k + len(p)]) == p]
+        places = [k for k, _ in at]
+        return len(w), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({n for _, n in at}))
+
+    for text in (own, own * 40, "mit license " * 500):
+        assert licenses.scan(text)[:5] == want(text)
+    got = Counter(tuple(r)[:6] for r in licenses.scan_licenses(corpus).collect())
+    assert got == Counter((i, *want(t)) for i, t, *_ in corpus_rows)
+
+
 def test_packing_is_gapless_and_whole(corpus, corpus_rows):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     exact = Tokenizer.from_file(tokenizer)
@@ -99,7 +116,7 @@ def test_packing_is_gapless_and_whole(corpus, corpus_rows):
 
 def test_latin_texts_encode_alike():
     encoder = packing.Encoder(tokenizer_file("byte_bpe_50k.json"))
-    for text in (bytes(range(256)).decode("latin-1"), "a\x85b\xa0 c²³ ½\x1c\x1fx  \n\n y", "don't  I'LL   "):
+    for text in (bytes(range(256)).decode("latin-1"), "a\x85b\xa0 c²³ ½\x1c\x1fx  \n\n y", "don't  I'LL   ", "a" + " \n" * 600_000 + "b"):
         assert encoder.encode(text).tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
 
 
@@ -109,7 +126,7 @@ def test_token_counts_equal_the_tokenizer(corpus, corpus_rows):
     got = Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(corpus, path).collect())
     assert got == Counter((i, len((t or "").encode()), len(model.encode(t or ""))) for i, t, *_ in corpus_rows)
     counter = token_counts.TokenCounter(path, {})
-    for text in ("\n", " a", "a \nb", "a\n b ", "\n\n", "x\ty\r\nz", " "):
+    for text in ("\n", " a", "a \nb", "a\n b ", "\n\n", "x\ty\r\nz", " ", "a \u2581 b", "\u2581 ", "a " + "日本語" * 40 + " b a"):
         assert counter.count(text) == len(model.encode(text)), repr(text)
 
 
@@ -147,6 +164,14 @@ def test_held_out_languages(spark, stored):
     assert found.join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_texts_without_letters_have_no_language(spark, corpus):
+    model = languages.fit_languages(corpus)
+    texts = ["½ ² Ⅷ 12", "", None, "_ - 3", "ª"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in languages.predict_languages(docs, model).collect()}
+    assert [got[i] == "und" for i in range(4)] == [True] * 4 and got[4] is not None
+
+
 def test_quality_agrees_with_labels(spark, stored):
     """The style model sees labels of even ids only and is judged on the others."""
     docs, labels = (spark.read.parquet(f"{stored}/{t}.parquet") for t in ("documents", "labels"))
@@ -169,6 +194,14 @@ def test_mixture_reaches_its_targets(spark, stored):
     assert mixture.rates(p).min() >= 1
 
 
+def test_a_far_target_is_reached_and_reported(spark, stored):
+    docs, labels = (spark.read.parquet(f"{stored}/{t}.parquet") for t in ("documents", "labels"))
+    targets = {"en": 0.05, "de": 0.8, "fr": 0.1, "es": 0.05}
+    mixture, _ = mixing.fit_mixture(docs, mixing.labelled_domains(docs, labels), targets)
+    assert mixture.targets.tolist() == pytest.approx([targets[d] for d in mixture.domains])
+    assert np.abs(mixture.reached - mixture.targets).max() < 0.03
+
+
 def test_odd_and_empty_tables(corpus, empty):
     """Every operator takes NULLs, clashing columns and tables without rows."""
     tokenizer, pieces = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
