@@ -30,7 +30,8 @@ from streamviews.llm.corpus import read_corpus, store
 
 WORDS = 5
 SIMILAR = 75  # per cent of the union that two sets must share
-COUNTERS = 2**20  # hashed n-gram counters behind the global order
+COUNTER_BITS = 20, 24  # least and most hashed n-gram counters behind the global order, as powers of two
+COUNTED = 2_000_000  # n-grams that a task counts at once
 FRAGMENTS = 8  # pieces of the global order in which overlaps are counted
 POSTINGS = 1_000_000  # prefix n-grams looked through at once
 LONG_LIST = 50  # nodes at one n-gram from which nearest nodes are linked first
@@ -40,7 +41,7 @@ SPOTS = 2**23  # bits of the table that marks documents to compare
 SKETCH_WORDS = 8  # 64-bit words of a node's sketch
 
 _LEVEL_BITS = 6
-_COUNTER_SHIFT = np.uint64(64 - 20)
+_COUNTER_PARTS = 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -73,20 +74,22 @@ class Order:
     """The global order: the level of an n-gram's counter (its frequency on
     a log scale), then its hash."""
 
-    def __init__(self, counts: np.ndarray):
-        self.levels = np.ceil(np.log2(np.maximum(counts, 1))).astype(np.uint64)
-        usual = int(np.median(self.levels[counts > 0])) if counts.any() else 0
+    def __init__(self, levels: np.ndarray, counters: np.ndarray, uses: np.ndarray):
+        """``levels``: of each counter; ``counters`` and ``uses``: how many
+        counters and n-grams are at each level."""
+        self.levels = levels
+        self.shift = np.uint64(64 - int(len(levels)).bit_length() + 1)
+        usual = int(np.searchsorted(np.cumsum(counters), counters.sum() / 2)) if counters.any() else 0
         self.usual = np.uint64((usual + 2) << (64 - _LEVEL_BITS))
-        self.cuts = self._cuts(counts)
+        self.cuts = self._cuts(uses)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each n-gram in the global order, ascending."""
-        level = self.levels[(hashes >> _COUNTER_SHIFT).astype(np.int64)]
+        level = self.levels[(hashes >> self.shift).astype(np.int64)].astype(np.uint64)
         return np.sort(level << np.uint64(64 - _LEVEL_BITS) | hashes >> np.uint64(_LEVEL_BITS))
 
-    def _cuts(self, counts: np.ndarray) -> np.ndarray:
+    def _cuts(self, by_level: np.ndarray) -> np.ndarray:
         """Keys that cut the order into fragments of about equal use."""
-        by_level = np.bincount(self.levels.astype(np.int64), weights=counts, minlength=2**_LEVEL_BITS)
         upto = np.concatenate([[0], np.cumsum(by_level)])
         cuts = []
         for i in range(1, FRAGMENTS):
@@ -103,35 +106,90 @@ class Order:
         return number - 2**63
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first, which packs well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
+
+
 def global_order(docs: DataFrame, text: str) -> tuple[Order, int]:
-    """The order of all n-grams of all texts, and how many there are.  The
-    counters have a fixed size whatever the corpus."""
-    part = COUNTERS // 64
+    """The order of all n-grams of all texts, and how many there are.
+
+    The table of counters grows with the texts, so that a counter stands for
+    few n-grams, up to 2^24 of one byte.  A larger corpus is ordered less
+    finely: more texts are compared, with the same result."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    bits = min(max(COUNTER_BITS[0], int(size // 6).bit_length()), COUNTER_BITS[1])
+    shift, part = np.uint64(64 - bits), 2**bits // _COUNTER_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        found, held = [], 0
+
+        def send() -> pa.RecordBatch:
+            at, n = np.unique(np.concatenate(found), return_counts=True)
+            ends = np.searchsorted(at, np.arange(1, _COUNTER_PARTS + 1) * part)
+            rows = [
+                (i, _planes(np.diff(at[s:e], prepend=i * part)), _planes(n[s:e]))
+                for i, (s, e) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if e > s
+            ]
+            parts, steps, counts = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps), pa.array(counts)], names=["part", "steps", "counts"])
+
         for batch in batches:
             for t in batch.column(0).to_pylist():
-                np.add.at(counts, (ngrams(t) >> _COUNTER_SHIFT).astype(np.int64), 1)
-        if counts.any():
-            yield from parts(dict(enumerate(counts.reshape(64, part))))
+                grams = ngrams(t)
+                if len(grams):
+                    found.append((grams >> shift).astype(np.int64))
+                    held += len(grams)
+                if held >= COUNTED:
+                    yield send()
+                    found, held = [], 0
+        if held:
+            yield send()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, c in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[i] = sums.get(i, 0) + np.frombuffer(c, np.int64)
-        yield from parts(sums)
+            for i, steps, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums.setdefault(i, np.zeros(part, np.int64))[np.cumsum(_numbers(steps))] += _numbers(counts)
+        for i, counts in sums.items():
+            levels = np.ceil(np.log2(np.maximum(counts, 1))).astype(np.uint8)
+            counters, uses = (np.bincount(levels, weights=w, minlength=2**_LEVEL_BITS).astype(np.int64) for w in (counts > 0, counts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int32()), *(pa.array([a.tobytes()]) for a in (levels, counters, uses))], names=["part", "levels", "counters", "uses"]
+            )
+
+    counted = docs.select(text).mapInArrow(count, "part int, steps binary, counts binary")
+    summed = counted.repartition(_COUNTER_PARTS, "part").mapInArrow(add, "part int, levels binary, counters binary, uses binary")
+    levels, counters, uses = np.zeros((_COUNTER_PARTS, part), np.uint8), *np.zeros((2, 2**_LEVEL_BITS), np.int64)
+    for r in summed.collect():
+        levels[r.part] = np.frombuffer(r.levels, np.uint8)
+        counters += np.frombuffer(r.counters, np.int64)
+        uses += np.frombuffer(r.uses, np.int64)
+    return Order(levels.reshape(-1), counters, uses), int(uses.sum())
+
 
-    def parts(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for i, c in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": pa.array([c.tobytes()], pa.binary())})
+def bit_table(spots: DataFrame) -> np.ndarray:
+    """Packed bits of which those numbered by the only column are set."""
+    part = SPOTS // _COUNTER_PARTS
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits: dict[int, np.ndarray] = {}
+        for batch in batches:
+            spot = batch.column(0).to_numpy()
+            for i in np.unique(spot // part).tolist():
+                bits.setdefault(i, np.zeros(part, bool))[spot[spot // part == i] % part] = True
+        for i, b in bits.items():
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([np.packbits(b).tobytes()])], names=["part", "bits"])
 
-    schema = "part int, counts binary"
-    counts = np.zeros((64, part), np.int64)
-    for r in docs.select(text).mapInArrow(count, schema).repartition(64, "part").mapInArrow(add, schema).collect():
-        counts[r.part] = np.frombuffer(r.counts, np.int64)
-    return Order(counts.reshape(-1)), int(counts.sum())
+    table = np.zeros((_COUNTER_PARTS, part // 8), np.uint8)
+    number = spots.columns[0]
+    for r in spots.repartition(_COUNTER_PARTS, F.floor(F.col(number) / part)).mapInArrow(mark, "part int, bits binary").collect():
+        table[r.part] |= np.frombuffer(r.bits, np.uint8)
+    return table.reshape(-1)
 
 
 _NODE = "doc_id long, n int, node long, sketch array<long>, wide binary"
@@ -264,10 +322,8 @@ def fragments(docs: DataFrame, wanted: DataFrame, order: Order, id: str, text: s
     The ids are known to tasks as a bit table of fixed size, so texts are not
     shuffled; a few other documents may pass it and find no pair.
     """
-    spots = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(SPOTS)).cast("int").alias("spot")).distinct()
-    table = np.zeros(SPOTS, bool)
-    table[[r.spot for r in spots.collect()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast((order, np.packbits(table)))
+    spots = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(SPOTS)).cast("int").alias("spot"))
+    shared = docs.sparkSession.sparkContext.broadcast((order, bit_table(spots)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, bits = shared.value
