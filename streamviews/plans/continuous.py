@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from streamviews.functions.times import as_interval, utc_date, width_micros
 from streamviews.operators.windows import greatest_micros, instant
 from streamviews.operators.frequency import lookup_columns
+from streamviews.operators.timelines import current_pairs
 from streamviews.plans.begin_end import pair_begins_ends
 from streamviews.plans.machine_status import _last_per_minute
 from streamviews.plans.time_events import TIME_EVENTS_ROW_IDS_SQL, add_row_ids, change_log_snapshot_from, row_id_column
@@ -216,6 +217,45 @@ def begin_end_stream(spark: SparkSession, root: str) -> DataFrame:
     return pair_begins_ends(begins.read(), ends.read()).drop("correlation_id")
 
 
+BOARD = """
+SELECT m.machine, s.status, s.start, (unix_micros(timestamp '{as_of}') - unix_micros(s.start)) / 1e6 AS age_seconds,
+       coalesce(r.records, 0) AS recent_events, coalesce(o.open_periods, 0) AS open_periods, o.open_since
+FROM (SELECT machine FROM machine_current_status UNION SELECT machine FROM machine_open_periods) m
+LEFT JOIN machine_current_status s ON s.machine <=> m.machine
+LEFT JOIN machine_recent_activity r ON r.machine <=> m.machine
+LEFT JOIN machine_open_periods o ON o.machine <=> m.machine
+"""
+
+
+def name_machine_views(spark: SparkSession, root: str, width="24 hours", as_of=None) -> int | None:
+    """Keep the logs of status events, begins and ends, and name three views
+    of them at ``as_of`` for SQL: ``machine_current_status``,
+    ``machine_recent_activity`` and ``machine_open_periods``.  Returns the
+    instant in epoch microseconds."""
+    jobs = [WindowedLogJob(spark, new_run_dir(spark, t), t) for t in ("status_events", "status_begins", "status_ends")]
+    for job in jobs:
+        job.run(read_stream(spark, root, job.table))
+    as_of = _micros(spark, as_of, max((a for j in jobs if (a := j.greatest_arrival()) is not None), default=None))
+    events, begins, ends = (j.read().where(F.col("arrival_timestamp") <= instant(as_of)) for j in jobs)
+    recent = trailing(jobs[0].read(None if as_of is None else as_of - width_micros(as_interval(width))), instant(as_of), as_interval(width))
+    ended = ends.select("correlation_id").distinct().withColumn("ended", F.lit(True))
+    still_open = F.col("ended").isNull()
+    current_pairs(events).createOrReplaceTempView("machine_current_status")
+    recent.groupBy(F.col("machine_name").alias("machine")).agg(F.count("*").alias("records")).createOrReplaceTempView("machine_recent_activity")
+    begins.join(ended, "correlation_id", "left").groupBy(F.col("machine_name").alias("machine")).agg(
+        F.count_if(still_open).alias("open_periods"), F.min(F.when(still_open, F.col("event_timestamp"))).alias("open_since")
+    ).createOrReplaceTempView("machine_open_periods")
+    return as_of
+
+
+def machine_board(spark: SparkSession, root: str, width="24 hours", as_of=None) -> DataFrame:
+    """Per machine its current status and the age of it, recent events, and
+    status periods without an end: one SQL query over named views."""
+    at = name_machine_views(spark, root, width, as_of)
+    shown = spark.range(1).select(instant(at).cast("string")).first()[0]
+    return spark.sql(BOARD.format(as_of=shown or "1970-01-01"))
+
+
 def product_quality_feed_buckets(spark: SparkSession, root: str, width="10 seconds",
                                  bucket="5 seconds", as_of=None) -> DataFrame:
     """Bucketed good/bad counts folded from the trailing window's change
@@ -346,3 +386,18 @@ b AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR t > before + INTERVAL '
 SELECT row_id, machine_uuid, type, min(t) AS start, max(t) + INTERVAL '5 minutes' AS "end", count(*) AS events, max(live) AS peak
 FROM b GROUP BY row_id, machine_uuid, type, burst
 """
+
+MACHINE_BOARD_SQL = """
+WITH t AS (SELECT max(a) AS now FROM (SELECT max(arrival_timestamp) AS a FROM status_events UNION ALL
+           SELECT max(arrival_timestamp) FROM status_begins UNION ALL SELECT max(arrival_timestamp) FROM status_ends)),
+e AS (SELECT DISTINCT * FROM status_events), b AS (SELECT DISTINCT * FROM status_begins),
+s AS (SELECT machine_name, max(event_timestamp) AS start, count(*) FILTER (WHERE arrival_timestamp > now - INTERVAL '24 hours') AS recent,
+             arg_max_null(status, (event_timestamp, arrival_timestamp, arrival_seq)) FILTER (WHERE event_timestamp IS NOT NULL) AS status
+      FROM e, t GROUP BY machine_name),
+o AS (SELECT machine_name, count(*) AS n, min(event_timestamp) AS since FROM b
+      WHERE NOT EXISTS (SELECT 1 FROM status_ends WHERE status_ends.correlation_id = b.correlation_id) GROUP BY machine_name),
+m AS (SELECT machine_name FROM e UNION SELECT machine_name FROM b)
+SELECT m.machine_name AS machine, s.status, s.start, (epoch_us(now) - epoch_us(s.start)) / 1e6 AS age_seconds,
+       coalesce(s.recent, 0) AS recent_events, coalesce(o.n, 0) AS open_periods, o.since AS open_since
+FROM t, m LEFT JOIN s ON m.machine_name IS NOT DISTINCT FROM s.machine_name LEFT JOIN o ON m.machine_name IS NOT DISTINCT FROM o.machine_name
+"""

@@ -498,6 +498,7 @@ class WindowedLogJob(StreamJob):
 
     def __init__(self, spark, folder, table: str, keep=None, date_of=None, date_column="arrival_date"):
         super().__init__(spark, folder)
+        self.table = table
         self.keep = keep
         self.log = EventLog(spark, self.path("log"), schema_of(table), date_of=date_of, date_column=date_column)
 

@@ -50,6 +50,7 @@ def test_query_matches_sql(spark, scale, fn, sql):
     (continuous.current_status_upsert, continuous.CURRENT_STATUS_UPSERT_SQL),
     (continuous.ingest_status_events, continuous.INGEST_STATUS_EVENTS_SQL),
     (continuous.type_counts_per_machine_stream, continuous.TYPE_COUNTS_PER_MACHINE_STREAM_SQL),
+    (continuous.machine_board, continuous.MACHINE_BOARD_SQL),
     (continuous.activity_bursts, continuous.ACTIVITY_BURSTS_SQL),
     (continuous.ingest_product_checks, continuous.INGEST_PRODUCT_CHECKS_SQL),
     (continuous.status_timeline_stream, machine_status.STATUS_INTERVALS_SQL),
