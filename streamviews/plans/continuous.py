@@ -227,7 +227,7 @@ LEFT JOIN machine_open_periods o ON o.machine <=> m.machine
 """
 
 
-def name_machine_views(spark: SparkSession, root: str, width="24 hours", as_of=None) -> int | None:
+def _name_machine_views(spark: SparkSession, root: str, width="24 hours", as_of=None) -> int | None:
     """Keep the logs of status events, begins and ends, and name three views
     of them at ``as_of`` for SQL: ``machine_current_status``,
     ``machine_recent_activity`` and ``machine_open_periods``.  Returns the
@@ -251,7 +251,7 @@ def name_machine_views(spark: SparkSession, root: str, width="24 hours", as_of=N
 def machine_board(spark: SparkSession, root: str, width="24 hours", as_of=None) -> DataFrame:
     """Per machine its current status and the age of it, recent events, and
     status periods without an end: one SQL query over named views."""
-    at = name_machine_views(spark, root, width, as_of)
+    at = _name_machine_views(spark, root, width, as_of)
     shown = spark.range(1).select(instant(at).cast("string")).first()[0]
     return spark.sql(BOARD.format(as_of=shown or "1970-01-01"))
 
