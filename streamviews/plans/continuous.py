@@ -44,6 +44,7 @@ from streamviews.streaming.jobs import (
 )
 from streamviews.streaming.shared_views import SharedViewsJob, view_records
 from streamviews.streaming.storage import path_exists, run_to_end
+from streamviews.streaming.totals import RunningTotalJob
 
 
 # --------------------------------------------------------------------------- landing
@@ -331,6 +332,13 @@ def _signin_job(spark, root, width="1 minute") -> SigninAuditJob:
     return job
 
 
+def total_signins_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of sign-ins, kept in the state of a streaming aggregation."""
+    job = RunningTotalJob(spark, new_run_dir(spark, "total_signins"), "user_signins")
+    job.run(read_stream(spark, root, "user_signins"))
+    return job.current()
+
+
 def typed_user_signins_stream(spark: SparkSession, root: str) -> DataFrame:
     """The typed sign-in log landed by the audit job (invalid ids quarantined)."""
     return _signin_job(spark, root).typed()

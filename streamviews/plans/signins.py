@@ -126,3 +126,26 @@ SELECT day, count(*) AS signins, count(DISTINCT user_id) AS users,
          SELECT 1 FROM u e WHERE e.user_id = u.user_id AND e.day < u.day)) AS new_users
 FROM u GROUP BY day
 """
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen in one week, how many are seen in each later
+    week, as a number and as a share.  Weeks start on Monday, UTC.
+
+    Sign-ins shrink to one row per user and week before users are compared."""
+    users = typed_rows(_signins(spark, root)).where(F.col("user_id").isNotNull())
+    weeks = users.select("user_id", F.trunc(utc_date(F.col("arrival_timestamp")), "week").alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    seen = weeks.withColumn("cohort", cohort).groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("week") == F.col("cohort"), F.col("users"))).over(Window.partitionBy("cohort"))
+    return seen.select("cohort", "week", "users", (F.col("users") / size).alias("share"))
+
+
+USER_RETENTION_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('week', arrival_timestamp AT TIME ZONE 'UTC') AS DATE) AS week
+           FROM ({TYPED_USER_SIGNINS_SQL}) WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort FROM u GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
+SELECT cohort, week, count(*) AS users, count(*) / any_value(size)::DOUBLE AS share
+FROM u JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, week
+"""

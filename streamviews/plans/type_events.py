@@ -105,3 +105,31 @@ SELECT day, CAST(rank AS INTEGER) AS rank, type, count FROM (
         FROM (SELECT DISTINCT * FROM type_events) WHERE type IS NOT NULL GROUP BY ALL))
 WHERE rank <= 3
 """
+
+
+def error_type_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each day's count per type against its daily mean over the ``days``
+    before: new types have no ratio, types that stopped have ratio 0.
+
+    Every daily count is added to its own day and to the days whose mean it
+    enters, so days without records need no filling."""
+    ev = _events(spark, root).withColumn("day", utc_date(F.col("arrival_timestamp")))
+    reach = ev.agg(F.date_add(F.min("day"), days).alias("first"), F.max("day").alias("last"))
+    counts = count_by(drop_copies(ev.where(F.col("type").isNotNull()).select("type", "day", "arrival_seq")), "day", "type")
+    shares = counts.select("type", "count", F.col("day").alias("of"), F.explode(
+        F.sequence("day", F.date_add("day", days))).alias("day"))
+    today = F.col("day") == F.col("of")
+    usual = F.sum(F.when(today, 0).otherwise(F.col("count"))) / F.lit(float(days))
+    trend = shares.join(F.broadcast(reach), F.col("day").between(F.col("first"), F.col("last"))).groupBy("day", "type").agg(
+        F.sum(F.when(today, F.col("count")).otherwise(0)).alias("count"), usual.alias("usual"))
+    return trend.withColumn("ratio", F.when(F.col("usual") > 0, F.col("count") / F.col("usual")))
+
+
+ERROR_TYPE_TREND_SQL = """
+WITH e AS (SELECT DISTINCT type, arrival_seq, CAST(arrival_timestamp AT TIME ZONE 'UTC' AS DATE) AS day FROM type_events),
+days AS (SELECT CAST(unnest(generate_series(min(day) + 7, max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+n AS (SELECT d.day, e.type, count(*) FILTER (WHERE e.day = d.day) AS count,
+             count(*) FILTER (WHERE e.day < d.day) / 7.0::DOUBLE AS usual
+      FROM days d JOIN e ON e.day BETWEEN d.day - 7 AND d.day WHERE e.type IS NOT NULL GROUP BY ALL)
+SELECT day, type, count, usual, CASE WHEN usual > 0 THEN count / usual END AS ratio FROM n
+"""

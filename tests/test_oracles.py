@@ -9,6 +9,7 @@ from compare import assert_same, duck
 from streamviews.plans import (
     begin_end,
     continuous,
+    late_records,
     machine_status,
     names,
     products,
@@ -19,7 +20,7 @@ from streamviews.plans import (
     type_events,
 )
 
-MODULES = [machine_status, begin_end, products, time_events, type_events, names, signins, succession, timed_ids]
+MODULES = [machine_status, begin_end, products, time_events, type_events, names, signins, succession, timed_ids, late_records]
 RENAMED = {"status_change_feed": "status_change_feed_batch"}
 
 
@@ -50,6 +51,7 @@ def test_query_matches_sql(spark, scale, fn, sql):
     (continuous.current_status_upsert, continuous.CURRENT_STATUS_UPSERT_SQL),
     (continuous.ingest_status_events, continuous.INGEST_STATUS_EVENTS_SQL),
     (continuous.type_counts_per_machine_stream, continuous.TYPE_COUNTS_PER_MACHINE_STREAM_SQL),
+    (continuous.total_signins_stream, signins.TOTAL_SIGNINS_SQL),
     (continuous.machine_board, continuous.MACHINE_BOARD_SQL),
     (continuous.activity_bursts, continuous.ACTIVITY_BURSTS_SQL),
     (continuous.ingest_product_checks, continuous.INGEST_PRODUCT_CHECKS_SQL),
