@@ -9,7 +9,9 @@ import pytest
 from streamviews.plans import (
     begin_end,
     continuous,
+    late_records,
     machine_status,
+    maintenance,
     names,
     products,
     signins,
@@ -21,7 +23,7 @@ from streamviews.plans import (
 from streamviews.sources.schemas import SCHEMAS
 
 MODULES = [machine_status, begin_end, products, time_events, type_events, names, signins, succession,
-           timed_ids, continuous]
+           timed_ids, continuous, late_records, maintenance]
 
 
 def _queries():
@@ -47,7 +49,7 @@ def empty_root(spark, tmp_path_factory):
 @pytest.mark.parametrize("fn", _queries())
 def test_runs_on_empty_tables(spark, empty_root, fn):
     rows = fn(spark, empty_root).collect()
-    if fn is signins.total_signins:
+    if fn in (signins.total_signins, continuous.total_signins_stream):
         assert [r["count"] for r in rows] == [0]
     elif fn is succession.newest_id:
         assert len(rows) == 1 and rows[0]["id"] is None
