@@ -23,6 +23,15 @@ def _nearer(edges: DataFrame, all_neighbours: bool) -> DataFrame:
     return moved.distinct()
 
 
+def _finished(edges: DataFrame) -> bool:
+    """Whether each node hangs below one other, which hangs below none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        edges.select("low", F.lit(0), F.lit(1))
+    )
+    met = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return met.filter((F.col("above") > 1) | (F.col("above") * F.col("below") > 0)).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with,
     for all nodes but those smallest ones.
@@ -36,12 +45,22 @@ def components(links: DataFrame) -> DataFrame:
     edges = store(
         links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "components"
     )
-    mark = lambda e: tuple(e.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
-    before = mark(edges)
-    while before[0]:
+    while not _finished(edges):
         edges = store(_nearer(_nearer(edges, True), False), "components")
-        after = mark(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` that :func:`components` found, after further ``links``.
+
+    Only the groups that the links connect are searched for paths, each as
+    one node, so the work follows the number of new links."""
+    a, b = links.columns
+    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    for side in ("a", "b"):
+        top = groups.select(F.col("node").alias(side), F.col("component").alias("top"))
+        ends = ends.join(top, side, "left").withColumn(side, F.coalesce("top", side)).drop("top")
+    moved = components(ends)
+    now = moved.select(F.col("node").alias("was"), F.col("component").alias("now"))
+    kept = groups.join(now, F.col("component") == F.col("was"), "left").select("node", F.coalesce("now", "component").alias("component"))
+    return store(kept.union(moved), "components")

@@ -25,7 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from streamviews.llm.components import components
+from streamviews.llm.components import components, merged
 from streamviews.llm.corpus import read_corpus, store
 
 WORDS = 5
@@ -479,8 +479,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         stars.join(active.drop("wide").alias("x"), F.col("center") == F.col("x.node"))
         .join(active.drop("wide").alias("y"), F.col("member") == F.col("y.node"))
     )
-    links = linked(paired(candidates), active, docs, order, id, text)
-    groups = components(links)
+    groups = components(linked(paired(candidates), active, docs, order, id, text))
 
     # Second step: nearest nodes of other groups, where many share an n-gram.
     while True:
@@ -488,8 +487,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         more = linked(nearest_outside(lists), active, docs, order, id, text)
         if more.isEmpty():
             break
-        links = store(links.union(more), "ngram-links")
-        groups = components(links)
+        groups = merged(groups, more)
 
     # Third step: all other pairs across the groups found so far.
     across = lists.alias("x").join(
@@ -497,7 +495,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component")) & may_link("x", "y"),
     )
-    groups = components(links.union(linked(paired(across), active, docs, order, id, text)))
+    groups = merged(groups, linked(paired(across), active, docs, order, id, text))
 
     placed = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -1,6 +1,7 @@
 """Operators over documents against brute force, round trips and known texts."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -23,7 +24,7 @@ from streamviews.llm import (
     quality_rules,
     token_counts,
 )
-from streamviews.llm.components import components
+from streamviews.llm.components import components, merged
 from streamviews.llm.corpus import tokenizer_file
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -68,6 +69,19 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(1, 61)}, 100: 99}
 
 
+@pytest.mark.parametrize("later", [0, 1, 25])
+def test_further_links_join_groups(spark, later):
+    draw = random.Random(later)
+    links = [(draw.randrange(120), draw.randrange(120)) for _ in range(70)]
+    smallest = {n: n for link in links for n in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    first, more = (spark.createDataFrame(part, "a long, b long") for part in (links[later:], links[:later]))
+    got = [tuple(r) for r in merged(components(first), more).collect()]
+    assert sorted(got) == sorted((n, s) for n, s in smallest.items() if n != s)
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only") == ({"mit", "gpl"}, 0.9)
     assert licenses.evaluate("MIT AND (GPL-2.0-only WITH Classpath-exception-2.0)") == ({"mit", "gpl"}, 0.5)
