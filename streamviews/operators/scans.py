@@ -16,17 +16,22 @@ Only keys that hold more than a chunk are cut, each by its own density: into
 spans of time that hold half a chunk on average, and a span that holds too
 much into parts of about a chunk.  An instant with more records than that is
 cut by record number.  So a burst adds the chunks it needs and no more, and
-where no key is that large, the scan is a plain window per key.
+where no key is that large, the scan is a plain window per key.  The tables
+that tell where to cut are small and worked out once, and the scan uses as
+many tasks as keep each at about ``TASK_ROWS`` records.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
 
 _V = "__scan_value"
 _CHUNK = "__scan_chunk"
@@ -37,9 +42,15 @@ _AGGS = {"max": F.max, "sum": F.sum}
 _PLACE = ("span", "part", "instant", "number")
 
 
-def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the key that has most."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Rows of all keys together, and of the key that has most."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.max("n")).first()
+    return sizes[0] or 0, sizes[1] or 0
+
+
+def _kept(table: DataFrame) -> DataFrame:
+    """A small table with its rows worked out, so that no later step does it again."""
+    return table.sparkSession.createDataFrame(table.collect(), table.schema)
 
 
 def _beside(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,37 +61,63 @@ def _beside(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(F.broadcast(table.withColumnsRenamed(other)), same, "left").drop(*other.values())
 
 
-def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
-    """``df`` with the chunk of each row, ascending in ``order`` within a key."""
+def large_keys(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Keys with more than ``chunk_rows`` rows, where their time starts and
+    the width of the spans that it is cut into."""
+    at, limit = F.unix_micros(order[0]), F.lit(chunk_rows)
+    large = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("__from"), F.max(at).alias("to")).where(F.col("n") > limit)
+    width = F.greatest(F.lit(1), F.floor((F.col("to") - F.col("__from") + 1) * limit.cast("double") / (2 * F.col("n"))))
+    return _kept(large.select(*by, "__from", width.alias("__width")))
+
+
+def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int, large: DataFrame | None = None) -> DataFrame:
+    """``df`` with the chunk of each row, ascending in ``order`` within a key;
+    NULL for keys that are not cut."""
     columns, by = df.columns, list(keys) or [_ALL]
-    rows = df.withColumn(_ALL, F.lit(0)).withColumn("__at", F.unix_micros(order[0]))
+    rows = df.withColumn(_ALL, F.lit(0))
+    large = large or large_keys(rows, by, order, chunk_rows)
+    rows = rows.withColumn("__at", F.unix_micros(order[0]))
     rows = rows.withColumn("__number", F.col(order[1]).cast("long") if len(order) > 1 else F.lit(0).cast("long"))
     count, limit = F.count(F.lit(1)).alias("n"), F.lit(chunk_rows)
 
-    large = rows.groupBy(*by).agg(count, F.min("__at").alias("__from"), F.max("__at").alias("to")).where(F.col("n") > limit)
-    width = F.greatest(F.lit(1), F.floor((F.col("to") - F.col("__from") + 1) * limit.cast("double") / (2 * F.col("n"))))
-    rows = _beside(rows, large.select(*by, "__from", width.alias("__width")), by)
+    rows = _beside(rows, large, by)
     rows = rows.withColumn("__span", F.floor((F.col("__at") - F.col("__from")) / F.col("__width")))
+    place = [F.col("__span")]
 
     by.append("__span")
-    full = rows.where(F.col("__span").isNotNull()).groupBy(*by).agg(count).where(F.col("n") > limit)
-    held = _beside(rows, full, by).where(F.col("n").isNotNull()).groupBy(*by, "__at").agg(
-        count, F.min("__number").alias("first"), F.max("__number").alias("last"))
-    in_span = Window.partitionBy(*by).orderBy("__at")
-    before = F.coalesce(F.sum("n").over(in_span.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    held = held.withColumn("part", F.floor(before / limit))
-    starts = F.when(F.col("part") > F.coalesce(F.lag("part").over(in_span), F.lit(-1)), F.col("__at"))
-    step = F.ceil((F.col("last") - F.col("first") + 1) * limit.cast("double") / F.col("n"))
-    busy = F.when(F.col("n") > limit, F.struct(F.col("__at").alias("at"), "first", step.alias("step")))
-    cuts = held.withColumn("starts", starts).groupBy(*by).agg(F.collect_list("starts").alias("__starts"), F.collect_list(busy).alias("__busy"))
-
-    rows = _beside(rows, cuts, by).withColumn("__hit", F.get(F.filter("__busy", lambda b: b["at"] == F.col("__at")), F.lit(0)))
-    place = (
-        F.col("__span"), F.size(F.filter("__starts", lambda s: s <= F.col("__at"))), F.col("__hit").isNotNull().cast("int"),
-        F.floor((F.col("__number") - F.col("__hit.first")) / F.col("__hit.step")),
-    )
+    full = _kept(rows.where(F.col("__span").isNotNull()).groupBy(*by).agg(count).where(F.col("n") > limit))
+    if not full.isEmpty():
+        held = _beside(rows, full, by).where(F.col("n").isNotNull()).groupBy(*by, "__at").agg(
+            count, F.min("__number").alias("first"), F.max("__number").alias("last"))
+        in_span = Window.partitionBy(*by).orderBy("__at")
+        before = F.coalesce(F.sum("n").over(in_span.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        held = held.withColumn("part", F.floor(before / limit))
+        starts = F.when(F.col("part") > F.coalesce(F.lag("part").over(in_span), F.lit(-1)), F.col("__at"))
+        step = F.ceil((F.col("last") - F.col("first") + 1) * limit.cast("double") / F.col("n"))
+        busy = F.when(F.col("n") > limit, F.struct(F.col("__at").alias("at"), "first", step.alias("step")))
+        cuts = held.withColumn("starts", starts).groupBy(*by).agg(F.collect_list("starts").alias("__starts"), F.collect_list(busy).alias("__busy"))
+
+        rows = _beside(rows, _kept(cuts), by).withColumn("__hit", F.get(F.filter("__busy", lambda b: b["at"] == F.col("__at")), F.lit(0)))
+        place += [
+            F.size(F.filter("__starts", lambda s: s <= F.col("__at"))), F.col("__hit").isNotNull().cast("int"),
+            F.floor((F.col("__number") - F.col("__hit.first")) / F.col("__hit.step")),
+        ]
+    place += [F.lit(0)] * (len(_PLACE) - len(place))
     chunk = F.struct(*(F.coalesce(p.cast("long"), F.lit(0).cast("long")).alias(n) for n, p in zip(_PLACE, place, strict=True)))
-    return rows.select(*columns, chunk.alias(_CHUNK))
+    return rows.select(*columns, F.when(F.col("__span").isNotNull(), chunk).alias(_CHUNK))
+
+
+def _summaries(rows: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """The maximum or sum of each chunk.
+
+    Spark sorts all rows to find the greatest struct of a group, but not for
+    the greatest number or time.  So only rows that have the greatest first
+    field are compared as a whole."""
+    kind = rows.schema[_V].dataType
+    if how == "max" and isinstance(kind, StructType):
+        first = F.col(_V)[kind.names[0]]
+        rows = _beside(rows, rows.groupBy(*by).agg(F.max(first).alias("__top")), by).where(first.eqNullSafe(F.col("__top")))
+    return rows.groupBy(*by).agg(_AGGS[how](_V).alias(_V))
 
 
 def running(
@@ -108,27 +145,29 @@ def running(
     keys = list(keys)
     sized, per_record = size_from or (df, 1)
     base = df.withColumn(_V, value)
-    parts = None
-    if largest_key(sized, keys) * per_record > chunk_rows:
-        base = chunked(base, keys, order, chunk_rows)
-        parts = base.groupBy(*keys, _CHUNK).agg(agg(_V).alias(_V))
-        by = [*keys, _CHUNK]
-    else:
-        by = keys
+    total, largest = key_sizes(sized, keys)
+    by, carry = keys, None
     if initial is not None:
-        initial = initial.select(*keys, F.col("value").alias(_V))
-    if parts is None:
-        carry = initial
-    else:
-        if initial is not None:
+        carry = initial.select(*keys, F.col("value").alias(_V))
+    if largest * per_record > chunk_rows:
+        by, every = [*keys, _CHUNK], keys or [_ALL]
+        large = large_keys(base.withColumn(_ALL, F.lit(0)), every, order, chunk_rows)
+        base = chunked(base, keys, order, chunk_rows, large)
+        parts = _summaries(base.where(F.col(_CHUNK).isNotNull()), by, how)
+        if carry is not None:
             first = F.struct(*(F.lit(-(2**62)).cast("long").alias(n) for n in _PLACE))
-            parts = parts.unionByName(initial.withColumn(_CHUNK, first))
+            carry = _beside(carry.withColumn(_ALL, F.lit(0)), large, every).withColumn(_CHUNK, F.when(F.col("__from").isNotNull(), first))
+            parts = parts.unionByName(carry.select(*by, _V))
         before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        carry = parts.select(*keys, _CHUNK, agg(_V).over(before).alias(_V)).where(F.col(_V).isNotNull())
+        earlier = F.when(F.col(_CHUNK).isNull(), F.col(_V)).otherwise(agg(_V).over(before))
+        carry = parts.select(*by, earlier.alias(_V)).where(F.col(_V).isNotNull())
 
     rows = base.withColumn(_REAL, F.lit(True))
     if carry is not None:
         rows = rows.unionByName(carry.withColumn(_REAL, F.lit(False)), allowMissingColumns=True)
+    tasks = math.ceil(total * per_record / TASK_ROWS)
+    if by and tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *by)
     w = (
         Window.partitionBy(*by)
         .orderBy(F.col(_REAL), *[F.col(c) for c in order])

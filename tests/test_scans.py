@@ -117,3 +117,18 @@ def test_one_key_with_one_stamp_is_cut_and_exact(spark, keys):
     assert len(sizes) == 10 and max(sizes.values()) == 500
     got = running(df, keys, ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=500)
     assert got.where("n <> s + 1").count() == 0 and got.count() == 5000
+
+
+def test_tasks_stay_small_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("streamviews.operators.scans.TASK_ROWS", 100)
+    rows = [(f"k{i % 400}", T0 + dt.timedelta(seconds=i), i) for i in range(8000)]
+    got = running(spark.createDataFrame(rows, "k string, t timestamp, s long"), ["k"], ["t", "s"], F.lit(1), "n", how="sum")
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) <= 500
+    assert got.agg(F.sum("n")).first()[0] == 400 * sum(range(1, 21))
+
+
+def test_earlier_state_reaches_cut_and_whole_keys(spark):
+    rows = [("hot", T0 + dt.timedelta(seconds=i), i) for i in range(900)] + [("small", T0, 900)]
+    state = spark.createDataFrame([("hot", 10), ("small", 20), ("gone", 30)], "k string, value long")
+    got = running(spark.createDataFrame(rows, "k string, t timestamp, s long"), ["k"], ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=100, initial=state)
+    assert {r.s: r.n for r in got.collect()} == {**{i: 11 + i for i in range(900)}, 900: 21}
