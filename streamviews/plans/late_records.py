@@ -45,18 +45,22 @@ def live_parts(events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return parts.where(F.col("part").isNotNull()).select("machine", "part.*")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own and read back."""
+    table = new_run_dir(df.sparkSession, name)
+    df.write.parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
+
+
 def late_status_corrections(spark: SparkSession, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per machine and status, the number of late records and the seconds
     spent in it by the live and by the rebuilt timeline.
 
     The rebuilt intervals are written as a table of their own, from which
-    the totals are read."""
-    events = drop_copies(read_table(spark, root, "status_events").where(F.col("event_timestamp").isNotNull()))
-    table = new_run_dir(spark, "rebuilt_intervals")
-    intervals = rebuilt_intervals(events, chunk_rows)
-    intervals.write.parquet(table)
-    stored = spark.read.schema(intervals.schema).parquet(table)
-    rebuilt = stored.select("machine", "status", (F.unix_micros("end") - F.unix_micros("start")).alias("rebuilt"))
+    the totals are read.  So are the records without copies, as both
+    timelines read them several times."""
+    events = _stored(drop_copies(read_table(spark, root, "status_events").where(F.col("event_timestamp").isNotNull())), "timed_events")
+    rebuilt = _stored(rebuilt_intervals(events, chunk_rows), "rebuilt_intervals").select("machine", "status", (F.unix_micros("end") - F.unix_micros("start")).alias("rebuilt"))
     total = lambda name: F.coalesce(F.sum(name), F.lit(0))
     return live_parts(events, chunk_rows).unionByName(rebuilt, allowMissingColumns=True).groupBy("machine", "status").agg(
         total("late").alias("late_records"),
