@@ -25,10 +25,13 @@ from streamviews.operators.windows import instant
 from streamviews.streaming.jobs import StreamJob
 from streamviews.streaming.storage import append_batch, path_exists, read_appended
 
-SLOT = "1 day"
+PIECE = 50_000  # pending changes kept in one entry of a key's state
+GATHERED = 1_000_000  # changes taken in before they are added to the state
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
+NOTHING = (0, 0, 0, 0, b"", False)  # state of a key without records
+
 _FEED = ("changed_at", "old_count", "new_count", "since", "events", "peak")
 
 
@@ -60,69 +63,107 @@ def fold(pending: np.ndarray, live: tuple[int, int, int, int]) -> tuple[np.ndarr
     return rows, (int(new[-1]), since, events, peak)
 
 
+def _unpacked(changes: bytes) -> np.ndarray:
+    return np.frombuffer(bytes(changes), np.int64).reshape(-1, 3)
+
+
+def pieces(changes: np.ndarray, start: int) -> list[tuple[int, np.ndarray]]:
+    """Changes cut by time into entries of about ``PIECE``, each with the
+    instant it begins at, the first with ``start``.  An instant is never cut."""
+    if len(changes) <= PIECE:
+        return [(start, changes)]
+    changes = changes[np.argsort(changes[:, 0], kind="stable")]
+    cuts = np.unique(np.searchsorted(changes[:, 0], changes[PIECE // 2 :: PIECE // 2, 0]))
+    cuts = cuts[cuts > 0]
+    return list(zip([start, *changes[cuts, 0].tolist()], np.split(changes, cuts), strict=True))
+
+
 class TrailingCounts(StatefulProcessor):
-    """State of one key: the count, and its pending changes, packed by the
-    slot of time they are due in.  One slot at a time is held in memory."""
+    """State of one key: the count with its pending changes in one value.
 
-    def __init__(self, width: int, slot: int, keys: list[str]):
+    A busy key has too many for that.  They are kept in a map then, packed by
+    the time they are due, and one entry at a time is held in memory."""
+
+    def __init__(self, width: int, keys: list[str]):
         self.width = width
-        self.slot = slot
         self.keys = keys
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getMapState("pending", "slot long", "changes binary")
-        self.live = handle.getValueState("live", "count long, since long, events long, peak long")
+        self.pending = handle.getMapState("pending", "start long", "changes binary")
+        self.live = handle.getValueState("live", "count long, since long, events long, peak long, changes binary, busy boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        due, held = None, None
+        due, found, held = None, [], 0
         for frame in rows:
-            frame = frame[frame["records"] > 0]  # ticks bring no records
-            if not len(frame):
-                continue
             at, n = frame["arrived"].to_numpy(np.int64), frame["records"].to_numpy(np.int64)
-            changes = np.concatenate([np.stack([at, n, n], axis=1), np.stack([at + self.width, -n, 0 * n], axis=1)])
-            slots = changes[:, 0] // self.slot
-            held = set(s for (s,) in self.pending.keys()) if held is None else held
-            for slot in np.unique(slots).tolist():
-                earlier = bytes(self.pending.getValue((slot,))[0]) if slot in held else b""
-                self.pending.updateValue((slot,), (earlier + changes[slots == slot].tobytes(),))
-                held.add(slot)
+            at, n = at[n > 0], n[n > 0]  # ticks bring no records
+            if not len(at):
+                continue
+            found += [np.stack([at, n, n], axis=1), np.stack([at + self.width, -n, 0 * n], axis=1)]
+            held += 2 * len(at)
             due = int(at.min()) if due is None else min(due, int(at.min()))
+            if held >= GATHERED:
+                self._add(np.concatenate(found))
+                found, held = [], 0
+        if found:
+            self._add(np.concatenate(found))
         if due is not None:
             self._wake(due)
         return iter(())
 
+    def _add(self, changes: np.ndarray) -> None:
+        *live, held, busy = self.live.get() or NOTHING
+        if not busy:
+            changes = np.concatenate([_unpacked(held), changes])
+            busy = len(changes) > PIECE
+            self.live.update((*live, b"" if busy else changes.tobytes(), busy))
+        if busy:
+            self._add_to_map(changes)
+
+    def _add_to_map(self, changes: np.ndarray) -> None:
+        starts = sorted(s for (s,) in self.pending.keys())
+        entry = np.searchsorted(np.array(starts, np.int64), changes[:, 0], side="right") - 1
+        for i in np.unique(entry).tolist():
+            more = changes[entry == i]
+            if i >= 0:
+                more = np.concatenate([_unpacked(self.pending.getValue((starts[i],))[0]), more])
+            for start, piece in pieces(more, starts[i] if i >= 0 else int(more[:, 0].min())):
+                self.pending.updateValue((start,), (piece.tobytes(),))
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs() * 1000
-        live = tuple(self.live.get()) if self.live.exists() else (0, 0, 0, 0)
-        slots = sorted(s for (s,) in self.pending.keys())
+        before = self.live.get()
+        *live, held, busy = before or NOTHING
+        starts = sorted(s for (s,) in self.pending.keys()) if busy else [0]
         done = 0
-        for slot in slots:
-            if slot * self.slot > now:
-                self._wake(slot * self.slot)
+        for start in starts:
+            if start > now:
+                self._wake(start)
                 break
-            changes = np.frombuffer(bytes(self.pending.getValue((slot,))[0]), np.int64).reshape(-1, 3)
+            changes = _unpacked(self.pending.getValue((start,))[0] if busy else held)
             ahead = changes[:, 0] > now
             if not ahead.all():
                 rows, live = fold(changes[~ahead], live)
-                out = pd.DataFrame(rows, columns=list(_FEED))
-                for name, value in reversed(list(zip(self.keys, key, strict=True))):
-                    out.insert(0, name, value)
-                yield out
+                yield pd.DataFrame({**dict(zip(self.keys, key, strict=True)), **dict(zip(_FEED, rows.T, strict=True))})
             if ahead.any():
-                self.pending.updateValue((slot,), (changes[ahead].tobytes(),))
+                held = changes[ahead].tobytes()
                 self._wake(int(changes[ahead, 0].min()))
+                if busy:
+                    self.pending.updateValue((start,), (held,))
+                    held = b""
                 break
             done += 1
-        if done == len(slots):
-            self.pending.clear()
-        else:
-            for slot in slots[:done]:
-                self.pending.removeKey((slot,))
-        if live[0]:
-            self.live.update(live)
-        else:
+        if done == len(starts):
+            if busy:
+                self.pending.clear()
+            held, busy = b"", False
+        elif busy:
+            for start in starts[:done]:
+                self.pending.removeKey((start,))
+        if live[0] or held or busy:
+            self.live.update((*live, held, busy))
+        elif before:
             self.live.clear()
 
     def _wake(self, micros: int) -> None:
@@ -138,18 +179,16 @@ class TrailingCountJob(StreamJob):
 
     ``late``: how long after its arrival stamp a record may still be read by a
     later run; changes appear that much later.  What has been read by one run may come
-    in any order.  Copies count once.  ``slot``: the span of time whose pending
-    changes of one key fit into a task's memory.
+    in any order.  Copies count once.
     """
 
     name = "trailing_counts"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: StructType, width="1 minute", late="1 minute", slot=SLOT):
+    def __init__(self, spark: SparkSession, folder: str, keys: StructType, width="1 minute", late="1 minute"):
         super().__init__(spark, folder)
         self.keys = keys
         self.width = width_micros(as_interval(width))
         self.late = width_micros(as_interval(late))
-        self.slot = width_micros(as_interval(slot))
         self.schema = StructType([*keys.fields, *(StructField(c, TimestampType() if c in ("changed_at", "since") else LongType()) for c in _FEED)])
 
     def tick(self, micros: int) -> None:
@@ -172,7 +211,7 @@ class TrailingCountJob(StreamJob):
             once.select(*names, "arrival_timestamp", F.unix_micros("arrival_timestamp").alias("arrived"), "records")
             .groupBy(*names)
             .transformWithStateInPandas(
-                TrailingCounts(self.width, self.slot, names), StructType([*self.keys.fields, *(StructField(c, LongType()) for c in _FEED)]), "Append", "EventTime"
+                TrailingCounts(self.width, names), StructType([*self.keys.fields, *(StructField(c, LongType()) for c in _FEED)]), "Append", "EventTime"
             )
         )
         before = self.spark.conf.get(PROVIDER)

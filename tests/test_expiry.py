@@ -1,12 +1,13 @@
 """Trailing counts kept by timers: changes appear when they are due."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from landed import at
 
 from streamviews.sources.schemas import schema_of
 from streamviews.sources.tables import read_stream
-from streamviews.streaming.expiry import TrailingCountJob, fold
+from streamviews.streaming.expiry import TrailingCountJob, TrailingCounts, fold
 from pyspark.sql.types import StructType
 
 MACHINE = StructType([schema_of("time_events")["machine_uuid"]])
@@ -58,3 +59,56 @@ def test_fold_equals_counting_each_instant():
         for end, _, _, since, events, peak in ends:
             inside = times[(times >= since) & (times < end)]
             assert events == len(inside) and peak == max(count(t) for t in inside) and end == inside.max() + 7
+
+
+class Entries(dict):
+    """A map or value state that counts how often its entries are used."""
+
+    calls = 0
+
+    def __getattribute__(self, name):
+        if name in ("getValue", "updateValue", "removeKey"):
+            Entries.calls += 1
+        return super().__getattribute__(name)
+
+    getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.__delitem__
+    update = lambda self, value: self.__setitem__("value", value)
+    get = lambda self: self.__getitem__("value") if self else None
+
+
+class Handle:
+    getMapState = getValueState = lambda self, *_: Entries()
+    registerTimer = lambda self, at: None
+
+
+class Clock:
+    def __init__(self, millis):
+        self.getCurrentWatermarkInMs = lambda: millis
+
+
+def folded(batches, ticks):
+    """What one key reports for batches of arrivals, each followed by a time."""
+    state = TrailingCounts(7000, ["k"])
+    state.init(Handle())
+    out = []
+    for arrived, now in zip(batches, ticks, strict=True):
+        state.handleInputRows(("a",), iter([pd.DataFrame({"arrived": arrived, "records": 1})]), Clock(0))
+        out += [tuple(r) for frame in state.handleExpiredTimer(("a",), Clock(now), None) for r in frame.itertuples(index=False)]
+    return out
+
+
+def test_a_quiet_key_needs_few_entries_however_long_it_lasts():
+    Entries.calls = 0
+    day = 86_400_000_000
+    assert len(folded([np.arange(28) * day], [28 * day])) == 56
+    assert Entries.calls <= 4
+
+
+def test_entries_of_a_busy_key_do_not_change_its_counts(monkeypatch):
+    arrived = np.random.default_rng(4).integers(20, 90, 600) * 1000
+    parts = [arrived[:300], arrived[300:]]
+    whole = folded(parts, [0, 200])
+    monkeypatch.setattr("streamviews.streaming.expiry.PIECE", 20)
+    assert folded(parts, [0, 200]) == whole
+    early, late = arrived[arrived <= 50_000], arrived[arrived > 50_000]
+    assert folded([early, late], [50, 200]) == whole
