@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamviews.llm.components import components, merged
-from streamviews.llm.corpus import read_corpus, store
+from streamviews.llm.corpus import in_slices, read_corpus, store
 
 WORDS = 5
 SIMILAR = 75  # per cent of the union that two sets must share
@@ -138,7 +138,7 @@ def global_order(docs: DataFrame, text: str) -> tuple[Order, int]:
             parts, steps, counts = zip(*rows, strict=True)
             return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps), pa.array(counts)], names=["part", "steps", "counts"])
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for t in batch.column(0).to_pylist():
                 grams = ngrams(t)
                 if len(grams):
@@ -261,7 +261,7 @@ def shared_prefixes(docs: DataFrame, order: Order, total: int, id: str, text: st
                 ]
             )
 
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 k = rank.keys(ngrams(body))
@@ -327,7 +327,7 @@ def fragments(docs: DataFrame, wanted: DataFrame, order: Order, id: str, text: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, bits = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             spot = batch.column(0).to_numpy()
             picked = np.flatnonzero(bits[spot >> 3] >> (7 - (spot & 7)) & 1)
             rows = []
