@@ -33,3 +33,9 @@ def test_a_late_record_takes_its_place(spark, tables):
     tables("status_events", [("m", "IDLE", at(0)), ("m", "DONE", at(10)), ("m", "SETUP", at(6)), ("m", "LOST", None)])
     assert rows_of_spark(late_status_corrections(spark, tables.root)) == {
         ("m", "IDLE", 0, 10.0, 6.0): 1, ("m", "SETUP", 1, 0.0, 4.0): 1, ("m", "DONE", 0, 0.0, 0.0): 1}
+
+
+def test_copies_are_removed_once(spark, tables):
+    """Both timelines read the records without copies from a table of their own."""
+    tables("status_events", [("m", "IDLE", at(0)), ("m", "DONE", at(10))])
+    assert not [f for f in late_status_corrections(spark, tables.root).inputFiles() if tables.root in f]
