@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamviews.operators.scans import chunked, previous, running
 from streamviews.operators.timelines import status_changes
+from streamviews.plans.machine_status import status_durations
 
 T0 = dt.datetime(2025, 6, 1)
 
@@ -132,3 +133,13 @@ def test_earlier_state_reaches_cut_and_whole_keys(spark):
     state = spark.createDataFrame([("hot", 10), ("small", 20), ("gone", 30)], "k string, value long")
     got = running(spark.createDataFrame(rows, "k string, t timestamp, s long"), ["k"], ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=100, initial=state)
     assert {r.s: r.n for r in got.collect()} == {**{i: 11 + i for i in range(900)}, 900: 21}
+
+
+def _tasks_of(spark, tables, monkeypatch, query):
+    monkeypatch.setattr("streamviews.operators.scans.TASK_ROWS", 100)
+    tables("status_events", [(f"m{i % 400}", "AB"[i // 400 % 2], T0 + dt.timedelta(seconds=i)) for i in range(4000)])
+    return query(spark, tables.root).groupBy(F.spark_partition_id()).count().count()
+
+
+def test_durations_use_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    assert _tasks_of(spark, tables, monkeypatch, status_durations) > 20
