@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamviews.operators.scans import chunked, previous, running
 from streamviews.operators.timelines import status_changes
-from streamviews.plans.machine_status import status_durations
+from streamviews.plans.machine_status import status_durations, status_intervals
 
 T0 = dt.datetime(2025, 6, 1)
 
@@ -143,3 +143,7 @@ def _tasks_of(spark, tables, monkeypatch, query):
 
 def test_durations_use_more_tasks_for_more_rows(spark, tables, monkeypatch):
     assert _tasks_of(spark, tables, monkeypatch, status_durations) > 20
+
+
+def test_intervals_use_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    assert _tasks_of(spark, tables, monkeypatch, status_intervals) > 20
