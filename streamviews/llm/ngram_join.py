@@ -12,7 +12,8 @@ prefix n-gram with; then, where many nodes share one, each node outside the
 main group with the nearest ones in other groups, again and again until that
 links nothing more; last, all pairs still unconnected that their sizes and
 bit sketches do not rule out.  Both limits are exact bounds, so no link
-between separate groups is lost.
+between separate groups is lost.  Near copies share hundreds of prefix
+n-grams; such a pair is taken at the first of them, not at each.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from streamviews.llm.components import components, merged
 from streamviews.llm.corpus import in_slices, read_corpus, store
@@ -38,7 +39,8 @@ LONG_LIST = 50  # nodes at one n-gram from which nearest nodes are linked first
 NEAREST = 5  # candidates per node there
 CHUNK = 4_000  # nodes of a long list compared at once
 SPOTS = 2**23  # bits of the table that marks documents to compare
-SKETCH_WORDS = 8  # 64-bit words of a node's sketch
+SKETCH_WORDS = 16  # 64-bit words of a node's sketch
+BEFORE = 8  # shared n-grams looked back at to tell whether a pair was met earlier
 
 _LEVEL_BITS = 6
 _COUNTER_PARTS = 64
@@ -445,13 +447,30 @@ def linked(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, order: Orde
 
 def open_lists(postings: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """The nodes at each prefix n-gram that nodes of several groups share,
-    with their ``component`` and the ``size`` of the list."""
+    with their ``component``, the ``size`` of the list and the node's last few
+    such n-grams ``before`` this one."""
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = postings.join(grouped.select(F.col("node").alias("member"), "component"), "member")
     several = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
     ).filter("low <> high")
-    return postings.join(several.select("key", "size"), "key").join(grouped, F.col("member") == F.col("node")).drop("member")
+    earlier = Window.partitionBy("member").orderBy("key").rowsBetween(-BEFORE, -1)
+    kept = postings.join(several.select("key", "size"), "key").withColumn("before", F.collect_list("key").over(earlier))
+    return kept.join(grouped, F.col("member") == F.col("node")).drop("member")
+
+
+def across_groups(lists: DataFrame) -> DataFrame:
+    """All pairs of nodes of different groups that share a prefix n-gram and
+    may be similar.
+
+    Where both nodes have an n-gram in ``before``, they met there or earlier.
+    So no pair is lost, and few come more than once."""
+    return lists.alias("x").join(
+        lists.alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.component") != F.col("y.component")) & may_link("x", "y")
+        & ~F.arrays_overlap("x.before", "y.before"),
+    )
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -483,19 +502,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     # Second step: nearest nodes of other groups, where many share an n-gram.
     while True:
-        lists = store(open_lists(postings, active.drop("wide"), groups), "ngram-lists")
-        more = linked(nearest_outside(lists), active, docs, order, id, text)
+        more = linked(nearest_outside(open_lists(postings, active.drop("wide"), groups)), active, docs, order, id, text)
         if more.isEmpty():
             break
         groups = merged(groups, more)
 
     # Third step: all other pairs across the groups found so far.
-    across = lists.alias("x").join(
-        lists.alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.component") != F.col("y.component")) & may_link("x", "y"),
-    )
-    groups = merged(groups, linked(paired(across), active, docs, order, id, text))
+    lists = store(open_lists(postings, active.drop("wide"), groups).drop("size"), "ngram-lists")
+    groups = merged(groups, linked(paired(across_groups(lists)), active, docs, order, id, text))
 
     placed = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))

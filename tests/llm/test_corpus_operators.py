@@ -63,6 +63,21 @@ def test_near_duplicates_equal_all_pairs(corpus, corpus_rows):
     assert got == {i: (len(sets[i]), group[i]) for i in group}
 
 
+def test_pairs_with_much_in_common_are_compared_once(spark, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(2500))
+    docs = spark.createDataFrame([(d, passage + "".join(f" own{d}x{i}" for i in range(500))) for d in range(8)], "doc_id long, text string")
+    counts, paired = [], ngram_join.paired
+
+    def counted(pairs):
+        found = paired(pairs)
+        counts.append((found.count(), found.distinct().count()))
+        return found
+
+    monkeypatch.setattr(ngram_join, "paired", counted)
+    assert {r.component_id for r in ngram_join.near_duplicates(docs).collect()} == set(range(8))
+    assert counts[-1][1] == 28 and counts[-1][0] <= 2 * 28
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (99, 99)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
