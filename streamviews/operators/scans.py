@@ -18,7 +18,8 @@ much into parts of about a chunk.  An instant with more records than that is
 cut by record number.  So a burst adds the chunks it needs and no more, and
 where no key is that large, the scan is a plain window per key.  The tables
 that tell where to cut are small and worked out once, and the scan uses as
-many tasks as keep each at about ``TASK_ROWS`` records.
+many tasks as keep each at about ``TASK_ROWS`` records.  A chunk is at most half
+of that, as several chunks may meet in one task.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CHUNK_ROWS = 2_000_000
-TASK_ROWS = 1_000_000
+TASK_ROWS = 250_000
+CHUNK_ROWS = TASK_ROWS // 2
 
 _V = "__scan_value"
 _CHUNK = "__scan_chunk"

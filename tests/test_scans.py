@@ -128,6 +128,14 @@ def test_tasks_stay_small_as_rows_grow(spark, monkeypatch):
     assert got.agg(F.sum("n")).first()[0] == 400 * sum(range(1, 21))
 
 
+def test_a_large_key_is_spread_over_tasks(spark):
+    rows = spark.range(1_500_000).select(F.lit("k").alias("k"), F.timestamp_seconds(F.col("id")).alias("t"), F.col("id").alias("s"))
+    got = running(rows, ["k"], ["t", "s"], F.lit(1), "n", how="sum")
+    tasks = got.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(F.expr("n <> s + 1")).alias("wrong")).collect()
+    assert sum(r.wrong for r in tasks) == 0 and sum(r.rows for r in tasks) == 1_500_000
+    assert max(r.rows for r in tasks) < 1_000_000
+
+
 def test_earlier_state_reaches_cut_and_whole_keys(spark):
     rows = [("hot", T0 + dt.timedelta(seconds=i), i) for i in range(900)] + [("small", T0, 900)]
     state = spark.createDataFrame([("hot", 10), ("small", 20), ("gone", 30)], "k string, value long")
