@@ -317,6 +317,15 @@ def unpacked(shared: DataFrame) -> DataFrame:
     return shared.filter("keys is not null").select("keys", "members").mapInArrow(run, "key long, member long")
 
 
+def with_lists(postings: DataFrame) -> DataFrame:
+    """The distinct postings with the ``size`` of their n-gram's list and its
+    most typical node, the ``center``."""
+    of_key = Window.partitionBy("key")
+    return postings.repartition("key").distinct().select(
+        "key", "member", F.count("*").over(of_key).alias("size"), F.min("member").over(of_key).alias("center")
+    )
+
+
 def fragments(docs: DataFrame, wanted: DataFrame, order: Order, id: str, text: str) -> DataFrame:
     """The n-grams of the documents whose ids are ``wanted``, cut at the
     order's fragments: ``node``, ``fragment`` and ``items``.
@@ -445,18 +454,31 @@ def linked(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, order: Orde
     return store(overlap.filter(similar).select("a_node", "b_node"), "ngram-links")
 
 
-def open_lists(postings: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes at each prefix n-gram that nodes of several groups share,
-    with their ``component``, the ``size`` of the list and the node's last few
-    such n-grams ``before`` this one."""
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = postings.join(grouped.select(F.col("node").alias("member"), "component"), "member")
-    several = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
-    ).filter("low <> high")
-    earlier = Window.partitionBy("member").orderBy("key").rowsBetween(-BEFORE, -1)
-    kept = postings.join(several.select("key", "size"), "key").withColumn("before", F.collect_list("key").over(earlier))
-    return kept.join(grouped, F.col("member") == F.col("node")).drop("member")
+def open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of each prefix n-gram that nodes of several groups share,
+    with the ``component`` of their nodes."""
+    of_key = Window.partitionBy("key")
+    placed = postings.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
+        "key", "member", "size", F.coalesce("component", "member").alias("component")
+    )
+    ends = placed.withColumn("low", F.min("component").over(of_key)).withColumn("high", F.max("component").over(of_key))
+    return ends.filter("low <> high").drop("low", "high")
+
+
+def first_meetings(lists: DataFrame) -> DataFrame:
+    """The lists without those whose nodes all come from one earlier list,
+    and with the node's last few n-grams ``before`` each.
+
+    Two nodes meet first at the smallest n-gram they share, and its list is
+    never left out: an earlier one would hold both."""
+    of_node, of_key = Window.partitionBy("member").orderBy("key"), Window.partitionBy("key")
+    came = lists.withColumn("last", F.lag("key").over(of_node))
+    ends = came.select(
+        "key", "member", "component", F.min("last").over(of_key).alias("low"), F.max("last").over(of_key).alias("high"),
+        F.count_if(F.isnull("last")).over(of_key).alias("new"),
+    )
+    kept = ends.filter("new > 0 or low <> high").select("key", "member", "component")
+    return kept.withColumn("before", F.collect_list("key").over(of_node.rowsBetween(-BEFORE, -1)))
 
 
 def across_groups(lists: DataFrame) -> DataFrame:
@@ -488,12 +510,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     nodes = documents.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")
     )
-    postings = store(unpacked(found).distinct(), "ngram-postings")
+    postings = store(with_lists(unpacked(found)), "ngram-postings")
     active = store(postings.select(F.col("member").alias("node")).distinct().join(nodes, "node"), "ngram-nodes")
+    members = active.drop("wide").withColumnRenamed("node", "member")
 
     # First step: each node with the most typical one it shares an n-gram with.
-    centers = postings.groupBy("key").agg(F.min("member").alias("center"))
-    stars = postings.join(centers, "key").filter("center <> member").select("center", "member").distinct()
+    stars = postings.filter("center <> member").select("center", "member").distinct()
     candidates = (
         stars.join(active.drop("wide").alias("x"), F.col("center") == F.col("x.node"))
         .join(active.drop("wide").alias("y"), F.col("member") == F.col("y.node"))
@@ -501,14 +523,17 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     groups = components(linked(paired(candidates), active, docs, order, id, text))
 
     # Second step: nearest nodes of other groups, where many share an n-gram.
+    long = postings.filter(F.col("size") > LONG_LIST)
     while True:
-        more = linked(nearest_outside(open_lists(postings, active.drop("wide"), groups)), active, docs, order, id, text)
+        lists = open_lists(long, groups).join(members, "member").withColumnRenamed("member", "node")
+        more = linked(nearest_outside(lists), active, docs, order, id, text)
         if more.isEmpty():
             break
         groups = merged(groups, more)
 
     # Third step: all other pairs across the groups found so far.
-    lists = store(open_lists(postings, active.drop("wide"), groups).drop("size"), "ngram-lists")
+    lists = first_meetings(open_lists(postings, groups)).join(members, "member").withColumnRenamed("member", "node")
+    lists = store(lists, "ngram-lists")
     groups = merged(groups, linked(paired(across_groups(lists)), active, docs, order, id, text))
 
     placed = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

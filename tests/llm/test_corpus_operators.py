@@ -78,6 +78,20 @@ def test_pairs_with_much_in_common_are_compared_once(spark, monkeypatch):
     assert counts[-1][1] == 28 and counts[-1][0] <= 2 * 28
 
 
+def test_ngrams_shared_by_the_same_texts_are_listed_once(spark, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(2500))
+    docs = spark.createDataFrame([(d, passage + "".join(f" own{d}x{i}" for i in range(500))) for d in range(8)], "doc_id long, text string")
+    listed, across = [], ngram_join.across_groups
+
+    def counted(lists):
+        listed.append(lists.count())
+        return across(lists)
+
+    monkeypatch.setattr(ngram_join, "across_groups", counted)
+    assert {r.component_id for r in ngram_join.near_duplicates(docs).collect()} == set(range(8))
+    assert 8 <= listed[0] <= 8 * 20
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (99, 99)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
