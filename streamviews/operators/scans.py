@@ -167,7 +167,9 @@ def running(
     if carry is not None:
         rows = rows.unionByName(carry.withColumn(_REAL, F.lit(False)), allowMissingColumns=True)
     tasks = math.ceil(total * per_record / TASK_ROWS)
-    if by and tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    # Without a number of its own, the shuffle may be merged down to about one task per core.
+    spark = df.sparkSession
+    if by and tasks > min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism):
         rows = rows.repartition(tasks, *by)
     w = (
         Window.partitionBy(*by)

@@ -128,6 +128,18 @@ def test_tasks_stay_small_as_rows_grow(spark, monkeypatch):
     assert got.agg(F.sum("n")).first()[0] == 400 * sum(range(1, 21))
 
 
+def test_tasks_stay_small_with_many_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr("streamviews.operators.scans.TASK_ROWS", 20)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.createDataFrame([(f"k{i % 400}", T0 + dt.timedelta(seconds=i), i) for i in range(8000)], "k string, t timestamp, s long")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        got = running(rows, ["k"], ["t", "s"], F.lit(1), "n", how="sum")
+        assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) <= 500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_a_large_key_is_spread_over_tasks(spark):
     rows = spark.range(1_500_000).select(F.lit("k").alias("k"), F.timestamp_seconds(F.col("id")).alias("t"), F.col("id").alias("s"))
     got = running(rows, ["k"], ["t", "s"], F.lit(1), "n", how="sum")
