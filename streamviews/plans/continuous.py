@@ -304,13 +304,13 @@ def activity_bursts(spark: SparkSession, root: str, width="5 minutes") -> DataFr
     first one forwards, and reports a burst once it has run out."""
     folder = new_run_dir(spark, "activity_bursts")
     keyed = forward_keyed_events(spark, read_stream(spark, root, "time_events"), folder)
-    keys = StructType(KEYED_EVENTS.fields[:3])
+    keys = StructType(KEYED_EVENTS.fields[1:3])
     job = TrailingCountJob(spark, f"{folder}/bursts", keys, width)
     last = greatest_micros(spark.read.schema(KEYED_EVENTS).parquet(keyed)) if path_exists(spark, keyed) else None
     if last is not None:
         job.tick(last + job.width + job.late + 1000)  # all bursts have ended by then; timers count in milliseconds
         job.run(spark.readStream.schema(KEYED_EVENTS).parquet(keyed))
-    return job.bursts()
+    return job.bursts().select(row_id_column().alias("row_id"), "*")
 
 
 def type_count_change_export(spark: SparkSession, root: str, width="1 minute", as_of=None) -> DataFrame:

@@ -27,8 +27,11 @@ from streamviews.streaming.storage import append_batch, path_exists, read_append
 
 PIECE = 50_000  # pending changes kept in one entry of a key's state
 GATHERED = 1_000_000  # changes taken in before they are added to the state
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting rows, which only metrics show, looks up each key again before it is written or removed.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 NOTHING = (0, 0, 0, 0, b"", False)  # state of a key without records
 
@@ -50,17 +53,17 @@ def fold(pending: np.ndarray, live: tuple[int, int, int, int]) -> tuple[np.ndarr
     new = count + np.cumsum(change)
     old = np.concatenate([[count], new[:-1]])
     rows = np.stack([at, old, new, *np.zeros((3, len(at)), np.int64)], axis=1)
-    begin = 0
-    for end in [*np.flatnonzero(new == 0).tolist(), len(at) - 1]:
-        if begin > end:
-            continue
-        since = since if old[begin] else int(at[begin])
-        events, peak = events + int(arrived[begin : end + 1].sum()), max(peak, int(new[begin : end + 1].max()))
-        if new[end] == 0:
-            rows[end, 3:] = since, events, peak
-            since = events = peak = 0
-        begin = end + 1
-    return rows, (int(new[-1]), since, events, peak)
+    ends = np.flatnonzero(new == 0)
+    begins = np.concatenate([[0], ends + 1])
+    begins = begins[begins < len(at)]  # the last time may still go on
+    starts, totals, peaks = at[begins], np.add.reduceat(arrived, begins), np.maximum.reduceat(new, begins)
+    if count:
+        starts[0] = since
+    totals[0] += events
+    peaks[0] = max(peaks[0], peak)
+    times = np.stack([starts, totals, peaks], axis=1)
+    rows[ends, 3:] = times[: len(ends)]
+    return rows, (int(new[-1]), *times[-1].tolist()) if new[-1] else (0, 0, 0, 0)
 
 
 def _unpacked(changes: bytes) -> np.ndarray:
@@ -207,19 +210,25 @@ class TrailingCountJob(StreamJob):
             F.lit(0).alias("records"),
         )
         once = rows.unionByName(ticks).withWatermark("arrival_timestamp", f"{self.late} microseconds").dropDuplicates(["arrival_timestamp", "arrival_seq"])
+        # Late records are gone by now, so the stamp itself need not go to Python.
         changes = (
-            once.select(*names, "arrival_timestamp", F.unix_micros("arrival_timestamp").alias("arrived"), "records")
+            once.select(*names, F.unix_micros("arrival_timestamp").alias("arrived"), "records")
             .groupBy(*names)
             .transformWithStateInPandas(
                 TrailingCounts(self.width, names), StructType([*self.keys.fields, *(StructField(c, LongType()) for c in _FEED)]), "Append", "EventTime"
             )
         )
-        before = self.spark.conf.get(PROVIDER)
-        self.spark.conf.set(PROVIDER, ROCKSDB)
+        before = {name: self.spark.conf.get(name, None) for name in STORE}
         try:
+            for name, value in STORE.items():
+                self.spark.conf.set(name, value)
             super().run(changes, timeout_seconds)
         finally:
-            self.spark.conf.set(PROVIDER, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
 
     def process(self, batch, batch_id):
         none_if_zero = lambda c: F.when(F.col(c) != 0, F.col(c))

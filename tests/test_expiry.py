@@ -1,10 +1,13 @@
 """Trailing counts kept by timers: changes appear when they are due."""
 
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
 from landed import at
 
+from streamviews.plans.continuous import activity_bursts, time_events_row_ids
 from streamviews.sources.schemas import schema_of
 from streamviews.sources.tables import read_stream
 from streamviews.streaming.expiry import TrailingCountJob, TrailingCounts, fold
@@ -61,6 +64,39 @@ def test_fold_equals_counting_each_instant():
             assert events == len(inside) and peak == max(count(t) for t in inside) and end == inside.max() + 7
 
 
+def test_fold_takes_no_more_steps_for_more_bursts():
+    def steps(bursts):
+        times, one = np.arange(bursts) * 10, np.ones(bursts, np.int64)
+        changes = np.concatenate([np.stack([times, one, one], axis=1), np.stack([times + 7, -one, 0 * one], axis=1)])
+        calls = []
+        sys.setprofile(lambda frame, event, arg: calls.append(event))
+        try:
+            fold(changes, (0, 0, 0, 0))
+        finally:
+            sys.setprofile(None)
+        return len(calls)
+
+    assert steps(2000) == steps(20)
+
+
+def test_a_record_that_comes_too_late_changes_nothing(spark, tables):
+    run = lambda: TrailingCountJob(spark, tables.root + "/job", MACHINE, "10 seconds", late="5 seconds")
+    for n, (machine, second) in enumerate([("a", 100), ("b", 90), ("b", 97)]):
+        spark.createDataFrame([(machine, "idle", 1, at(0), at(second), n)], schema_of("time_events")).write.parquet(f"{tables.root}/in/part{n}")
+        run().run(spark.readStream.schema(schema_of("time_events")).parquet(f"{tables.root}/in/*"))
+    job = run()
+    job.tick(micros(200))
+    job.run(spark.readStream.schema(schema_of("time_events")).parquet(f"{tables.root}/in/*"))
+    assert seen(job.bursts()) == [("a", at(100), at(110), 1, 1), ("b", at(97), at(107), 1, 1)]
+
+
+def test_bursts_carry_the_row_id_of_their_events(spark, tables):
+    events(tables, ["a", "a", None, "", None], [10, 12, 12, 12, 12], [1, 2, 3, 4, 3])
+    ids = {(r.machine_uuid, r.row_id) for r in time_events_row_ids(spark, tables.root).collect()}
+    assert len(ids) == 3
+    assert {(r.machine_uuid, r.row_id) for r in activity_bursts(spark, tables.root).collect()} == ids
+
+
 class Entries(dict):
     """A map or value state that counts how often its entries are used."""
 
