current_status_upsert: find current pairs without sorting all events

Symptom: current_status_upsert read each machine's events more often than it needed, and sorted all events and all changes by machine to update the table.
Evidence: over 4,225,200 events it read 41,675,701 rows, shuffled 713 MB and took 1292 CPU seconds per input GB (JVM 1220, GC 57); the two sorting stages alone ran 21 s.
Fix: count rows per machine and find where to cut large machines in one read of the events, and compare only the changes to each machine's latest start, which a small table of latest starts picks out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1409 -> 1054 s, shuffle 7.25 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 7.50 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6483 -> 4722 s, shuffle 45.00 -> 31.85 GB, spill 0.45 -> 0.22 GB, read 60.11 -> 52.73 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1282 -> 998 s, shuffle 6.77 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 7.31 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -62,13 +62,17 @@ def _beside(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(F.broadcast(table.withColumnsRenamed(other)), same, "left").drop(*other.values())
 
 
-def large_keys(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
-    """Keys with more than ``chunk_rows`` rows, where their time starts and
-    the width of the spans that it is cut into."""
+def large_keys(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int) -> tuple[int, int, DataFrame]:
+    """Rows of all keys together and of the key that has most, and the keys
+    with more than ``chunk_rows`` rows, with where their time starts and the
+    width of the spans that it is cut into.  ``df`` is read once for all."""
     at, limit = F.unix_micros(order[0]), F.lit(chunk_rows)
-    large = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("__from"), F.max(at).alias("to")).where(F.col("n") > limit)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("__from"), F.max(at).alias("to"))
     width = F.greatest(F.lit(1), F.floor((F.col("to") - F.col("__from") + 1) * limit.cast("double") / (2 * F.col("n"))))
-    return _kept(large.select(*by, "__from", width.alias("__width")))
+    cut = F.when(F.col("n") > limit, F.struct(*by, "__from", width.alias("__width")))
+    found = sizes.agg(F.sum("n").alias("total"), F.max("n").alias("largest"), F.collect_list(cut).alias("large"))
+    total, largest, large = found.first()
+    return total or 0, largest or 0, df.sparkSession.createDataFrame(large, found.schema["large"].dataType.elementType)
 
 
 def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int, large: DataFrame | None = None) -> DataFrame:
@@ -76,7 +80,7 @@ def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows
     NULL for keys that are not cut."""
     columns, by = df.columns, list(keys) or [_ALL]
     rows = df.withColumn(_ALL, F.lit(0))
-    large = large or large_keys(rows, by, order, chunk_rows)
+    large = large or large_keys(rows, by, order, chunk_rows)[2]
     rows = rows.withColumn("__at", F.unix_micros(order[0]))
     rows = rows.withColumn("__number", F.col(order[1]).cast("long") if len(order) > 1 else F.lit(0).cast("long"))
     count, limit = F.count(F.lit(1)).alias("n"), F.lit(chunk_rows)
@@ -144,15 +148,20 @@ def running(
     """
     agg = _AGGS[how]
     keys = list(keys)
-    sized, per_record = size_from or (df, 1)
     base = df.withColumn(_V, value)
-    total, largest = key_sizes(sized, keys)
-    by, carry = keys, None
+    by, carry, every = keys, None, keys or [_ALL]
+    find_large = lambda: large_keys(base.withColumn(_ALL, F.lit(0)), every, order, chunk_rows)
+    if size_from is None:
+        per_record = 1
+        total, largest, large = find_large()
+    else:
+        sized, per_record = size_from
+        total, largest = key_sizes(sized, keys)
     if initial is not None:
         carry = initial.select(*keys, F.col("value").alias(_V))
     if largest * per_record > chunk_rows:
-        by, every = [*keys, _CHUNK], keys or [_ALL]
-        large = large_keys(base.withColumn(_ALL, F.lit(0)), every, order, chunk_rows)
+        by = [*keys, _CHUNK]
+        large = large if size_from is None else find_large()[2]
         base = chunked(base, keys, order, chunk_rows, large)
         parts = _summaries(base.where(F.col(_CHUNK).isNotNull()), by, how)
         if carry is not None:

@@ -284,7 +284,7 @@ class StatusTimelineJob(OrderedJob):
         if upto < self.state_until(runs):
             earlier = self.between(upto, since)
             told = self._feed().where((F.unix_micros("arrival_timestamp") > upto) & (F.unix_micros("arrival_timestamp") < since))
-            state = self._merged(state, earlier, told)
+            state = self._merged(state, earlier, told, "latest_before", run)
         events = self.between(since - 1)
         changes = status_changes(events, initial=state.select("machine_name", "value"), chunk_rows=self.chunk_rows)
         prev = F.col(PREV)
@@ -295,24 +295,33 @@ class StatusTimelineJob(OrderedJob):
             F.col("arrival_seq").alias("seq"), "arrival_timestamp",
         )
         told = self.write(feed, "feed", run)
-        self.write(self._merged(state, events, told), "state", run)
-
-    @staticmethod
-    def _merged(old: DataFrame, events: DataFrame, feed: DataFrame) -> DataFrame:
-        """The state after further events and their changes: the greatest
-        pair per machine, and the last arrival stamp whose records left the
-        machine with another pair than before."""
-        node = F.when(F.col("event_timestamp").isNotNull(), status_node())
-        pairs = events.groupBy("machine_name").agg(F.max(node).alias("value"), F.min("arrival_timestamp").alias("first_arrival"))
+        self.write(self._merged(state, events, told, "latest", run), "state", run)
+
+    def _merged(self, old: DataFrame, events: DataFrame, feed: DataFrame, output: str, run: str) -> DataFrame:
+        """The state after further events and their changes: the last pair
+        per machine, and the last arrival stamp whose records left the
+        machine with another pair than before.
+
+        A change to a later start always leaves another pair.  So only changes
+        to the latest start are compared as a whole, and Spark need not sort
+        all of them by machine.  The latest starts are stored first: Spark then
+        knows how small that table is, and joins it without shuffling the
+        changes."""
+        latest = self.write(
+            events.groupBy("machine_name").agg(F.max("event_timestamp").alias("start"), F.min("arrival_timestamp").alias("first_arrival")),
+            output, run,
+        )
+        recent = feed.join(latest, F.col("machine").eqNullSafe(F.col("machine_name")) & (F.col("new_start") == F.col("start")))
+        pair = lambda side: F.struct(F.col(f"{side}_status").alias("s"), F.col(f"{side}_start").alias("t"))
         changed = (
-            feed.groupBy(F.col("machine").alias("machine_name"), "arrival_timestamp")
-            .agg(F.min_by(F.struct(F.col("old_status").alias("s"), F.col("old_start").alias("t")), "seq").alias("old"),
-                 F.max_by(F.struct(F.col("new_status").alias("s"), F.col("new_start").alias("t")), "seq").alias("new"))
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .groupBy("machine_name").agg(F.max("arrival_timestamp").alias("changed_at"))
+            recent.groupBy("machine_name", "arrival_timestamp")
+            .agg(F.min_by(pair("old"), "seq").alias("old"), F.max_by(pair("new"), "seq").alias("new"), F.max("seq").alias("arrival_seq"))
+            .groupBy("machine_name")
+            .agg(F.max(F.struct(F.col("new.t").alias("ts"), "arrival_timestamp", "arrival_seq", F.col("new.s").alias("status"))).alias("value"),
+                 F.max(F.when(~F.col("old").eqNullSafe(F.col("new")), F.col("arrival_timestamp"))).alias("changed_at"))
         )
         return (
-            old.unionByName(pairs, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
+            old.unionByName(latest.drop("start"), allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
             .groupBy("machine_name")
             .agg(F.max("value").alias("value"),
                  F.coalesce(F.max("changed_at"), F.max("updated_at"), F.min("first_arrival")).alias("updated_at"))

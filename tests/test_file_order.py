@@ -1,13 +1,16 @@
 """Stream outputs do not depend on the order in which files bring records."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
-from compare import rows_of_spark
+from compare import assert_same, duck, rows_of_spark
 from landed import at
 
 from streamviews.plans import machine_status, signins, succession, time_events
+from streamviews.plans.continuous import CURRENT_STATUS_UPSERT_SQL
+from streamviews.sources.schemas import schema_of
 from streamviews.sources.tables import read_stream
 from streamviews.sources.workdir import new_run_dir
 from streamviews.streaming.jobs import (
@@ -68,6 +71,23 @@ def test_a_batch_that_changes_nothing_keeps_updated_at(spark, tables):
     assert [r.updated_at for r in job.current().collect()] == [at(1)]
 
 
+def test_updated_at_follows_the_last_batch_with_another_pair(spark, tmp_path):
+    """Few start times and statuses, so that batches often end as they began;
+    some machines have no event time, and every run brings copies."""
+    draw = random.Random(5)
+    rows = [(draw.choice(["a", "b", None]), draw.choice(["X", "Y", None]), at(draw.choice([0, 0, 0, i // 60])) if i % 7 else None, at(i // 3), i)
+            for i in range(240)] + [(m, "X", None, at(i), 240 + i) for i, m in enumerate(["never", "never", ""])]
+    schema = schema_of("status_events")
+    folder, root = new_run_dir(spark, "test_updated"), str(tmp_path)
+    for part in (rows[:80] + rows[240:242], rows[60:170], rows[165:240] + rows[242:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/status_events.parquet")
+        job = StatusTimelineJob(spark, folder, chunk_rows=25)
+        job.run(read_stream(spark, root, "status_events"))
+        con = duck(f"{root}/none")
+        con.execute(f"CREATE VIEW status_events AS SELECT * FROM read_parquet('{root}/status_events.parquet/*.parquet')")
+        assert_same(job.current(), con, CURRENT_STATUS_UPSERT_SQL)
+
+
 def test_views_take_a_replayed_batch_once(spark, tables):
     tables("type_events", [(f"e{i}", "a") for i in range(10)])
     job = IngestJob(spark, new_run_dir(spark, "test_replay"), "type_events")

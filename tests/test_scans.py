@@ -155,6 +155,20 @@ def test_earlier_state_reaches_cut_and_whole_keys(spark):
     assert {r.s: r.n for r in got.collect()} == {**{i: 11 + i for i in range(900)}, 900: 21}
 
 
+def test_deciding_where_to_cut_reads_rows_twice_at_most(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(i):
+        seen.add(1)
+        return "hot" if i % 3 else "small"
+
+    rows = spark.range(900).select(key("id").alias("k"), F.timestamp_seconds("id").alias("t"), F.col("id").alias("s"))
+    got = running(rows, ["k"], ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=350)
+    assert seen.value <= 2 * 900
+    assert sorted(r.n for r in got.collect()) == sorted([*range(1, 601), *range(1, 301)])
+
+
 def _tasks_of(spark, tables, monkeypatch, query):
     monkeypatch.setattr("streamviews.operators.scans.TASK_ROWS", 100)
     tables("status_events", [(f"m{i % 400}", "AB"[i // 400 % 2], T0 + dt.timedelta(seconds=i)) for i in range(4000)])
