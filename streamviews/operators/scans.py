maintenance_episodes: cut the second scan where the first one was cut

Symptom: maintenance_episodes worked out all status changes again for every step that looked for places to cut large machines.
Evidence: over 4,225,200 events it read 54,927,600 rows, shuffled 737 MB and took 1585 CPU seconds per input GB (JVM 1532, GC 34).
Fix: an ordered scan can leave its chunks in its result, and a further scan in the same order uses them, so the changes are worked out twice, from one shuffle, instead of five times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1342 -> 771 s, shuffle 7.11 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 2.77 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 4068 -> 3242 s, shuffle 29.23 -> 17.92 GB, spill 20.55 -> 10.77 GB, read 32.37 -> 16.59 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1340 -> 750 s, shuffle 6.77 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 2.74 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -136,6 +136,7 @@ def running(
     chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
     size_from: tuple | None = None,
+    keep_chunks: bool = False,
 ) -> DataFrame:
     """Add ``out`` = running ``how`` ('max' or 'sum') of ``value`` over each
     key's rows in ``order``, including the current row or only earlier ones.
@@ -145,9 +146,14 @@ def running(
     starting value per key (columns ``keys`` + ``value``), for example the
     state left by earlier micro-batches.  ``size_from`` = ``(raw_df,
     rows_per_record)`` tells from a cheaper input whether a key is large.
+    ``keep_chunks`` leaves the chunks of the rows in the result.  Another scan
+    of all or some of these rows, by the same keys and order, then finds them
+    there, and need not work the rows out again to cut them.
     """
     agg = _AGGS[how]
     keys = list(keys)
+    is_cut = _CHUNK in df.columns and initial is None
+    df = df if is_cut else df.drop(_CHUNK)
     base = df.withColumn(_V, value)
     by, carry, every = keys, None, keys or [_ALL]
     find_large = lambda: large_keys(base.withColumn(_ALL, F.lit(0)), every, order, chunk_rows)
@@ -159,7 +165,14 @@ def running(
         total, largest = key_sizes(sized, keys)
     if initial is not None:
         carry = initial.select(*keys, F.col("value").alias(_V))
-    if largest * per_record > chunk_rows:
+    if is_cut:
+        # Rows of a chunk are together and in order already.  Keys that are
+        # whole stay in, so that Spark reads the same shuffled rows again.
+        by = [*keys, _CHUNK]
+        before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.when(F.col(_CHUNK).isNotNull(), agg(_V).over(before))
+        carry = base.groupBy(*by).agg(agg(_V).alias(_V)).select(*by, earlier.alias(_V)).where(F.col(_V).isNotNull())
+    elif largest * per_record > chunk_rows:
         by = [*keys, _CHUNK]
         large = large if size_from is None else find_large()[2]
         base = chunked(base, keys, order, chunk_rows, large)
@@ -185,7 +198,7 @@ def running(
         .orderBy(F.col(_REAL), *[F.col(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    return rows.withColumn(out, agg(_V).over(w)).where(F.col(_REAL)).drop(_V, _CHUNK, _REAL)
+    return rows.withColumn(out, agg(_V).over(w)).where(F.col(_REAL)).drop(_V, _REAL, *([] if keep_chunks else [_CHUNK]))
 
 
 def previous(

@@ -44,17 +44,19 @@ def status_changes(
     status: str = "status",
     chunk_rows: int = CHUNK_ROWS,
     initial: DataFrame | None = None,
+    keep_chunks: bool = False,
 ) -> DataFrame:
     """Records that set or change their key's current pair.
 
     Adds ``__prev``, the pair in force before the record (NULL for the key's
     first record).  ``initial`` holds pairs left by earlier input, with
     columns ``key`` and ``value`` (a struct like :func:`status_node`).
+    ``keep_chunks`` is for a further scan of the changes in arrival order.
     """
     timed = events.where(F.col(ts).isNotNull())
     scanned = running(
         timed, [key], ARRIVAL_ORDER, status_node(ts, status), PREV,
-        how="max", inclusive=False, chunk_rows=chunk_rows, initial=initial,
+        how="max", inclusive=False, chunk_rows=chunk_rows, initial=initial, keep_chunks=keep_chunks,
     )
     node = status_node(ts, status)
     prev = F.col(PREV)

@@ -410,7 +410,7 @@ def maintenance_episodes(spark: SparkSession, root: str, opening: str = "MAINTEN
     All that becomes current after one closing status, up to and including
     the next, belongs together and holds at most one episode."""
     ev = _events(spark, root)
-    changes = status_changes(ev, chunk_rows=chunk_rows).where(F.col("status").isin(opening, closing)).drop(PREV)
+    changes = status_changes(ev, chunk_rows=chunk_rows, keep_chunks=True).where(F.col("status").isin(opening, closing)).drop(PREV)
     closed = F.when(F.col("status") == closing, F.struct(*ARRIVAL_ORDER))
     since = running(changes, ["machine_name"], ARRIVAL_ORDER, closed, "since", inclusive=False, chunk_rows=chunk_rows,
                     size_from=(ev, 1))

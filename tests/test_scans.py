@@ -169,6 +169,25 @@ def test_deciding_where_to_cut_reads_rows_twice_at_most(spark):
     assert sorted(r.n for r in got.collect()) == sorted([*range(1, 601), *range(1, 301)])
 
 
+def test_a_second_scan_uses_the_cuts_of_the_first(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        seen.add(1)
+        return i
+
+    rows = spark.range(900).select(F.when(F.col("id") % 3 > 0, "hot").alias("k"), F.timestamp_seconds("id").alias("t"), F.col("id").alias("s"))
+    first = running(rows, ["k"], ["t", "s"], F.lit(1), "n", how="sum", chunk_rows=50, keep_chunks=True)
+    some = first.where("n % 2 = 0").withColumn("n", counted("n"))
+    scan = lambda df: running(df, ["k"], ["t", "s"], F.when(F.col("n") % 10 == 0, F.struct("n")), "last", inclusive=False, chunk_rows=50, size_from=(rows, 1))
+    second = scan(some)
+    assert seen.value == 0
+    got = sorted((r.k or "", r.n, r.last and r.last.n) for r in second.collect())
+    assert got == [(k, n, (n - 1) // 10 * 10 or None) for k, most in (("", 300), ("hot", 600)) for n in range(2, most + 1, 2)]
+    assert "__scan_chunk" not in second.columns
+
+
 def _tasks_of(spark, tables, monkeypatch, query):
     monkeypatch.setattr("streamviews.operators.scans.TASK_ROWS", 100)
     tables("status_events", [(f"m{i % 400}", "AB"[i // 400 % 2], T0 + dt.timedelta(seconds=i)) for i in range(4000)])
